@@ -136,3 +136,112 @@ def catalog_preview(spark: SparkSession, tables_dir: str, split: str = "train")
         cat.preview(catalog_rows(spark, tables_dir), split),
         "kind STRING, position INT, image_id BIGINT, article_type_id INT, article_type_name STRING, caption STRING",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a ``catalog_rows`` view) for the jobs above.
+# ---------------------------------------------------------------------------
+
+CATALOG_INGEST_SQL = """
+SELECT split, file_name, row_no, image_id, article_type_id, article_type_name, category_id
+FROM catalog_rows
+WHERE (article_type_id BETWEEN 0 AND 38 AND split IN ('train', 'main_test', 'main_support'))
+   OR (article_type_id BETWEEN 39 AND 68 AND split IN ('new_test', 'new_support'))
+"""
+
+MERGED_SPLITS_SQL = """
+SELECT CASE WHEN split IN ('main_test', 'new_test') THEN 'merged_test' ELSE 'merged_support' END AS split,
+       split AS source_split, file_name, row_no, image_id, article_type_id, article_type_name, category_id
+FROM catalog_rows WHERE split IN ('main_test', 'new_test', 'main_support', 'new_support')
+"""
+
+# First-row name per split and label, in file order.
+SPLIT_LABEL_NAMES_SQL = """
+SELECT split, label, first.n AS label_name, first.f AS first_file, first.r AS first_row_no, rows
+FROM (SELECT split, article_type_id AS label,
+             min(struct_pack(f := file_name, r := row_no, n := article_type_name)) AS first,
+             CAST(count(*) AS BIGINT) AS rows
+      FROM catalog_rows GROUP BY split, article_type_id)
+"""
+
+LABEL_DICTIONARY_SQL = f"""
+WITH names AS ({SPLIT_LABEL_NAMES_SQL})
+SELECT CAST(l.label AS INTEGER) AS label, n.label_name
+FROM range(69) AS l(label)
+LEFT JOIN names n ON n.label = l.label
+ AND n.split = CASE WHEN l.label < 39 THEN 'train' ELSE 'new_test' END
+"""
+
+SPLIT_SIZES_SQL = """
+WITH tagged AS (SELECT split, image_id, article_type_id FROM catalog_rows
+                UNION ALL
+                SELECT CASE WHEN split IN ('main_test', 'new_test') THEN 'merged_test' ELSE 'merged_support' END,
+                       image_id, article_type_id
+                FROM catalog_rows WHERE split IN ('main_test', 'new_test', 'main_support', 'new_support'))
+SELECT split, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT image_id) AS BIGINT) AS images,
+       CAST(count(DISTINCT article_type_id) AS BIGINT) AS labels
+FROM tagged GROUP BY split
+"""
+
+LABEL_COUNTS_BY_SPLIT_SQL = f"""
+WITH dictionary AS ({LABEL_DICTIONARY_SQL}),
+     per_label AS (SELECT split, article_type_id AS label, count(*) AS rows, count(DISTINCT image_id) AS images
+                   FROM catalog_rows GROUP BY split, article_type_id),
+     per_split AS (SELECT split, count(*) AS split_rows FROM catalog_rows GROUP BY split)
+SELECT p.split, p.label, d.label_name, CAST(p.rows AS BIGINT) AS rows, CAST(p.images AS BIGINT) AS images,
+       CAST(p.rows AS DOUBLE) / s.split_rows AS share
+FROM per_label p JOIN per_split s ON p.split = s.split LEFT JOIN dictionary d ON d.label = p.label
+"""
+
+LABEL_NAME_VARIANTS_SQL = """
+SELECT article_type_id AS label, article_type_name AS variant,
+       lower(regexp_replace(regexp_replace(article_type_name, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')) AS normalized,
+       CAST(count(*) AS BIGINT) AS rows
+FROM catalog_rows GROUP BY article_type_id, article_type_name
+"""
+
+SPLIT_LEAKAGE_SQL = """
+SELECT image_id, list_sort(list(DISTINCT split)) AS splits, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT article_type_id) AS BIGINT) AS labels
+FROM catalog_rows
+WHERE split IN ('train', 'main_test', 'main_support', 'new_test', 'new_support')
+GROUP BY image_id HAVING count(DISTINCT split) >= 2
+"""
+
+CATALOG_IMAGE_PATHS_SQL = """
+SELECT split, file_name, row_no, image_id, 'images/' || CAST(image_id AS VARCHAR) || '.jpg' AS image_path
+FROM catalog_rows
+"""
+
+MERGE_LABEL_NAMES_SQL = f"""
+WITH names AS ({SPLIT_LABEL_NAMES_SQL}),
+     base AS (SELECT label, label_name FROM names WHERE split = 'main_test'),
+     upd AS (SELECT label, label_name FROM names WHERE split = 'main_support')
+SELECT label, label_name, 'update' AS source FROM upd
+UNION ALL
+SELECT label, label_name, 'base' AS source FROM base WHERE label NOT IN (SELECT label FROM upd)
+"""
+
+CATALOG_SAMPLE_DRAWS_SQL = """
+WITH train AS (SELECT * FROM catalog_rows WHERE split = 'train'),
+     draws AS (SELECT CAST(d.draw AS INTEGER) AS draw,
+                      struct_pack(h := md5(concat_ws(':', 42, d.draw, t.image_id)), f := t.file_name, r := t.row_no,
+                                  i := t.image_id, a := t.article_type_id, n := t.article_type_name) AS s
+               FROM range(3) AS d(draw), train t),
+     best AS (SELECT draw, min(s) AS b FROM draws GROUP BY draw)
+SELECT draw, b.f AS file_name, b.r AS row_no, b.i AS image_id, b.a AS article_type_id, b.n AS article_type_name
+FROM best
+"""
+
+CATALOG_PREVIEW_SQL = f"""
+WITH heads AS (SELECT 'head' AS kind,
+                      CAST(row_number() OVER (ORDER BY file_name, row_no) AS INTEGER) AS position,
+                      image_id, article_type_id, article_type_name
+               FROM catalog_rows WHERE split = 'train' ORDER BY file_name, row_no LIMIT 5),
+     draws AS (SELECT 'draw' AS kind, draw AS position, image_id, article_type_id, article_type_name
+               FROM ({CATALOG_SAMPLE_DRAWS_SQL})),
+     both_parts AS (SELECT * FROM heads UNION ALL SELECT * FROM draws)
+SELECT kind, position, image_id, article_type_id, article_type_name,
+       article_type_name || ' (' || CAST(article_type_id AS VARCHAR) || ')' AS caption
+FROM both_parts
+"""

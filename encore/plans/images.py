@@ -200,3 +200,23 @@ def image_transform_chain(
     chain = fns if fns is not None else (resize_nearest(16, 12), flip_horizontal)
     examples = _examples(spark, tables_dir, catalog_rows(spark, tables_dir), "article_type_id", False)
     return conform(img.transform_images(examples, *chain), EXAMPLE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over ``image_files`` and ``catalog_rows`` views) for
+# the jobs above that need no decoding.
+# ---------------------------------------------------------------------------
+
+DUPLICATE_IMAGES_SQL = """
+WITH groups AS (SELECT content, min(path) AS group_path, CAST(count(*) AS BIGINT) AS group_size
+                FROM image_files WHERE length > 0 GROUP BY content HAVING count(*) >= 2)
+SELECT f.path, g.group_path, g.group_size, f.length
+FROM image_files f JOIN groups g ON f.content = g.content
+WHERE f.length > 0
+"""
+
+ORPHAN_IMAGES_SQL = """
+SELECT path, image_id, length, modification_time
+FROM (SELECT *, TRY_CAST(regexp_extract(path, '([^/]+?)(\\.[^./]*)?$', 1) AS BIGINT) AS image_id FROM image_files)
+WHERE image_id IS NULL OR image_id NOT IN (SELECT image_id FROM catalog_rows)
+"""

@@ -207,3 +207,118 @@ def daily_plays_by_batch_date(spark: SparkSession, tables_dir: str) -> DataFrame
         daily_by_batch(play_lines(spark, tables_dir)),
         "batch_date DATE, plays BIGINT, rated_plays BIGINT, users BIGINT, late_plays BIGINT",
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a ``play_lines`` view) for the jobs above.
+# ---------------------------------------------------------------------------
+
+PLAYS_LOAD_COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS line_count,
+       CAST(count(*) FILTER (WHERE value <> '') AS BIGINT) AS row_count
+FROM play_lines
+"""
+
+SONG_PLAY_COUNTS_SQL = f"""
+SELECT song_id, CAST(count(*) AS BIGINT) AS play_count FROM ({src.TYPED_PLAYS_SQL}) GROUP BY song_id
+"""
+
+MAX_PLAY_COUNT_SQL = f"""
+SELECT CAST(max(play_count) AS BIGINT) AS max_play_count FROM ({SONG_PLAY_COUNTS_SQL})
+"""
+
+MOST_PLAYED_SONGS_SQL = f"""
+WITH counts AS ({SONG_PLAY_COUNTS_SQL})
+SELECT song_id, play_count FROM counts WHERE play_count = (SELECT max(play_count) FROM counts)
+"""
+
+DISTINCT_RATED_USERS_SQL = f"""
+SELECT DISTINCT user_id FROM ({src.TYPED_PLAYS_SQL}) WHERE rating IS NOT NULL
+"""
+
+RATED_PLAYS_SQL = f"""
+SELECT file_name, line_no, user_id, song_id, rating FROM ({src.TYPED_PLAYS_SQL}) WHERE rating IS NOT NULL
+"""
+
+RATED_LINE_FILTER_SQL = f"""
+SELECT file_name, line_no, value FROM ({src.HAND_PARSED_SQL}) WHERE eligible
+"""
+
+PARSE_RATING_LINES_SQL = src.PARSED_RATINGS_SQL
+
+USER_RATING_TOTALS_SQL = f"""
+SELECT user_id, CAST(sum(rating) AS BIGINT) AS rating_sum, CAST(count(*) AS BIGINT) AS rating_count
+FROM ({src.PARSED_RATINGS_SQL}) GROUP BY user_id
+"""
+
+ACTIVE_USER_AVERAGES_SQL = f"""
+SELECT user_id, rating_sum, rating_count, CAST(rating_sum AS DOUBLE) / rating_count AS avg_rating
+FROM ({USER_RATING_TOTALS_SQL}) WHERE rating_count >= 10
+"""
+
+BEST_AVERAGE_USER_MIN_ID_SQL = f"""
+SELECT user_id, avg_rating FROM ({ACTIVE_USER_AVERAGES_SQL}) ORDER BY avg_rating DESC, user_id ASC LIMIT 1
+"""
+
+TOP_USERS_BY_AVERAGE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, user_id ASC) AS INTEGER) AS rank,
+       user_id, rating_count, avg_rating
+FROM ({ACTIVE_USER_AVERAGES_SQL}) ORDER BY avg_rating DESC, user_id ASC LIMIT 10
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS plays, CAST(count(rating) AS BIGINT) AS rated_plays,
+       CAST(count(DISTINCT song_id) AS BIGINT) AS distinct_songs, avg(CAST(rating AS DOUBLE)) AS avg_rating
+FROM ({src.TYPED_PLAYS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+SONG_RATING_SUMMARY_SQL = f"""
+SELECT song_id, CAST(count(*) AS BIGINT) AS plays, CAST(count(rating) AS BIGINT) AS rated_plays,
+       avg(CAST(rating AS DOUBLE)) AS avg_rating, CAST(count(DISTINCT user_id) AS BIGINT) AS listeners
+FROM ({src.TYPED_PLAYS_SQL}) WHERE song_id IS NOT NULL GROUP BY song_id
+"""
+
+RATING_DISTRIBUTION_SQL = f"""
+SELECT rating, CAST(count(*) AS BIGINT) AS plays FROM ({src.TYPED_PLAYS_SQL}) GROUP BY rating
+"""
+
+TOP_USERS_BY_PLAYS_SQL = f"""
+WITH per_user AS (SELECT user_id, CAST(count(*) AS BIGINT) AS plays
+                  FROM ({src.TYPED_PLAYS_SQL}) WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, user_id ASC) AS INTEGER) AS rank, user_id, plays,
+       CAST(plays AS DOUBLE) / (SELECT sum(plays) FROM per_user) AS share
+FROM per_user ORDER BY plays DESC, user_id ASC LIMIT 20
+"""
+
+RATING_SPLIT_ASSIGNMENT_SQL = src.SPLIT_PLAYS_SQL
+
+REPEATED_PAIR_RATINGS_SQL = f"""
+SELECT user_id, song_id, CAST(count(*) AS BIGINT) AS ratings,
+       CAST(count(DISTINCT rating) AS BIGINT) AS distinct_ratings,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM ({src.SPLIT_PLAYS_SQL}) GROUP BY user_id, song_id HAVING count(*) >= 2
+"""
+
+COLD_START_DROP_SQL = f"""
+WITH sides AS ({src.SPLIT_PLAYS_SQL})
+SELECT file_name, line_no, user_id, song_id, rating FROM sides t
+WHERE side = 'test'
+  AND user_id IN (SELECT user_id FROM sides WHERE side = 'train')
+  AND song_id IN (SELECT song_id FROM sides WHERE side = 'train')
+"""
+
+HEAVY_HITTER_SONGS_SQL = f"""
+WITH typed AS (SELECT song_id FROM ({src.TYPED_PLAYS_SQL}) WHERE song_id IS NOT NULL)
+SELECT song_id, CAST(count(*) AS BIGINT) AS est_plays FROM typed GROUP BY song_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM typed)
+"""
+
+DAILY_PLAYS_BY_BATCH_DATE_SQL = f"""
+SELECT batch_date, CAST(count(*) AS BIGINT) AS plays, CAST(count(rating) AS BIGINT) AS rated_plays,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE epoch_us(landed_at) >
+            (batch_date - DATE '1970-01-01') * 86400000000 + 48 * 3600000000) AS BIGINT) AS late_plays
+FROM (SELECT *, TRY_CAST(regexp_extract(file_name, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS batch_date
+      FROM ({src.TYPED_PLAYS_SQL}))
+GROUP BY batch_date
+"""

@@ -138,3 +138,81 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 def plays_resend_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays keyed by delivery, where a resent file replaces its earlier delivery."""
     return conform(latest_deliveries(_lines(spark, tables_dir)), RESEND_MERGE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over a ``play_lines`` view) for the jobs above.
+# ---------------------------------------------------------------------------
+
+PLAYS_INGEST_SQL = f"""
+SELECT file_name, line_no, user_id, song_id, rating FROM ({src.CLEAN_PLAYS_SQL})
+"""
+
+LINE_QUALITY_BY_FILE_SQL = f"""
+WITH clean AS (SELECT file_name, line_no, rating FROM ({src.CLEAN_PLAYS_SQL}))
+SELECT l.file_name, max(l.landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE l.value = '') AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE c.line_no IS NOT NULL AND c.rating IS NOT NULL) AS BIGINT) AS clean_rated,
+       CAST(count(*) FILTER (WHERE c.line_no IS NOT NULL AND c.rating IS NULL) AS BIGINT) AS clean_unrated,
+       CAST(count(*) FILTER (WHERE c.line_no IS NULL AND l.value <> '') AS BIGINT) AS rejected
+FROM play_lines l LEFT JOIN clean c ON l.file_name = c.file_name AND l.line_no = c.line_no
+GROUP BY l.file_name
+"""
+
+DUPLICATE_LINES_IN_FILE_SQL = """
+SELECT file_name, value, CAST(count(*) AS BIGINT) AS occurrences, min(line_no) AS first_line_no
+FROM play_lines WHERE value <> '' GROUP BY file_name, value HAVING count(*) >= 2
+"""
+
+FILE_ARRIVAL_LAG_SQL = """
+SELECT file_name, batch_date, landed_at, lines,
+       CAST(epoch_us(landed_at) - ((batch_date - DATE '1970-01-01') + 1) * 86400000000 AS DOUBLE) / 3600000000 AS lag_hours,
+       CAST(epoch_us(landed_at) - ((batch_date - DATE '1970-01-01') + 1) * 86400000000 AS DOUBLE) / 3600000000 > 24 AS late
+FROM (SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
+             TRY_CAST(regexp_extract(file_name, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS batch_date
+      FROM play_lines GROUP BY file_name)
+"""
+
+RESENT_FILES_SQL = """
+WITH resent AS (SELECT file_name AS resend_file, regexp_replace(file_name, '-resend(\\.csv)$', '\\1') AS original_file,
+                       line_no, value, landed_at
+                FROM play_lines WHERE regexp_matches(file_name, '-resend\\.csv$')),
+     files AS (SELECT DISTINCT resend_file, original_file FROM resent),
+     originals AS (SELECT file_name AS original_file, line_no, value, landed_at FROM play_lines
+                   WHERE file_name IN (SELECT original_file FROM files)),
+     paired AS (SELECT coalesce(r.original_file, o.original_file) AS original_file,
+                       r.value AS resent_value, o.value AS original_value, r.landed_at AS resent_at, o.landed_at AS original_at
+                FROM resent r FULL OUTER JOIN originals o ON r.original_file = o.original_file AND r.line_no = o.line_no),
+     per AS (SELECT original_file, count(resent_value) AS lines, count(original_value) AS original_lines,
+                    count(*) FILTER (WHERE resent_value IS DISTINCT FROM original_value) AS differing,
+                    max(resent_at) AS resent_at, max(original_at) AS original_at
+             FROM paired GROUP BY original_file)
+SELECT f.resend_file, f.original_file, p.original_lines > 0 AS original_present, CAST(p.lines AS BIGINT) AS lines,
+       (p.original_lines > 0 AND p.differing = 0) AS identical,
+       CASE WHEN p.original_lines > 0 THEN CAST(epoch_us(p.resent_at) - epoch_us(p.original_at) AS DOUBLE) / 3600000000 END AS delay_hours
+FROM files f JOIN per p ON f.original_file = p.original_file
+"""
+
+PARSER_DISAGREEMENT_SQL = f"""
+WITH h AS ({src.HAND_PARSED_SQL}), t AS ({src.TYPED_PLAYS_SQL}),
+     j AS (SELECT t.file_name, t.line_no, t.value, h.eligible,
+                  h.eligible AND h.user_id IS NOT NULL AND h.rating IS NOT NULL AS parsed,
+                  h.user_id, h.rating, t.user_id AS csv_user, t.rating AS csv_rating
+           FROM t JOIN h ON t.file_name = h.file_name AND t.line_no = h.line_no)
+SELECT file_name, line_no, value,
+       CASE WHEN NOT eligible THEN 'skipped' WHEN parsed THEN 'parsed' ELSE 'error' END AS line_outcome,
+       CASE WHEN parsed THEN user_id END AS line_user, CASE WHEN parsed THEN rating END AS line_rating,
+       csv_user, csv_rating
+FROM j
+WHERE NOT ((parsed AND csv_user IS NOT DISTINCT FROM user_id AND csv_rating IS NOT DISTINCT FROM rating)
+           OR (NOT eligible AND csv_rating IS NULL))
+"""
+
+PLAYS_RESEND_MERGE_SQL = f"""
+WITH files AS (SELECT file_name, max(landed_at) AS landed_at,
+                      regexp_replace(file_name, '-resend(\\.csv)$', '\\1') AS delivery
+               FROM play_lines GROUP BY file_name),
+     winners AS (SELECT delivery, arg_max(file_name, (landed_at, file_name)) AS file_name FROM files GROUP BY delivery)
+SELECT w.delivery, c.line_no, c.file_name, c.user_id, c.song_id, c.rating
+FROM ({src.CLEAN_PLAYS_SQL}) c JOIN winners w ON c.file_name = w.file_name
+"""

@@ -110,3 +110,19 @@ def song_mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
         ),
         "test_rows BIGINT, song_fallback_rows BIGINT, rmse DOUBLE",
     )
+
+
+# Reference SQL (DuckDB, over a ``play_lines`` view) for the baseline job.
+SONG_MEAN_BASELINE_RMSE_SQL = f"""
+WITH sides AS ({src.SPLIT_PLAYS_SQL}),
+     train AS (SELECT * FROM sides WHERE side = 'train'),
+     test AS (SELECT * FROM sides WHERE side = 'test'),
+     song_means AS (SELECT song_id, avg(CAST(rating AS DOUBLE)) AS song_mean FROM train GROUP BY song_id),
+     scored AS (SELECT t.rating, m.song_mean,
+                       coalesce(m.song_mean, (SELECT avg(CAST(rating AS DOUBLE)) FROM train)) AS prediction
+                FROM test t LEFT JOIN song_means m ON t.song_id = m.song_id)
+SELECT CAST(count(*) AS BIGINT) AS test_rows,
+       CAST(count(*) FILTER (WHERE song_mean IS NULL) AS BIGINT) AS song_fallback_rows,
+       sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse
+FROM scored
+"""

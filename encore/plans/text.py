@@ -19,3 +19,19 @@ def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and line counts of every token."""
     lines = read_text_lines(spark, table_path(tables_dir, "text_lines"))
     return conform(text.word_frequencies(lines), "token STRING, count BIGINT, lines BIGINT")
+
+
+# Reference SQL (DuckDB, over a ``text_lines`` view) for the jobs above.
+WORD_COUNTS_WI_SQL = """
+SELECT token, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(string_split(value, ' ')) AS token FROM text_lines)
+WHERE token <> '' AND starts_with(token, 'wi')
+GROUP BY token
+"""
+
+WORD_FREQUENCIES_SQL = """
+SELECT token, CAST(count(*) AS BIGINT) AS count, CAST(count(DISTINCT (file_name, line_no)) AS BIGINT) AS lines
+FROM (SELECT file_name, line_no, unnest(string_split(value, ' ')) AS token FROM text_lines)
+WHERE token <> ''
+GROUP BY token
+"""

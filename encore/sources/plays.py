@@ -122,3 +122,68 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
             "rating": F.when(clean & (rating_text != ""), rating),
         }
     )
+
+
+# ---------------------------------------------------------------------------
+# The same readings stated in DuckDB SQL over a ``play_lines`` view.  Jobs'
+# reference queries build on these; tests compare the Spark jobs with them.
+# ---------------------------------------------------------------------------
+
+
+def _sql_int(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+
+
+def _sql_unquote(text: str) -> str:
+    return f"""regexp_replace({text}, '^"(.*)"$', '\\1')"""
+
+
+def _sql_trim(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+# Typed read: every non-empty line one row of INT user_id, song_id, rating.
+TYPED_PLAYS_SQL = f"""
+SELECT file_name, line_no, value, landed_at,
+       {_sql_int('u')} AS user_id, {_sql_int('s')} AS song_id, {_sql_int('r')} AS rating
+FROM (SELECT *, {_sql_unquote('f[1]')} AS u, {_sql_unquote('f[2]')} AS s, {_sql_unquote('f[3]')} AS r
+      FROM (SELECT *, string_split(value, ',') AS f FROM play_lines WHERE value <> ''))
+"""
+
+# Hand parser: eligibility (three fields after trailing commas) and trimmed user and rating.
+HAND_PARSED_SQL = f"""
+SELECT file_name, line_no, value, landed_at, len(f) = 3 AS eligible,
+       {_sql_int('u')} AS user_id, {_sql_int('r')} AS rating
+FROM (SELECT *, {_sql_trim('f[1]')} AS u, {_sql_trim('f[3]')} AS r
+      FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM play_lines))
+"""
+
+# Hand-parsed ratings: eligible lines whose user and rating both parse.
+PARSED_RATINGS_SQL = f"""
+SELECT file_name, line_no, user_id, rating FROM ({HAND_PARSED_SQL})
+WHERE eligible AND user_id IS NOT NULL AND rating IS NOT NULL
+"""
+
+# Ingest rules: clean lines 'u,s,r', 'u,s' or 'u,s,' with 32-bit integers.
+CLEAN_PLAYS_SQL = """
+SELECT file_name, line_no, value, landed_at,
+       TRY_CAST(u AS INTEGER) AS user_id, TRY_CAST(s AS INTEGER) AS song_id,
+       CASE WHEN r <> '' THEN TRY_CAST(r AS INTEGER) END AS rating
+FROM (SELECT *,
+             regexp_extract(value, '^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?$', 1) AS u,
+             regexp_extract(value, '^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?$', 2) AS s,
+             regexp_extract(value, '^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?$', 4) AS r
+      FROM play_lines
+      WHERE regexp_full_match(value, '([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?'))
+WHERE TRY_CAST(u AS INTEGER) IS NOT NULL AND TRY_CAST(s AS INTEGER) IS NOT NULL
+  AND (r = '' OR TRY_CAST(r AS INTEGER) IS NOT NULL)
+"""
+
+# Rated typed plays with user and song, with the md5 bucket and side of the keyed split.
+SPLIT_PLAYS_SQL = f"""
+SELECT file_name, line_no, user_id, song_id, rating, bucket,
+       CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS side
+FROM (SELECT *, CAST(CAST(('0x' || substr(md5(concat_ws(':', 42, user_id, song_id)), 1, 8)) AS BIGINT) % 100 AS INTEGER) AS bucket
+      FROM ({TYPED_PLAYS_SQL})
+      WHERE rating IS NOT NULL AND user_id IS NOT NULL AND song_id IS NOT NULL)
+"""
