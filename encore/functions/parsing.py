@@ -27,14 +27,25 @@ def strict_int(c: Column | str) -> Column:
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
+# White space removed around hand-parsed fields: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def unquote(c: Column | str) -> Column:
-    """Remove one pair of double quotes that surrounds the whole field."""
-    return F.regexp_replace(_col(c), r'^"(.*)"$', "$1")
+    """Remove one pair of double quotes that surrounds the whole field.
+
+    A plain conditional substring; it costs a fraction of a regex replace
+    on every field of every line.
+    """
+    c = _col(c)
+    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
+    return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(c)
 
 
 def csv_fields(value: Column | str) -> tuple[Column, Column, Column]:
@@ -57,7 +68,7 @@ def hand_fields(value: Column | str) -> tuple[Column, Column, Column]:
     trimmed of white space; the song field is never read.  User or rating is
     NULL when the trimmed text is not a 32-bit integer.
     """
-    parts = F.split(F.regexp_replace(_col(value), ",+$", ""), ",", -1)
+    parts = F.split(F.rtrim(_col(value), F.lit(",")), ",", -1)
     eligible = F.size(parts) == 3
     user = strict_int(strip_whitespace(F.get(parts, 0)))
     rating = strict_int(strip_whitespace(F.get(parts, 2)))

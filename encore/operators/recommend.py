@@ -30,8 +30,10 @@ def fit_als(
 ) -> ALSModel:
     """Fit explicit ALS on (user_id, song_id, rating); factors may be negative.
 
-    ``num_blocks`` sets user and item blocks (MLlib's default is 10); raise it
-    with the cluster so each block's least-squares work fits one task.
+    ``num_blocks`` sets the user and item blocks.  By default it follows the
+    cluster's parallelism, so every core solves one block per half-iteration
+    and the block count grows with the cluster instead of staying at a fixed
+    ten.
     """
     als = ALS(
         rank=rank,
@@ -45,8 +47,8 @@ def fit_als(
         nonnegative=False,
         coldStartStrategy="nan",
     )
-    if num_blocks is not None:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    blocks = num_blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     data = train.select(
         F.col("user_id").cast("int"), F.col("song_id").cast("int"), F.col("rating").cast("float")
     )

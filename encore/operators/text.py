@@ -24,14 +24,17 @@ def word_counts(lines: DataFrame, prefix: str | None = "wi") -> DataFrame:
 def word_frequencies(lines: DataFrame) -> DataFrame:
     """Occurrences of every token and the number of distinct lines holding it.
 
-    A token's first position in its line marks that line once, so both counts
-    come out of a single aggregation (one shuffle, partial counts per task).
+    Each line contributes its tokens once for the occurrence count and its
+    distinct tokens (``array_distinct``, linear in the line's length) once for
+    the line count; both streams feed a single aggregation, so there is one
+    shuffle with partial counts per task, however long a line is.
     """
     parts = F.split(F.col("value"), " ", -1)
-    exploded = lines.select(
-        parts.alias("parts"), F.posexplode(parts).alias("pos", "token")
-    ).where(F.col("token") != "")
-    first_in_line = F.array_position(F.col("parts"), F.col("token")) == F.col("pos") + 1
-    return exploded.groupBy("token").agg(
-        F.count(F.lit(1)).alias("count"), F.count(F.when(first_in_line, 1)).alias("lines")
+    occurrences = lines.select(F.explode(parts).alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("line"))
+    per_line = lines.select(
+        F.explode(F.array_distinct(parts)).alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("line")
+    )
+    tokens_ = occurrences.unionByName(per_line).where(F.col("token") != "")
+    return tokens_.groupBy("token").agg(
+        F.sum("occ").cast("bigint").alias("count"), F.sum("line").cast("bigint").alias("lines")
     )

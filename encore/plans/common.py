@@ -55,3 +55,16 @@ def parse_columns(schema: str) -> list[tuple[str, str]]:
         name, kind = col.strip().split(None, 1)
         pairs.append((name, kind.strip()))
     return pairs
+
+
+def materialize(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as a parquet table in the shared folder and return it read back.
+
+    This cuts the lineage with one computation of ``df`` (a reliable RDD
+    checkpoint would compute it twice unless cached), survives lost
+    executors, and later readers get column pruning and predicate pushdown.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, f"tables/{name}", out_dir)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -16,12 +16,13 @@ from encore.plans.common import conform, table_path
 from encore.sources import plays as src
 
 
-def play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_play_lines(spark, table_path(tables_dir, "play_lines"))
+def play_lines(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
+    return src.read_play_lines(spark, table_path(tables_dir, "play_lines"), heavy)
 
 
-def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.typed_plays(play_lines(spark, tables_dir))
+def typed(spark: SparkSession, tables_dir: str, packed: bool = False) -> DataFrame:
+    """Typed plays; the packed parse (used before the keyed split) also spreads a few-split scan."""
+    return src.typed_plays(play_lines(spark, tables_dir, heavy=packed), packed)
 
 
 def hand_parsed(spark: SparkSession, tables_dir: str, on_error: str = "drop") -> DataFrame:
@@ -156,12 +157,12 @@ SPLIT_COLUMNS = RATED_PLAY_COLUMNS + ", bucket INT, side STRING"
 
 def rating_split_assignment(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Each rated play with user and song assigned to train or test by an md5 bucket."""
-    return conform(ratings.rating_split_assignment(typed(spark, tables_dir), seed), SPLIT_COLUMNS)
+    return conform(ratings.rating_split_assignment(typed(spark, tables_dir, packed=True), seed), SPLIT_COLUMNS)
 
 
 def repeated_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and song pairs rated more than once."""
-    pairs = ratings.rating_split_assignment(typed(spark, tables_dir))
+    pairs = ratings.rating_split_assignment(typed(spark, tables_dir, packed=True))
     return conform(
         ratings.repeated_pair_ratings(pairs),
         "user_id INT, song_id INT, ratings BIGINT, distinct_ratings BIGINT, min_rating INT, max_rating INT",
@@ -170,7 +171,7 @@ def repeated_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cold_start_drop(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Test plays whose user and song both occur in the training part."""
-    train, test = ratings.train_test_split(typed(spark, tables_dir), seed)
+    train, test = ratings.train_test_split(typed(spark, tables_dir, packed=True), seed)
     return conform(ratings.cold_start_drop(train, test), RATED_PLAY_COLUMNS)
 
 

@@ -20,8 +20,8 @@ PLAYS_TABLE_COLUMNS = "file_name STRING, line_no BIGINT, user_id INT, song_id IN
 QUARANTINE_COLUMNS = "file_name STRING, line_no BIGINT, value STRING, reason STRING"
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_play_lines(spark, table_path(tables_dir, "play_lines"))
+def _lines(spark: SparkSession, tables_dir: str, heavy: bool = False) -> DataFrame:
+    return src.read_play_lines(spark, table_path(tables_dir, "play_lines"), heavy)
 
 
 def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parser_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines on which the hand parser and the typed read disagree."""
     return conform(
-        quality.parser_disagreement(_lines(spark, tables_dir)),
+        quality.parser_disagreement(_lines(spark, tables_dir, heavy=True)),
         "file_name STRING, line_no BIGINT, value STRING, line_outcome STRING, line_user INT, "
         "line_rating INT, csv_user INT, csv_rating INT",
     )
@@ -97,7 +97,7 @@ def ingest_play_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 def plays_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate landed lines; write the clean plays table and the quarantine; return the plays table."""
     target = output_dir(spark, "plays_ingest", out_dir)
-    plays_path, _ = ingest_play_lines(_lines(spark, tables_dir), target)
+    plays_path, _ = ingest_play_lines(_lines(spark, tables_dir, heavy=True), target)
     return conform(spark.read.parquet(plays_path), PLAYS_TABLE_COLUMNS)
 
 

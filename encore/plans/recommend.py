@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 
 from encore.operators import ratings
 from encore.operators import recommend as rec
-from encore.plans.common import conform, output_dir, table_path
+from encore.plans.common import conform, materialize, output_dir, table_path
 from encore.sources import plays as src
 
 RECOMMENDATION_COLUMNS = "user_id INT, rank INT, song_id INT, score FLOAT"
 
 
 def split_plays(spark: SparkSession, tables_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    typed = src.typed_plays(src.read_play_lines(spark, table_path(tables_dir, "play_lines")))
-    train, test = ratings.train_test_split(typed, seed)
-    return train, test
+    """Train and test sides of the keyed split, read from one written table.
+
+    The split rows are written once to the shared folder, so the fit, the
+    scoring and the row counts read the small parsed table instead of
+    parsing the landed lines again for each of them.
+    """
+    lines = src.read_play_lines(spark, table_path(tables_dir, "play_lines"), heavy=True)
+    sides = ratings.rating_split_assignment(src.typed_plays(lines, packed=True), seed).select(
+        "file_name", "line_no", "user_id", "song_id", "rating", "side"
+    )
+    sides = materialize(sides, "rating_split")
+    return sides.where(F.col("side") == "train"), sides.where(F.col("side") == "test")
 
 
 def fitted_model(train: DataFrame, model_path: str | None = None) -> ALSModel:
@@ -59,7 +68,7 @@ def als_user_recommendations(
 ) -> DataFrame:
     """Q5: top ten songs for the five smallest user ids among all rated plays."""
     typed = src.typed_plays(src.read_play_lines(spark, table_path(tables_dir, "play_lines")))
-    train, _ = ratings.train_test_split(typed)
+    train, _ = split_plays(spark, tables_dir)
     users = ratings.pick_users(ratings.distinct_rated_users(typed), n_users)
     model = fitted_model(train, model_path)
     return conform(rec.recommend_for_users(model, users, k), RECOMMENDATION_COLUMNS)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from encore.sources.layout import spread
 
 IMAGE_FILES_SCHEMA = "path STRING, modification_time TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """Image files stored as a table (path, modification_time, length, content)."""
-    return spark.read.schema(IMAGE_FILES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(IMAGE_FILES_SCHEMA).parquet(path), ["path"])
 
 
 def read_image_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.parsing import csv_fields, hand_fields, strict_int
+from encore.functions.parsing import csv_fields, hand_fields, strict_int, unquote
+from encore.sources.layout import spread
 
 PLAY_LINE_COLUMNS = ["file_name", "line_no", "value", "landed_at"]
 PLAY_LINES_SCHEMA = "file_name STRING, line_no BIGINT, value STRING, landed_at TIMESTAMP"
@@ -26,20 +27,42 @@ PLAY_LINES_SCHEMA = "file_name STRING, line_no BIGINT, value STRING, landed_at T
 CLEAN_LINE_PATTERN = r"^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?$"
 
 
-def read_play_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The landed play lines stored as a table (one row per physical line)."""
-    return spark.read.schema(PLAY_LINES_SCHEMA).parquet(path)
+def read_play_lines(spark: SparkSession, path: str, heavy: bool = False) -> DataFrame:
+    """The landed play lines stored as a table (one row per physical line).
+
+    ``heavy=True`` is for jobs with much per-line work (hashing, several
+    parses, writes): when the table arrives in fewer splits than the cluster
+    has cores it is spread on (file_name, line_no) first.  Light jobs skip
+    the extra shuffle.
+    """
+    lines = spark.read.schema(PLAY_LINES_SCHEMA).parquet(path)
+    return spread(lines, ["file_name", "line_no"]) if heavy else lines
 
 
-def typed_plays(lines: DataFrame) -> DataFrame:
+def typed_plays(lines: DataFrame, packed: bool = False) -> DataFrame:
     """Typed read: each non-empty line becomes a row with INT user_id, song_id, rating.
 
     Blank lines give no row; every other line gives exactly one, whether it
     is clean, a header or malformed.
+
+    Catalyst pushes later filters below this projection and inlines the
+    parsing into them, so a pipeline that filters on several fields would
+    parse each field several times per row.  ``packed=True`` parses the three
+    fields together in one array expression that filters and projections
+    share; it pays off when several fields are filtered on (the keyed split),
+    while the default lets column pruning skip fields a job never reads.
     """
-    user, song, rating = csv_fields("value")
-    return lines.where(F.col("value") != "").withColumns(
-        {"user_id": user, "song_id": song, "rating": rating}
+    nonempty = lines.where(F.col("value") != "")
+    if not packed:
+        user, song, rating = csv_fields("value")
+        return nonempty.withColumns({"user_id": user, "song_id": song, "rating": rating})
+    parts = F.split(F.col("value"), ",", -1)
+    fields = F.array(*[F.get(parts, i) for i in range(3)])
+    parsed = F.transform(fields, lambda f: strict_int(unquote(f)))
+    return (
+        nonempty.withColumn("_fields", parsed)
+        .withColumns({"user_id": F.col("_fields")[0], "song_id": F.col("_fields")[1], "rating": F.col("_fields")[2]})
+        .drop("_fields")
     )
 
 
@@ -94,10 +117,13 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     shaped = v.rlike(CLEAN_LINE_PATTERN)
-    user = strict_int(F.regexp_extract(v, CLEAN_LINE_PATTERN, 1))
-    song = strict_int(F.regexp_extract(v, CLEAN_LINE_PATTERN, 2))
-    rating_text = F.regexp_extract(v, CLEAN_LINE_PATTERN, 4)
-    rating = strict_int(rating_text)
+    parts = F.split(v, ",", -1)
+    # On a line of the clean shape every field is a digit string, so a cast
+    # only fails (NULL) when the number does not fit in 32 bits.
+    user = F.get(parts, 0).try_cast("int")
+    song = F.get(parts, 1).try_cast("int")
+    rating_text = F.coalesce(F.get(parts, 2), F.lit(""))
+    rating = rating_text.try_cast("int")
     in_range = user.isNotNull() & song.isNotNull() & ((rating_text == "") | rating.isNotNull())
     clean = shaped & in_range
     field_count = F.size(F.split(v, ",", -1))
