@@ -18,6 +18,11 @@ from encore.functions.parsing import md5_bucket
 PLAY_KEY = ["file_name", "line_no"]
 
 
+def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
+    """One row with the number of rows of ``df`` (0 on empty input), kept lazy."""
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
 def user_rating_totals(parsed: DataFrame) -> DataFrame:
     """Sum (as BIGINT, so it cannot wrap) and count of ratings per user."""
     return parsed.groupBy("user_id").agg(
