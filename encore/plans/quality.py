@@ -68,37 +68,40 @@ def parser_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_play_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write clean lines to '<out_dir>/plays' and the rest to '<out_dir>/quarantine'.
+    """Classify landed lines once and write them routed by outcome.
 
-    Both tables are partitioned by batch date so later jobs prune by day.
-    Each write replaces its folder, so a retried job leaves one copy.
-    Returns the two table paths.  Raises if the two tables do not add up to
-    the input.
+    One write, partitioned by ``outcome`` and batch date, produces the clean
+    plays table ('<out_dir>/lines/outcome=plays') and the quarantine
+    ('<out_dir>/lines/outcome=quarantine'), so each line is parsed once.
+    The write replaces the folder, so a retried job leaves one copy.
+    Returns the two table paths; raises if they do not add up to the input.
     """
-    classified = src.classify_play_lines(lines).withColumn("batch_date", batch_date_of("file_name"))
-    plays_path = f"{out_dir}/plays"
-    quarantine_path = f"{out_dir}/quarantine"
-    clean = classified.where(F.col("clean")).select(
-        *[F.col(c) for c in ("file_name", "line_no", "user_id", "song_id", "rating", "batch_date")]
+    classified = src.classify_play_lines(lines).select(
+        F.when(F.col("clean"), "plays").otherwise("quarantine").alias("outcome"),
+        batch_date_of("file_name").alias("batch_date"),
+        "file_name",
+        "line_no",
+        "user_id",
+        "song_id",
+        "rating",
+        F.when(~F.col("clean"), F.col("value")).alias("value"),
+        "reason",
     )
-    rejected = classified.where(~F.col("clean")).select(
-        "file_name", "line_no", "value", "reason", "batch_date"
-    )
-    clean.write.mode("overwrite").partitionBy("batch_date").parquet(plays_path)
-    rejected.write.mode("overwrite").partitionBy("batch_date").parquet(quarantine_path)
+    routed = f"{out_dir}/lines"
+    classified.write.mode("overwrite").partitionBy("outcome", "batch_date").parquet(routed)
     spark = lines.sparkSession
-    written = spark.read.parquet(plays_path).count() + spark.read.parquet(quarantine_path).count()
+    written = spark.read.parquet(routed).count()
     expected = lines.count()
     if written != expected:
         raise RuntimeError(f"ingest lost lines: {expected} in, {written} written")
-    return plays_path, quarantine_path
+    return f"{routed}/outcome=plays", f"{routed}/outcome=quarantine"
 
 
 def plays_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate landed lines; write the clean plays table and the quarantine; return the plays table."""
     target = output_dir(spark, "plays_ingest", out_dir)
     plays_path, _ = ingest_play_lines(_lines(spark, tables_dir, heavy=True), target)
-    return conform(spark.read.parquet(plays_path), PLAYS_TABLE_COLUMNS)
+    return conform(spark.read.option("basePath", plays_path).parquet(plays_path), PLAYS_TABLE_COLUMNS)
 
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +138,22 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return classified.withColumn("delivery", quality.delivery_name())
 
 
-def plays_resend_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plays keyed by delivery, where a resent file replaces its earlier delivery."""
+def plays_resend_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the landed files into a delivery-keyed plays table and return the table.
+
+    A resent file replaces its earlier delivery instead of adding to it.  The
+    merge writer (``encore.plans.deliveries.merge_deliveries``) also takes
+    later batches of files one at a time.
+    """
+    from encore.plans.deliveries import merge_deliveries, read_delivery_table
+
+    target = output_dir(spark, "plays_resend_merge", out_dir)
+    merge_deliveries(_lines(spark, tables_dir, heavy=True), f"{target}/plays")
+    return conform(read_delivery_table(spark, f"{target}/plays"), RESEND_MERGE_COLUMNS)
+
+
+def latest_delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows ``plays_resend_merge`` keeps, computed without writing."""
     return conform(latest_deliveries(_lines(spark, tables_dir)), RESEND_MERGE_COLUMNS)
 
 

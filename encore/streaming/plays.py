@@ -93,3 +93,17 @@ def current_best_user(spark: SparkSession, out_dir: str, min_ratings: int = 10)
         "user_id", "rating_sum", "rating_count"
     )
     return ratings.top_user_min_id(ratings.user_avg_rating(ratings.active_users(totals, min_ratings)))
+
+
+def delivery_merge_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str):
+    """Merge each batch of landed files into the delivery-keyed plays table.
+
+    A replayed batch merges the same files again, which rewrites the same
+    rows, so the table stays exactly-once.
+    """
+    from encore.plans.deliveries import merge_deliveries
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_deliveries(batch, table_dir)
+
+    return run_until_caught_up(stream, handle, checkpoint_dir)

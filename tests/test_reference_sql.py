@@ -42,6 +42,7 @@ CASES = [
     (quality.clean_plays, quality.PLAYS_INGEST_SQL),
     (quality.plays_ingest, quality.PLAYS_INGEST_SQL),
     (quality.plays_resend_merge, quality.PLAYS_RESEND_MERGE_SQL),
+    (quality.latest_delivery_rows, quality.PLAYS_RESEND_MERGE_SQL),
     (recommend.song_mean_baseline_rmse, recommend.SONG_MEAN_BASELINE_RMSE_SQL),
     (catalog.catalog_ingest, catalog.CATALOG_INGEST_SQL),
     (catalog.merged_splits, catalog.MERGED_SPLITS_SQL),
