@@ -35,11 +35,16 @@ def active_averages(spark: SparkSession, tables_dir: str, min_ratings: int = 10,
 
 
 def plays_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Q1: lines in the log (blank ones included) and rows of its typed CSV read."""
+    """Q1: lines in the log (blank ones included) and rows of its typed CSV read.
+
+    Both counts come from one scan: the typed read keeps exactly the
+    non-empty lines, and no field needs parsing to count them.
+    """
     lines = play_lines(spark, tables_dir)
+    typed_row = F.col("value") != ""
     return lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count(F.when(F.col("value") != "", 1)).alias("row_count"),
+        F.count(F.when(typed_row, 1)).alias("row_count"),
     )
 
 
@@ -170,8 +175,14 @@ def repeated_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cold_start_drop(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Test plays whose user and song both occur in the training part."""
-    train, test = ratings.train_test_split(typed(spark, tables_dir, packed=True), seed)
+    """Test plays whose user and song both occur in the training part.
+
+    The split rows are written once and read by the test side and by both
+    key sets, instead of parsing and hashing the log three times.
+    """
+    from encore.plans.recommend import split_plays
+
+    train, test = split_plays(spark, tables_dir, seed)
     return conform(ratings.cold_start_drop(train, test), RATED_PLAY_COLUMNS)
 
 
