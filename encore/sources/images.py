@@ -18,7 +18,9 @@ def read_image_folder(spark: SparkSession, folder: str, root: str | None = None)
     """List an image folder with Spark's binary file source, in the same shape.
 
     ``path`` is made relative to ``root`` when given, so ids and joins do not
-    depend on where the folder is mounted.
+    depend on where the folder is mounted.  Spark's file sources skip files
+    of zero bytes, so empty files do not appear here (nor in the image
+    stream); a file listing table such as ``image_files`` does show them.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     path = F.col("path")

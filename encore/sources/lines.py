@@ -24,10 +24,10 @@ def read_numbered_lines(
     ``landed_at`` is the file's modification time.  A final line break does
     not create an extra empty line; a ``\\r`` before a line break is dropped.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(path).select(
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),

@@ -25,6 +25,28 @@ def landed_play_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
+def landed_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of play lines from raw CSV files landing in ``landing_dir``.
+
+    Each file is read whole and split into numbered lines, the same shape as
+    :func:`landed_play_stream`; ``file_name`` is the file's path and
+    ``landed_at`` its modification time.
+    """
+    reader = spark.readStream.option("latestFirst", False)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.text(landing_dir, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+    body = F.regexp_replace(F.col("content"), r"\r?\n$", "")
+    lines = files.where(F.col("content") != "").select(
+        "file_name", "landed_at", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value")
+    )
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value", "landed_at")
+
+
 def ingest_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str):
     """Classify each batch of landed lines; append clean rows and quarantined lines.
 
