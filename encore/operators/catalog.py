@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.parsing import md5_text
 from encore.operators.ratings import ranked
+from encore.operators.sampling import sample_rows
 from encore.sources.catalog import CATALOG_COLUMNS
 from encore.sources.images import image_path_for
 
@@ -223,19 +223,9 @@ def sample_draws(rows: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:
 
     Draw ``d`` picks the row whose image_id gives the smallest
     md5('<seed>:<d>:<image_id>'), and among rows sharing that image the first
-    in file order.  Each row is hashed once per draw and every task keeps only
-    its best candidate per draw, so ``n`` rows per task cross the shuffle.
+    in file order.
     """
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    draws = rows.select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("draw"), *rows.columns)
-    keyed = draws.withColumn("h", md5_text(seed, F.col("draw"), F.col("image_id")))
-    rest = [c for c in rows.columns if c not in ("file_name", "row_no")]
-    best = F.min(F.struct("h", "file_name", "row_no", *rest))
-    return keyed.groupBy("draw").agg(best.alias("b")).select(
-        F.col("draw").cast("int").alias("draw"),
-        *[F.col(f"b.{c}").alias(c) for c in rows.columns],
-    )
+    return sample_rows(rows, "image_id", n, seed, order=("file_name", "row_no"))
 
 
 def preview(rows: DataFrame, split: str = "train", n_head: int = 5, n_draws: int = 3, seed: int = 42) -> DataFrame:

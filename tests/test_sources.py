@@ -61,3 +61,31 @@ def test_image_folder(spark, scratch):
     files = read_image_folder(spark, f"{scratch}/images", root=scratch)
     # Spark's file sources skip zero-byte files, so only the PNG is listed.
     assert [(r["path"], r["length"] > 0) for r in files.collect()] == [("images/7.jpg", True)]
+
+
+def test_spark_image_source_gives_rgb(spark, scratch):
+    from encore.operators.image_source import read_images
+
+    write(f"{scratch}/imgs/3.png", encode_png(pattern(3, 5, 4, 3)))
+    write(f"{scratch}/imgs/4.png", encode_png(pattern(4, 5, 4, 1)))
+    # Made-up junk bytes standing in for a damaged upload.
+    write(f"{scratch}/imgs/5.png", b"junk bytes")
+    got = {r["image_id"]: r for r in read_images(spark, f"{scratch}/imgs").collect()}
+    assert got[3]["rgb"] == pattern(3, 5, 4, 3).tobytes()
+    assert got[4]["rgb"] == __import__("numpy").repeat(pattern(4, 5, 4, 1), 3, axis=2).tobytes()
+    assert got[5]["status"] == "undecodable" and got[5]["rgb"] is None
+
+
+def test_keyed_split_and_sample_rows(spark):
+    from encore.operators.sampling import sample_rows, train_test_split
+
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    parts = train_test_split(df, (0.5, 0.3, 0.2), keys=["k"])
+    sizes = [p.count() for p in parts]
+    assert sum(sizes) == 1000 and all(s > 100 for s in sizes)
+    assert parts[0].join(parts[1], "k").count() == 0
+    again = [p.count() for p in train_test_split(df.repartition(7), (0.5, 0.3, 0.2), keys=["k"])]
+    assert again == sizes
+    draws = sample_rows(df, "k", 4).orderBy("draw").collect()
+    assert [d["draw"] for d in draws] == [0, 1, 2, 3]
+    assert sample_rows(df.repartition(5), "k", 4).orderBy("draw").collect() == draws
