@@ -51,6 +51,12 @@ def valid_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(checked.where(F.col("valid")), CATALOG_TABLE_COLUMNS)
 
 
+def catalog_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows ``catalog_ingest`` rejects, with the reason."""
+    checked = cat.validate_catalog(catalog_rows(spark, tables_dir))
+    return conform(checked.where(~F.col("valid")), CATALOG_TABLE_COLUMNS + ", reason STRING")
+
+
 def merged_splits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build merged_test and merged_support, write them as split tables and return them."""
     target = output_dir(spark, "merged_splits", out_dir)
@@ -149,6 +155,18 @@ WHERE (article_type_id BETWEEN 0 AND 38 AND split IN ('train', 'main_test', 'mai
    OR (article_type_id BETWEEN 39 AND 68 AND split IN ('new_test', 'new_support'))
 """
 
+CATALOG_QUARANTINE_SQL = """
+SELECT split, file_name, row_no, image_id, article_type_id, article_type_name, category_id,
+       CASE WHEN split IS NULL OR split NOT IN ('train', 'main_test', 'main_support', 'new_test', 'new_support')
+                 THEN 'unknown_split'
+            WHEN article_type_id IS NULL THEN 'missing_label'
+            WHEN article_type_id NOT BETWEEN 0 AND 68 THEN 'label_out_of_range'
+            ELSE 'label_not_in_split' END AS reason
+FROM catalog_rows
+WHERE NOT coalesce((article_type_id BETWEEN 0 AND 38 AND split IN ('train', 'main_test', 'main_support'))
+                OR (article_type_id BETWEEN 39 AND 68 AND split IN ('new_test', 'new_support')), false)
+"""
+
 MERGED_SPLITS_SQL = """
 SELECT CASE WHEN split IN ('main_test', 'new_test') THEN 'merged_test' ELSE 'merged_support' END AS split,
        split AS source_split, file_name, row_no, image_id, article_type_id, article_type_name, category_id

@@ -258,6 +258,11 @@ SELECT file_name, line_no, value FROM ({src.HAND_PARSED_SQL}) WHERE eligible
 
 PARSE_RATING_LINES_SQL = src.PARSED_RATINGS_SQL
 
+UNPARSABLE_RATING_LINES_SQL = f"""
+SELECT file_name, line_no, value FROM ({src.HAND_PARSED_SQL})
+WHERE eligible AND (user_id IS NULL OR rating IS NULL)
+"""
+
 USER_RATING_TOTALS_SQL = f"""
 SELECT user_id, CAST(sum(rating) AS BIGINT) AS rating_sum, CAST(count(*) AS BIGINT) AS rating_count
 FROM ({src.PARSED_RATINGS_SQL}) GROUP BY user_id

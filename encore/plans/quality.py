@@ -116,6 +116,15 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(classified.where(~F.col("clean")), QUARANTINE_COLUMNS)
 
 
+def quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per batch date and reason, the ingest's rejection profile."""
+    classified = src.classify_play_lines(_lines(spark, tables_dir)).where(~F.col("clean"))
+    counts = classified.groupBy(batch_date_of("file_name").alias("batch_date"), "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("file_name").alias("files")
+    )
+    return conform(counts, "batch_date DATE, reason STRING, lines BIGINT, files BIGINT")
+
+
 RESEND_MERGE_COLUMNS = (
     "delivery STRING, line_no BIGINT, file_name STRING, user_id INT, song_id INT, rating INT"
 )

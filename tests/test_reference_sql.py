@@ -46,6 +46,8 @@ CASES = [
     (recommend.song_mean_baseline_rmse, recommend.SONG_MEAN_BASELINE_RMSE_SQL),
     (catalog.catalog_ingest, catalog.CATALOG_INGEST_SQL),
     (catalog.merged_splits, catalog.MERGED_SPLITS_SQL),
+    (catalog.catalog_quarantine, catalog.CATALOG_QUARANTINE_SQL),
+    (plays.unparsable_rating_lines, plays.UNPARSABLE_RATING_LINES_SQL),
     (catalog.label_dictionary, catalog.LABEL_DICTIONARY_SQL),
     (catalog.split_sizes, catalog.SPLIT_SIZES_SQL),
     (catalog.split_label_names, catalog.SPLIT_LABEL_NAMES_SQL),
