@@ -145,7 +145,7 @@ def catalog_preview(spark: SparkSession, tables_dir: str, split: str = "train")
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a ``catalog_rows`` view) for the jobs above.
+# Equivalent SQL (DuckDB, over a ``catalog_rows`` view) for the jobs above.
 # ---------------------------------------------------------------------------
 
 CATALOG_INGEST_SQL = """

@@ -203,7 +203,7 @@ def image_transform_chain(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over ``image_files`` and ``catalog_rows`` views) for
+# Equivalent SQL (DuckDB, over ``image_files`` and ``catalog_rows`` views) for
 # the jobs above that need no decoding.
 # ---------------------------------------------------------------------------
 

@@ -222,7 +222,7 @@ def daily_plays_by_batch_date(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over a ``play_lines`` view) for the jobs above.
+# Equivalent SQL (DuckDB, over a ``play_lines`` view) for the jobs above.
 # ---------------------------------------------------------------------------
 
 PLAYS_LOAD_COUNTS_SQL = """

@@ -121,7 +121,7 @@ def song_mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a ``play_lines`` view) for the baseline job.
+# Equivalent SQL (DuckDB, over a ``play_lines`` view) for the baseline job.
 SONG_MEAN_BASELINE_RMSE_SQL = f"""
 WITH sides AS ({src.SPLIT_PLAYS_SQL}),
      train AS (SELECT * FROM sides WHERE side = 'train'),

@@ -21,7 +21,7 @@ def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(text.word_frequencies(lines), "token STRING, count BIGINT, lines BIGINT")
 
 
-# Reference SQL (DuckDB, over a ``text_lines`` view) for the jobs above.
+# Equivalent SQL (DuckDB, over a ``text_lines`` view) for the jobs above.
 WORD_COUNTS_WI_SQL = """
 SELECT token, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS token FROM text_lines)

@@ -152,7 +152,7 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # The same readings stated in DuckDB SQL over a ``play_lines`` view.  Jobs'
-# reference queries build on these; tests compare the Spark jobs with them.
+# equivalent queries build on these; tests compare the Spark jobs with them.
 # ---------------------------------------------------------------------------
 
 

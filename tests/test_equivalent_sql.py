@@ -1,6 +1,6 @@
-"""Jobs compared with their DuckDB reference SQL over the test tables.
+"""Jobs compared with their equivalent DuckDB SQL over the test tables.
 
-Every job that has reference SQL is run at sf0.01 and on the odd tables
+Every job that has equivalent SQL is run at sf0.01 and on the odd tables
 (nulls, repeated rows and keys) and must give the same multiset of rows.
 """
 
@@ -89,7 +89,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_equivalent_sql(spark, tables, job, sql):
     folder, con = tables
     got = Counter(tuple(norm(x) for x in r) for r in job(spark, folder).collect())
     want = Counter(tuple(norm(x) for x in r) for r in con.execute(sql).fetchall())
