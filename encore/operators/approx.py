@@ -63,6 +63,6 @@ def heavy_hitter_songs(typed: DataFrame, support: float = 0.001) -> DataFrame:
     reported are exact, which is within any error bound asked of an estimate.
     """
     with_song = typed.where(F.col("song_id").isNotNull())
-    total = with_song.agg(F.count(F.lit(1))).scalar()
     counts = with_song.groupBy("song_id").agg(F.count(F.lit(1)).alias("est_plays"))
+    total = counts.agg(F.sum("est_plays")).scalar()
     return counts.where(F.col("est_plays") >= total * F.lit(support))

@@ -147,8 +147,10 @@ def song_rating_summary(typed: DataFrame) -> DataFrame:
 def top_users_by_plays(typed: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` heaviest users by rows and their share of all rows with a user."""
     with_user = typed.where(F.col("user_id").isNotNull())
-    total = with_user.agg(F.count(F.lit(1))).scalar()
     per_user = with_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
+    # The total is summed from the per-user counts, so the scan and its
+    # exchange are shared with the ranking instead of read a second time.
+    total = per_user.agg(F.sum("plays")).scalar()
     order = [F.desc("plays"), F.asc("user_id")]
     return ranked(per_user, order, n).select(
         "rank",

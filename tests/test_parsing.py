@@ -8,7 +8,7 @@ from conftest import lines_df
 from encore.functions.parsing import md5_bucket
 from encore.sources import plays as src
 
-# Each dirty line with its typed-read (user, song, rating) and its hand-parser
+# Made-up dirty lines, each with its typed-read (user, song, rating) and its hand-parser
 # outcome: a (user, rating) pair, "skip" for lines it filters out, "error" for
 # eligible lines that do not parse.
 DIRTY = [
