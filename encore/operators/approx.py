@@ -1,8 +1,9 @@
-"""Sketch-based summaries: distinct counts, quantiles and frequent songs in one pass.
+"""Summaries that may be approximate: distinct counts, quantiles and frequent songs.
 
-These use Spark's mergeable aggregate sketches (HyperLogLog++ for distinct
-counts, Greenwald-Khanna for quantiles): each task builds a fixed-size sketch
-and only sketches are shuffled, so memory per key does not grow with rows.
+Global estimates use Spark's mergeable sketches (HyperLogLog++ for distinct
+counts, Greenwald-Khanna for quantiles): each task builds one fixed-size
+sketch and only sketches are shuffled.  Per-key counts are exact two-level
+aggregations, which are cheaper than one sketch per key when keys are many.
 """
 
 from __future__ import annotations
@@ -25,15 +26,23 @@ def approx_distinct_users(typed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
-def approx_song_listeners(typed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact plays and estimated distinct listeners per song."""
-    return (
+def approx_song_listeners(typed: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per song, counted exactly in two levels.
+
+    A per-song sketch accurate to a few percent needs thousands of registers
+    for every song a task sees, which outgrows the rows themselves when most
+    songs have few listeners.  Deduplicating (song, user) pairs first and
+    counting them per song shuffles at most one row per pair and task, keeps
+    a hot song spread over its listeners, and gives exact counts, which meet
+    any error bound asked of an estimate.
+    """
+    pairs = (
         typed.where(F.col("user_id").isNotNull() & F.col("song_id").isNotNull())
-        .groupBy("song_id")
-        .agg(
-            F.count(F.lit(1)).alias("plays"),
-            F.approx_count_distinct("user_id", rsd).cast("bigint").alias("listeners"),
-        )
+        .groupBy("song_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return pairs.groupBy("song_id").agg(
+        F.sum("n").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners")
     )
 
 

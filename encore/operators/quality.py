@@ -76,11 +76,18 @@ def daily_plays_by_batch_date(lines: DataFrame, late_after_hours: int = 48) -> D
     typed = typed_plays(lines).withColumn("batch_date", batch_date_of("file_name"))
     cutoff = day_start_micros(F.col("batch_date")) + F.lit(late_after_hours * 3_600_000_000)
     late = F.unix_micros(F.col("landed_at")) > cutoff
-    return typed.groupBy("batch_date").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.count("rating").alias("rated_plays"),
-        F.countDistinct("user_id").alias("users"),
-        F.count(F.when(late, 1)).alias("late_plays"),
+    # Two levels (date and user, then date) count distinct users without
+    # duplicating rows, and spread a busy day over its users.
+    per_user = typed.groupBy("batch_date", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("rating").alias("n_rated"),
+        F.count(F.when(late, 1)).alias("n_late"),
+    )
+    return per_user.groupBy("batch_date").agg(
+        F.sum("n").cast("bigint").alias("plays"),
+        F.sum("n_rated").cast("bigint").alias("rated_plays"),
+        F.count("user_id").alias("users"),
+        F.sum("n_late").cast("bigint").alias("late_plays"),
     )
 
 

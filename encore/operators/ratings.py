@@ -116,31 +116,40 @@ def rating_distribution(typed: DataFrame) -> DataFrame:
     return typed.groupBy("rating").agg(F.count(F.lit(1)).alias("plays"))
 
 
+def _pair_totals(typed: DataFrame, key: str, other: str) -> DataFrame:
+    """Per (key, other) pair: rows, rated rows and rating sum (first level of a distinct count).
+
+    Counting distinct values in two levels - by pair, then by key - shuffles
+    at most one row per pair and task, spreads a hot key over its pairs in
+    the first shuffle, and avoids the row duplication of a mixed
+    distinct/non-distinct aggregate.
+    """
+    return typed.groupBy(key, other).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("rating").alias("n_rated"),
+        F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
+    )
+
+
 def user_activity_summary(typed: DataFrame) -> DataFrame:
     """Per user: plays, rated plays, distinct songs and mean rating."""
-    return (
-        typed.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.count(F.lit(1)).alias("plays"),
-            F.count("rating").alias("rated_plays"),
-            F.countDistinct("song_id").alias("distinct_songs"),
-            F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        )
+    pairs = _pair_totals(typed.where(F.col("user_id").isNotNull()), "user_id", "song_id")
+    return pairs.groupBy("user_id").agg(
+        F.sum("n").cast("bigint").alias("plays"),
+        F.sum("n_rated").cast("bigint").alias("rated_plays"),
+        F.count("song_id").alias("distinct_songs"),
+        (F.sum("rating_sum").cast("double") / F.sum("n_rated").cast("double")).alias("avg_rating"),
     )
 
 
 def song_rating_summary(typed: DataFrame) -> DataFrame:
     """Per song: plays, rated plays, mean rating and distinct listeners."""
-    return (
-        typed.where(F.col("song_id").isNotNull())
-        .groupBy("song_id")
-        .agg(
-            F.count(F.lit(1)).alias("plays"),
-            F.count("rating").alias("rated_plays"),
-            F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-            F.countDistinct("user_id").alias("listeners"),
-        )
+    pairs = _pair_totals(typed.where(F.col("song_id").isNotNull()), "song_id", "user_id")
+    return pairs.groupBy("song_id").agg(
+        F.sum("n").cast("bigint").alias("plays"),
+        F.sum("n_rated").cast("bigint").alias("rated_plays"),
+        (F.sum("rating_sum").cast("double") / F.sum("n_rated").cast("double")).alias("avg_rating"),
+        F.count("user_id").alias("listeners"),
     )
 
 
