@@ -96,25 +96,29 @@ def current_song_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(updates, ["song_id"], "play_count").select("song_id", "play_count")
 
 
-def user_totals_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str):
-    """Running hand-parsed rating sums and counts per user, in checkpointed state."""
+def user_totals_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, min_ratings: int = 10):
+    """Running hand-parsed rating totals per user, and the Q3 answer after every batch.
+
+    Totals live in checkpointed state (one row per user).  The aggregation
+    runs in complete mode, so each batch sees every user's current totals
+    and writes the current best-average user (smallest id on a tie) to
+    '<out_dir>/best_user/batch_id=<id>'; reading the answer never has to
+    replay earlier batches.
+    """
     totals = ratings.user_rating_totals(src.parse_rating_lines(stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/user_totals", batch_id)
+        best = ratings.top_user_min_id(ratings.user_avg_rating(ratings.active_users(batch, min_ratings)))
+        write_batch(best, f"{out_dir}/best_user", batch_id)
 
-    return run_until_caught_up(totals, handle, checkpoint_dir, output_mode="update")
+    return run_until_caught_up(totals, handle, checkpoint_dir, output_mode="complete")
 
 
-def current_best_user(spark: SparkSession, out_dir: str, min_ratings: int = 10) -> DataFrame:
-    """The Q3 answer over everything streamed so far."""
-    updates = read_batches(
-        spark, f"{out_dir}/user_totals", "user_id INT, rating_sum BIGINT, rating_count BIGINT"
-    )
-    totals = latest_per_key(updates, ["user_id"], "rating_count").select(
-        "user_id", "rating_sum", "rating_count"
-    )
-    return ratings.top_user_min_id(ratings.user_avg_rating(ratings.active_users(totals, min_ratings)))
+def current_best_user(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The Q3 answer written by the latest batch of :func:`user_totals_stream` (no rows if none qualifies)."""
+    answers = read_batches(spark, f"{out_dir}/best_user", "user_id INT, avg_rating DOUBLE")
+    latest = answers.agg(F.max("batch_id")).scalar()
+    return answers.where(F.col("batch_id") == latest).select("user_id", "avg_rating")
 
 
 def delivery_merge_stream(stream: DataFrame, table_dir: str, checkpoint_dir: str):

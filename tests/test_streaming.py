@@ -24,8 +24,9 @@ def test_ingest_and_running_counts_survive_restarts(spark, scratch):
         land(spark, landing, name, values, at)
         batch = lines_df(spark, values, name, at)
         everything = batch if everything is None else everything.unionByName(batch)
-        for job, sub in ((stream.ingest_stream, "ingest"), (stream.song_count_stream, "songs"), (stream.user_totals_stream, "users")):
+        for job, sub in ((stream.ingest_stream, "ingest"), (stream.song_count_stream, "songs")):
             job(stream.landed_play_stream(spark, landing, 1), f"{out}/{sub}", f"{ckpt}/{sub}")
+        stream.user_totals_stream(stream.landed_play_stream(spark, landing, 1), f"{out}/users", f"{ckpt}/users", 1)
     # A run with nothing new must not add or repeat anything.
     stream.ingest_stream(stream.landed_play_stream(spark, landing, 1), f"{out}/ingest", f"{ckpt}/ingest")
 
@@ -36,7 +37,7 @@ def test_ingest_and_running_counts_survive_restarts(spark, scratch):
     counts = ratings.song_play_counts(src.typed_plays(everything))
     assert sorted(stream.current_song_counts(spark, f"{out}/songs").collect(), key=str) == sorted(counts.collect(), key=str)
 
-    best = stream.current_best_user(spark, f"{out}/users", min_ratings=1).first()
+    best = stream.current_best_user(spark, f"{out}/users").first()
     avgs = ratings.user_avg_rating(ratings.user_rating_totals(src.parse_rating_lines(everything)))
     assert best == ratings.top_user_min_id(avgs).first()
     assert everything.where(F.col("value") != "").count() == sum(r["play_count"] for r in counts.collect())
