@@ -216,7 +216,7 @@ WHERE f.length > 0
 """
 
 ORPHAN_IMAGES_SQL = """
-SELECT path, image_id, length, modification_time
+SELECT path, image_id, length, timezone('UTC', modification_time) AS modification_time
 FROM (SELECT *, TRY_CAST(regexp_extract(path, '([^/]+?)(\\.[^./]*)?$', 1) AS BIGINT) AS image_id FROM image_files)
 WHERE image_id IS NULL OR image_id NOT IN (SELECT image_id FROM catalog_rows)
 """

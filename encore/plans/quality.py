@@ -176,7 +176,7 @@ SELECT file_name, line_no, user_id, song_id, rating FROM ({src.CLEAN_PLAYS_SQL})
 
 LINE_QUALITY_BY_FILE_SQL = f"""
 WITH clean AS (SELECT file_name, line_no, rating FROM ({src.CLEAN_PLAYS_SQL}))
-SELECT l.file_name, max(l.landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
+SELECT l.file_name, timezone('UTC', max(l.landed_at)) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE l.value = '') AS BIGINT) AS blank,
        CAST(count(*) FILTER (WHERE c.line_no IS NOT NULL AND c.rating IS NOT NULL) AS BIGINT) AS clean_rated,
        CAST(count(*) FILTER (WHERE c.line_no IS NOT NULL AND c.rating IS NULL) AS BIGINT) AS clean_unrated,
@@ -191,7 +191,7 @@ FROM play_lines WHERE value <> '' GROUP BY file_name, value HAVING count(*) >= 2
 """
 
 FILE_ARRIVAL_LAG_SQL = """
-SELECT file_name, batch_date, landed_at, lines,
+SELECT file_name, batch_date, timezone('UTC', landed_at) AS landed_at, lines,
        CAST(epoch_us(landed_at) - ((batch_date - DATE '1970-01-01') + 1) * 86400000000 AS DOUBLE) / 3600000000 AS lag_hours,
        CAST(epoch_us(landed_at) - ((batch_date - DATE '1970-01-01') + 1) * 86400000000 AS DOUBLE) / 3600000000 > 24 AS late
 FROM (SELECT file_name, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS lines,
