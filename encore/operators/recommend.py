@@ -18,6 +18,8 @@ DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 5
 DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 42
+# Upper bound on the default number of user and item blocks.
+MAX_DEFAULT_BLOCKS = 256
 
 
 def fit_als(
@@ -31,9 +33,9 @@ def fit_als(
     """Fit explicit ALS on (user_id, song_id, rating); factors may be negative.
 
     ``num_blocks`` sets the user and item blocks.  By default it follows the
-    cluster's parallelism, so every core solves one block per half-iteration
-    and the block count grows with the cluster instead of staying at a fixed
-    ten.
+    cluster's parallelism, so every core solves one block per half-iteration,
+    capped at ``MAX_DEFAULT_BLOCKS``: factor traffic between user and item
+    blocks grows with the square of the block count.
     """
     als = ALS(
         rank=rank,
@@ -47,7 +49,7 @@ def fit_als(
         nonnegative=False,
         coldStartStrategy="nan",
     )
-    blocks = num_blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
+    blocks = num_blocks or min(MAX_DEFAULT_BLOCKS, max(1, train.sparkSession.sparkContext.defaultParallelism))
     als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     data = train.select(
         F.col("user_id").cast("int"), F.col("song_id").cast("int"), F.col("rating").cast("float")

@@ -135,14 +135,16 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
     A delivery is a file name without its '-resend' suffix; the file with
     the latest ``landed_at`` (then the greater name) replaces the others.
-    Winners are picked on one row per file, then the lines are filtered by a
-    semi join on that small file list.
+    Winners are picked on one row per file; the lines are then filtered with
+    an anti join on the superseded files only, a list as small as the number
+    of resends, so the lines themselves are not shuffled to find them.
     """
     files = quality.file_summary(lines).withColumn("delivery", quality.delivery_name())
     winners = files.groupBy("delivery").agg(
-        F.max(F.struct("landed_at", "file_name")).getField("file_name").alias("file_name")
+        F.max(F.struct("landed_at", "file_name")).getField("file_name").alias("winner")
     )
-    kept = lines.join(winners, "file_name", "left_semi")
+    superseded = files.join(winners, "delivery").where(F.col("file_name") != F.col("winner")).select("file_name")
+    kept = lines.join(superseded, "file_name", "left_anti")
     classified = src.classify_play_lines(kept).where(F.col("clean"))
     return classified.withColumn("delivery", quality.delivery_name())
 
