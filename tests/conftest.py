@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,5 @@ def scratch():
 def lines_df(spark, values, file_name="landing/plays/dt=2026-09-01/plays-w000-00000.csv", landed_at="2026-09-02 01:00:00"):
     """Play lines as the landed table holds them, numbered from 1."""
     rows = [(file_name, i + 1, v, landed_at) for i, v in enumerate(values)]
-    return spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, value STRING, landed_at STRING").withColumn(
-        "landed_at", __import__("pyspark.sql.functions", fromlist=["F"]).to_timestamp("landed_at")
-    )
+    schema = "file_name STRING, line_no BIGINT, value STRING, landed_at STRING"
+    return spark.createDataFrame(rows, schema).withColumn("landed_at", F.to_timestamp("landed_at"))

@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+
 from encore.functions.png import encode_png
 from encore.sources import read_catalog_splits, read_image_folder, read_numbered_lines
 from encore.sources.plays import typed_plays
@@ -72,7 +74,7 @@ def test_spark_image_source_gives_rgb(spark, scratch):
     write(f"{scratch}/imgs/5.png", b"junk bytes")
     got = {r["image_id"]: r for r in read_images(spark, f"{scratch}/imgs").collect()}
     assert got[3]["rgb"] == pattern(3, 5, 4, 3).tobytes()
-    assert got[4]["rgb"] == __import__("numpy").repeat(pattern(4, 5, 4, 1), 3, axis=2).tobytes()
+    assert got[4]["rgb"] == np.repeat(pattern(4, 5, 4, 1), 3, axis=2).tobytes()
     assert got[5]["status"] == "undecodable" and got[5]["rgb"] is None
 
 
