@@ -7,9 +7,11 @@ without any global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.layout import number_rows_in_files
+
 CATALOG_COLUMNS = [
     "split",
     "file_name",
@@ -36,8 +38,8 @@ def read_catalog_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     """Read split CSV files (header, explicit schema) into catalog rows.
 
     ``paths`` maps a split name to a file, folder or glob.  ``row_no`` is the
-    1-based data row within each file; numbering is a window partitioned by
-    file, so each file is numbered by one task and files spread over tasks.
+    1-based data row within each file, numbered split by split
+    (``number_rows_in_files``), so a large file is read by many tasks.
     """
     parts = []
     for split, path in paths.items():
@@ -47,23 +49,20 @@ def read_catalog_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame
             .schema(SPLIT_FILE_SCHEMA)
             .csv(path)
             .select(
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_scan_id"),
                 F.lit(split).alias("split"),
-                F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("scan_order"),
                 F.col("imageId").alias("image_id"),
                 F.col("articleTypeId").alias("article_type_id"),
                 F.col("articleTypeName").alias("article_type_name"),
                 F.col("categoryId").alias("category_id"),
             )
         )
-        parts.append(rows)
+        parts.append(number_rows_in_files(rows).withColumnRenamed("_file", "file_name"))
     if not parts:
         raise ValueError("no split files given")
     rows = parts[0]
     for more in parts[1:]:
         rows = rows.unionByName(more)
-    in_file = Window.partitionBy("file_name").orderBy("block", "scan_order")
-    return rows.withColumn("row_no", F.row_number().over(in_file).cast("bigint")).select(
-        *CATALOG_COLUMNS
-    )
+    return rows.select(*CATALOG_COLUMNS)

@@ -11,7 +11,8 @@ unchanged and costs nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
@@ -20,3 +21,23 @@ def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) ->
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
+
+
+def number_rows_in_files(rows: DataFrame, name: str = "row_no") -> DataFrame:
+    """Add the 1-based position of each row within its file, reading files in parallel splits.
+
+    ``rows`` must come straight from a file scan (no shuffle in between) and
+    carry ``_file`` (the file path), ``_block`` (the split's start offset) and
+    ``_scan_id`` (``monotonically_increasing_id()``, which increases along
+    each split).  Each split is counted; a per-file running sum over the
+    splits, a table with one row per split, gives each split's offset.  No
+    file is ever gathered into one task, however large it is.
+    """
+    splits = rows.groupBy("_file", "_block").agg(
+        F.min("_scan_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
+    numbered = rows.join(offsets.drop("_n"), ["_file", "_block"])
+    position = F.col("_offset") + (F.col("_scan_id") - F.col("_first")) + 1
+    return numbered.withColumn(name, position.cast("bigint")).drop("_offset", "_first")

@@ -1,9 +1,9 @@
 """Read text files into one row per physical line, with its 1-based line number.
 
-Spark's line-oriented text source does not number lines.  Reading each file
-whole (``wholetext``) and exploding it keeps exact line numbers while still
-spreading files over tasks; one file is one task, so it suits landed files of
-bounded size (tens of MB), which is how landing folders are written.
+Spark's line-oriented text source reads files in parallel splits but does
+not number lines.  Each split is numbered locally and shifted by the lines
+of the splits before it in the same file (``number_rows_in_files``), so line
+numbers are exact while a large file is still read by many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.layout import number_rows_in_files
+
 
 def read_numbered_lines(
     spark: SparkSession,
@@ -21,34 +23,25 @@ def read_numbered_lines(
     """Lines of every file under ``path`` as (file_name, line_no, value, landed_at).
 
     ``file_name`` is the file's path, made relative to ``root`` when given;
-    ``landed_at`` is the file's modification time.  A final line break does
-    not create an extra empty line; a ``\\r`` before a line break is dropped.
+    ``landed_at`` is the file's modification time.  Blank lines are kept as
+    empty values; a final line break does not add an empty line.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
+        F.monotonically_increasing_id().alias("_scan_id"),
+        "value",
     )
-    body = F.regexp_replace(F.col("content"), r"\r?\n$", "")
-    exploded = files.select(
-        "file_path",
-        "landed_at",
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"),
-        (F.col("content") == "").alias("empty_file"),
-    ).where(~F.col("empty_file"))
-    name = F.col("file_path")
+    numbered = number_rows_in_files(lines, "line_no")
+    name = F.col("_file")
     if root is not None:
         prefix = root.rstrip("/") + "/"
         name = F.regexp_replace(name, r"^(file:)?/*" + _escape(prefix.lstrip("/")), "")
-    return exploded.select(
-        name.alias("file_name"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        "value",
-        "landed_at",
-    )
+    return numbered.select(name.alias("file_name"), "line_no", "value", "landed_at")
 
 
 def _escape(text: str) -> str:

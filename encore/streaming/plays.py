@@ -30,7 +30,9 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
 
     Each file is read whole and split into numbered lines, the same shape as
     :func:`landed_play_stream`; ``file_name`` is the file's path and
-    ``landed_at`` its modification time.
+    ``landed_at`` its modification time.  Reading whole files keeps line
+    numbers exact within a micro-batch; landed files are tens of MB, well
+    inside one task's memory.
     """
     reader = spark.readStream.option("latestFirst", False)
     if max_files_per_trigger:

@@ -91,3 +91,19 @@ def test_keyed_split_and_sample_rows(spark):
     draws = sample_rows(df, "k", 4).orderBy("draw").collect()
     assert [d["draw"] for d in draws] == [0, 1, 2, 3]
     assert sample_rows(df.repartition(5), "k", 4).orderBy("draw").collect() == draws
+
+
+def test_line_numbers_stay_exact_when_files_span_many_splits(spark, scratch):
+    lines = [f"{i},{i % 7},{i % 5 + 1}" if i % 11 else "" for i in range(1, 3001)]
+    write(f"{scratch}/big/a.csv", ("\n".join(lines) + "\n").encode())
+    write(f"{scratch}/big/b.csv", b"1,2,3\n4,5\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_numbered_lines(spark, f"{scratch}/big", root=f"{scratch}/big")
+        assert got.rdd.getNumPartitions() > 1
+        rows = {(r["file_name"], r["line_no"]): r["value"] for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3002
+    assert all(rows[("a.csv", i)] == v for i, v in enumerate(lines, start=1))
+    assert rows[("b.csv", 2)] == "4,5"
