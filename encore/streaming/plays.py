@@ -93,9 +93,33 @@ def song_count_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str):
 
 
 def current_song_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current running count per song."""
+    """The current running count per song.
+
+    Reads the latest snapshot written by :func:`compact_song_counts` (if any)
+    and only the update batches written after it; counts only grow, so the
+    largest count per song is the current one.
+    """
+    updates = read_batches(spark, f"{out_dir}/song_counts", "song_id INT, play_count BIGINT")
+    snapshots = read_batches(spark, f"{out_dir}/song_count_snapshots", "song_id INT, play_count BIGINT")
+    upto = snapshots.agg(F.max("batch_id")).scalar()
+    latest = snapshots.where(F.col("batch_id") == upto)
+    newer = updates.where(upto.isNull() | (F.col("batch_id") > upto))
+    return latest_per_key(latest.unionByName(newer), ["song_id"], "play_count").select("song_id", "play_count")
+
+
+def compact_song_counts(spark: SparkSession, out_dir: str) -> None:
+    """Write the current counts as a snapshot, so later reads skip older update batches.
+
+    The snapshot is stored under the id of the newest batch it covers; it can
+    run while the stream keeps appending, since it only reads finished
+    batches and writes a folder of its own.
+    """
     updates = read_batches(spark, f"{out_dir}/song_counts", "song_id INT, play_count BIGINT")
-    return latest_per_key(updates, ["song_id"], "play_count").select("song_id", "play_count")
+    newest = updates.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    current = current_song_counts(spark, out_dir)
+    write_batch(current, f"{out_dir}/song_count_snapshots", newest)
 
 
 def user_totals_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, min_ratings: int = 10):

@@ -27,6 +27,9 @@ def test_ingest_and_running_counts_survive_restarts(spark, scratch):
         for job, sub in ((stream.ingest_stream, "ingest"), (stream.song_count_stream, "songs")):
             job(stream.landed_play_stream(spark, landing, 1), f"{out}/{sub}", f"{ckpt}/{sub}")
         stream.user_totals_stream(stream.landed_play_stream(spark, landing, 1), f"{out}/users", f"{ckpt}/users", 1)
+        if name.endswith("a.csv"):
+            # A snapshot taken between arrivals must combine with the batches after it.
+            stream.compact_song_counts(spark, f"{out}/songs")
     # A run with nothing new must not add or repeat anything.
     stream.ingest_stream(stream.landed_play_stream(spark, landing, 1), f"{out}/ingest", f"{ckpt}/ingest")
 
@@ -36,6 +39,8 @@ def test_ingest_and_running_counts_survive_restarts(spark, scratch):
 
     counts = ratings.song_play_counts(src.typed_plays(everything))
     assert sorted(stream.current_song_counts(spark, f"{out}/songs").collect(), key=str) == sorted(counts.collect(), key=str)
+    stream.compact_song_counts(spark, f"{out}/songs")
+    assert sorted(stream.current_song_counts(spark, f"{out}/songs").collect(), key=str) == sorted(counts.collect(), key=str)
 
     best = stream.current_best_user(spark, f"{out}/users").first()
     avgs = ratings.user_avg_rating(ratings.user_rating_totals(src.parse_rating_lines(everything)))
