@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import catalog as cat
 from encore.plans.common import conform, output_dir, table_path
-from encore.sources.catalog import read_catalog_rows
+from encore.sources.catalog import read_catalog_rows, read_catalog_splits
 
 CATALOG_TABLE_COLUMNS = (
     "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, article_type_id INT, "
@@ -45,6 +45,17 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return conform(spark.read.parquet(catalog_path), CATALOG_TABLE_COLUMNS)
 
 
+def catalog_ingest_files(spark: SparkSession, split_paths: dict[str, str], out_dir: str) -> DataFrame:
+    """Load split CSV files (header, explicit schema), validate, write catalog and quarantine.
+
+    ``split_paths`` maps each split name to its file, folder or glob.  Rows
+    are numbered within their files, so "first row wins" rules work on the
+    written table exactly as on stored catalog rows.
+    """
+    catalog_path, _ = write_catalog(read_catalog_splits(spark, split_paths), out_dir.rstrip("/"))
+    return conform(spark.read.parquet(catalog_path), CATALOG_TABLE_COLUMNS)
+
+
 def valid_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows ``catalog_ingest`` keeps, computed without writing."""
     checked = cat.validate_catalog(catalog_rows(spark, tables_dir))

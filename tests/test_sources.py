@@ -107,3 +107,19 @@ def test_line_numbers_stay_exact_when_files_span_many_splits(spark, scratch):
     assert len(rows) == 3002
     assert all(rows[("a.csv", i)] == v for i, v in enumerate(lines, start=1))
     assert rows[("b.csv", 2)] == "4,5"
+
+
+def test_catalog_ingest_from_split_files(spark, scratch):
+    from encore.plans.catalog import catalog_ingest_files
+
+    header = b"imageId,articleTypeId,articleTypeName,categoryId\n"
+    # Made-up split files; the second train row has a new-class label and is rejected.
+    write(f"{scratch}/splits/train.csv", header + b"1,0,Tee,0\n2,45,Vest,4\n3,1,Polo,0\n")
+    write(f"{scratch}/splits/new_test.csv", header + b"4,45,Vest,4\n")
+    table = catalog_ingest_files(
+        spark, {"train": f"{scratch}/splits/train.csv", "new_test": f"{scratch}/splits/new_test.csv"}, f"{scratch}/out"
+    )
+    got = sorted((r["split"], r["row_no"], r["image_id"]) for r in table.collect())
+    assert got == [("new_test", 1, 4), ("train", 1, 1), ("train", 3, 3)]
+    quarantine = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert [(r["image_id"], r["reason"]) for r in quarantine] == [(2, "label_not_in_split")]
