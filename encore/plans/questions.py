@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import ratings
 from encore.operators import recommend as rec
-from encore.plans.common import table_path
+from encore.plans.common import materialize, table_path
 from encore.plans.recommend import fitted_model
 from encore.sources import plays as src
 
@@ -37,7 +37,15 @@ def plays_questions(lines: DataFrame, seed: int = 42) -> DataFrame:
     parsed = src.parse_rating_lines(lines)
     avgs = ratings.user_avg_rating(ratings.active_users(ratings.user_rating_totals(parsed)))
     typed = src.typed_plays(lines)
-    train, test = ratings.train_test_split(typed, seed)
+    # The split is written once, so the fit and the scoring read it instead
+    # of parsing and hashing the log twice.
+    sides = materialize(
+        ratings.rating_split_assignment(src.typed_plays(lines, packed=True), seed).select(
+            "user_id", "song_id", "rating", "side"
+        ),
+        "question_split",
+    )
+    train, test = sides.where(F.col("side") == "train"), sides.where(F.col("side") == "test")
     model = fitted_model(train)
     scored = rec.predict_ratings(model, test, cold_start="drop")
     users = ratings.pick_users(ratings.distinct_rated_users(typed))
@@ -65,5 +73,5 @@ def plays_questions(lines: DataFrame, seed: int = 42) -> DataFrame:
 
 def plays_questions_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five questions over the play log of a tables folder."""
-    lines = src.read_play_lines(spark, table_path(tables_dir, "play_lines"))
+    lines = src.read_play_lines(spark, table_path(tables_dir, "play_lines"), heavy=True)
     return plays_questions(lines)
