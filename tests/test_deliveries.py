@@ -51,3 +51,19 @@ def test_delivery_merge_stream_survives_restarts(spark, scratch):
     delivery_merge_stream(landed_play_stream(spark, landing, 1), table, ckpt)
     got = sorted((r["file_name"], r["line_no"], r["rating"]) for r in read_delivery_table(spark, table).collect())
     assert got == [(A2, 1, 4)]
+
+
+def test_replaying_a_merge_changes_nothing(spark, scratch):
+    table = f"{scratch}/plays"
+    first = lines_df(spark, ["1,2,3", "4,5"], A, "2026-09-02 01:00:00").unionByName(
+        lines_df(spark, ["7,8,2"], C, "2026-09-06 01:00:00")
+    )
+    resend = lines_df(spark, ["1,2,4"], A2, "2026-09-03 09:00:00")
+    merge_deliveries(first, table)
+    merge_deliveries(resend, table)
+    before = sorted(tuple(r) for r in read_delivery_table(spark, table).collect())
+    merge_deliveries(resend, table)
+    merge_deliveries(first, table)
+    after = sorted(tuple(r) for r in read_delivery_table(spark, table).collect())
+    assert after == before
+    assert {r[2] for r in after} == {A2, C}
