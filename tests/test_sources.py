@@ -123,3 +123,16 @@ def test_catalog_ingest_from_split_files(spark, scratch):
     assert got == [("new_test", 1, 4), ("train", 1, 1), ("train", 3, 3)]
     quarantine = spark.read.parquet(f"{scratch}/out/quarantine").collect()
     assert [(r["image_id"], r["reason"]) for r in quarantine] == [(2, "label_not_in_split")]
+
+
+def test_catalog_row_numbers_stay_exact_across_splits(spark, scratch):
+    header = b"imageId,articleTypeId,articleTypeName,categoryId\n"
+    body = b"".join(f"{1000 + i},{i % 39},Name {i},{i % 8}\n".encode() for i in range(2000))
+    write(f"{scratch}/cat/train.csv", header + body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_catalog_splits(spark, {"train": f"{scratch}/cat/train.csv"})
+        got = sorted((r["row_no"], r["image_id"]) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i + 1, 1000 + i) for i in range(2000)]
