@@ -86,3 +86,11 @@ def test_md5_bucket_is_the_portable_expression(spark):
     expr = "CAST(conv(substr(md5(concat_ws(':', 42, user_id, song_id)), 1, 8), 16, 10) AS BIGINT) % 100"
     row = df.select(md5_bucket(42, "user_id", "song_id").alias("a"), F.expr(expr).alias("b")).first()
     assert row["a"] == row["b"] == 53
+
+
+def test_packed_and_per_field_typed_reads_agree(spark, data_dir):
+    lines = src.read_play_lines(spark, f"{data_dir}/odd/play_lines.parquet")
+    cols = ["file_name", "line_no", "user_id", "song_id", "rating"]
+    per_field = src.typed_plays(lines).select(*cols)
+    packed = src.typed_plays(lines, packed=True).select(*cols)
+    assert per_field.exceptAll(packed).count() == 0 and packed.exceptAll(per_field).count() == 0
