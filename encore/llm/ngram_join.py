@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
+from encore.llm.prefilter import split_by_keys
 from encore.llm.words import blocks, mix
 from encore.plans.common import materialize
 
@@ -264,7 +265,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     tasks = materialize(tasks, "gram-tasks")
     total = tasks.agg(F.sum("n_shingles")).first()[0] or 0
     bucket = F.pmod(F.xxhash64("part", "left", "right"), F.lit(1 + total // (2 * BLOCK_GRAMS)))
-    texts = narrow.join(tasks.drop("n_shingles"), "doc").withColumn("bucket", bucket)
+    # Only texts in a group move.
+    grouped, _ = split_by_keys(narrow, members.select("doc"), "doc")
+    texts = grouped.join(tasks.drop("n_shingles"), "doc").withColumn("bucket", bucket)
     found = texts.groupBy("bucket").applyInPandas(_join_groups(n, percent), "node BIGINT, top BIGINT, links BIGINT")
     found = materialize(found, "gram-links")
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from encore.llm.prefilter import split_by_keys
 from encore.llm.words import blocks
 from encore.plans.common import materialize
 
@@ -128,7 +129,8 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str =
     # A kept suffix is the nearest earlier one of few others, so a document is asked about as often as it has suffixes.
     asked = ask("doc", True, F.lit(0)).unionByName(ask("from_doc", False, F.col("shift"))).groupBy("doc")
     asked = materialize(asked.agg(F.collect_list("ask").alias("asked")), "passage-asks")
-    sides = narrow.join(asked, "doc").select("text", "asked").mapInPandas(
+    matched, _ = split_by_keys(narrow, asked.select("doc"), "doc")
+    sides = matched.join(asked, "doc").select("text", "asked").mapInPandas(
         _surroundings, "match BIGINT, copy BOOLEAN, before ARRAY<BIGINT>, after ARRAY<BIGINT>"
     )
     of = lambda name, copy: F.max(F.when(F.col("copy") == copy, F.col(name)))
@@ -180,9 +182,11 @@ def without_shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, tex
     found = shared_passages(docs, least_words, text, key)
     cuts = found.groupBy(F.col(key).alias("cut_doc")).agg(F.collect_list(F.struct("start", "n_words")).alias("cuts"))
     cuts = materialize(cuts, "passage-cuts")
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("bigint").alias("cut_doc"))
+    matched, others = split_by_keys(docs, cuts.select(F.col("cut_doc").cast(docs.schema[key].dataType)), key)
+    rows = matched.select(F.struct("*").alias("row"), F.col(key).cast("bigint").alias("cut_doc"))
     # The new text is a field of the row, so clashing names can't arise; computed once for filter and result.
     fresh = _cut(F.col("row")[text], F.col("cuts")).alias("fresh")
     joined = rows.join(cuts, "cut_doc", "left").select("row", F.col("cuts").isNotNull().alias("is_cut"), fresh)
     kept = joined.where(~F.col("is_cut") | F.coalesce(F.col("fresh") != "", F.lit(False)))
-    return kept.select([F.col("fresh").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    kept = kept.select([F.col("fresh").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
+    return others.unionByName(kept)
