@@ -15,6 +15,7 @@ from encore.llm.ngram_join import similar_documents
 from encore.llm.outliers import sound_documents
 from encore.llm.packing import pack_documents
 from encore.llm.passages import without_shared_passages
+from encore.llm.prefilter import split_by_keys
 from encore.plans.common import materialize, table_path
 
 
@@ -26,8 +27,10 @@ def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, leave the one with the smallest id."""
     classes = similar_documents(docs, n=5, percent=80)
-    copies = classes.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(materialize(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    copies = materialize(classes.where("component_id != doc_id").select("doc_id").distinct(), "near-copies")
+    # Most documents can't be among the copies, so only the others move to be looked up.
+    possible, others = split_by_keys(docs, copies, "doc_id")
+    return others.unionByName(possible.join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
