@@ -94,6 +94,8 @@ def _grams(data: np.ndarray) -> np.ndarray:
 def fit_languages(texts: dict[str, list[str]]) -> LanguageModel:
     """Count contexts of every length up to ORDER in each language's texts."""
     languages = sorted(texts)
+    if not languages:
+        return LanguageModel([], [], [])
     counts: list[list[tuple[np.ndarray, np.ndarray]]] = []
     for language in languages:
         data, starts = _bytes(texts[language])

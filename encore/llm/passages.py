@@ -32,11 +32,20 @@ SEED_WORDS = 8
 
 
 def minimisers(hashes: np.ndarray, stride: int) -> np.ndarray:
-    """Positions of the smallest hash in any run of ``stride``; the first of equal ones."""
+    """Positions that hold the smallest hash of a run of ``stride``; any run has one.
+
+    Text that repeats itself has the same smallest hash again and again.  Of
+    such neighbours a few are enough, as they all start with the same words.
+    """
     if len(hashes) <= stride:
         return np.unique(hashes.argmin()) if len(hashes) else np.zeros(0, dtype=np.int64)
     runs = np.lib.stride_tricks.sliding_window_view(hashes, stride)
-    return np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+    found = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
+    again = (hashes[found[1:]] == hashes[found[:-1]]) & (np.diff(found) < stride)
+    starts = np.append(True, ~again)
+    cell = (found - found[np.flatnonzero(starts)][np.cumsum(starts) - 1]) // (stride // 2)
+    # The first of each half stride, and the last of the whole repetition.
+    return found[starts | np.append(True, np.diff(cell) != 0) | np.append(~again, True)]
 
 
 def _suffixes(least_words: int):
@@ -95,6 +104,10 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str =
     with a passage has no row for it, so every passage is left once if all
     rows are cut out.
 
+    A match is extended against the nearest smaller key only.  If that
+    document shares less than the passage, a passage barely longer than
+    ``least_words`` can be missed although a third document has it whole.
+
     Keys are integers; rows that repeat a key are one document, rows with a
     NULL key or text take no part.  Repeats inside one document don't count.
     ``docs`` is read twice.
