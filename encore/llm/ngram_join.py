@@ -63,11 +63,12 @@ def _size_classes(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[np
     """Bounds of the size classes; for each, the range borders and the empty ranges it allows for.
 
     Similar sets are in the same class or in neighbouring ones.  The ranges of
-    a class fit pairs whose smaller set is in it.
+    a class fit pairs whose smaller set is in it.  Wide classes let most sets
+    do with their own ranges.
     """
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 100 // percent + 1)
+        bounds.append(max(bounds[-1] * 100 // percent, bounds[-1] * 3 // 2) + 1)
     ranges = []
     for low, high in zip(bounds, bounds[1:]):
         differences = (high - 1) * (100 - percent) // percent
@@ -91,7 +92,8 @@ def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
     found = []
     for kind in (own - 1, own):
-        if kind < 0 or ranges[kind][1] < 0:
+        # The smallest similar set tells whether the class below can hold one.
+        if kind < 0 or ranges[kind][1] < 0 or -(-len(grams) * percent // 100) >= bounds[kind + 1]:
             continue
         borders, empty = ranges[kind]
         cuts = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
