@@ -8,6 +8,7 @@ path exits with status 1.
 from __future__ import annotations
 
 import sys
+import tempfile
 
 USAGE = "usage: python -m encore.cli <play log path>"
 
@@ -26,6 +27,10 @@ def main(argv: list[str] | None = None) -> int:
 
     path = args[0]
     spark = SparkSession.builder.appName("encore-plays-questions").getOrCreate()
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and context.master.startswith("local"):
+        # One machine sees its own temporary folder; a cluster has to name a shared one.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="encore-"))
     try:
         if path.rstrip("/").endswith(".parquet"):
             lines = read_play_lines(spark, path)

@@ -130,6 +130,8 @@ def _parse(data: bytes | None):
                 raise PngError("undecodable", "bad IHDR")
             header = struct.unpack(">IIBBBBB", body)
         elif kind == b"PLTE":
+            if len(body) % 3:
+                raise PngError("undecodable", "bad PLTE")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif kind == b"IDAT":
             idat.append(body)
@@ -166,7 +168,7 @@ def inspect_png(data: bytes | None) -> tuple[str, int | None, int | None, int |
 
 
 def _source_channels(color: int) -> int:
-    return {0: 1, 2: 3, 3: 3, 4: 2, 6: 4}[color]
+    return {0: 1, 2: 3, 3: 3, 4: 1, 6: 4}[color]
 
 
 def _decompress(stream: bytes, height: int, width: int, depth: int, color: int):
@@ -180,6 +182,8 @@ def _decompress(stream: bytes, height: int, width: int, depth: int, color: int):
         raise PngError("undecodable", f"bad image stream: {err}") from None
     if not inflater.eof or len(raw) != expected:
         raise PngError("undecodable", "image stream is truncated or the wrong size")
+    if max(raw[:: stride + 1]) > 4:
+        raise PngError("undecodable", "bad filter type")
     return raw, stride, samples
 
 

@@ -66,6 +66,10 @@ def decode_png_udf(content: pd.Series) -> pd.DataFrame:
     return frame
 
 
+# A filter on the result would otherwise be pushed below it and decode every file twice.
+decode_png_udf = decode_png_udf.asNondeterministic()
+
+
 @F.pandas_udf(CHECKED_TYPE)
 def check_png_udf(content: pd.Series) -> pd.DataFrame:
     """Status, size and channels of each file, without building its raster."""
@@ -241,39 +245,50 @@ def to_rgb(pixels: np.ndarray) -> np.ndarray:
     return a[..., :3]
 
 
-def transform_images(images: DataFrame, *fns: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def transform_images(
+    images: DataFrame, *fns: Callable[[np.ndarray], np.ndarray], as_float: bool = False
+) -> DataFrame:
     """Apply per-image functions left to right to (height, width, 3) uint8 arrays.
 
     Other columns (labels, ids) pass through unchanged.  A function may
     change the size; its result is stored back as RGB bytes with the new
-    height and width.  Runs batch by batch with ``mapInPandas``; an empty
-    chain returns the input unchanged.
+    height and width.  With ``as_float`` the result is kept as it is, in place
+    of ``rgb``: ``pixels`` holds its values row by row and ``channels`` how many
+    belong to a pixel.  Runs batch by batch with ``mapInPandas``; an empty
+    chain without ``as_float`` returns the input unchanged.
     """
-    if not fns:
+    if not fns and not as_float:
         return images
-    schema = images.schema
     chain = list(fns)
+    schema = images.schema
+    if as_float:
+        kept = [f for f in schema.fields if f.name not in ("rgb", "pixels", "channels")]
+        pixels = T.StructField("pixels", T.ArrayType(T.FloatType()))
+        schema = T.StructType([*kept, pixels, T.StructField("channels", T.IntegerType())])
+
+    def transformed(data, h, w):
+        if data is None:
+            return None, h, w, None
+        array = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
+        for fn in chain:
+            array = fn(array)
+        if as_float:
+            array = np.asarray(array, dtype=np.float32)
+            channels = array.shape[2] if array.ndim == 3 else 1
+            return array.ravel(), array.shape[0], array.shape[1], channels
+        array = np.clip(to_rgb(array), 0, 255).astype(np.uint8)
+        return np.ascontiguousarray(array).tobytes(), array.shape[0], array.shape[1], 3
 
     def apply(batches):
         for batch in batches:
-            rgb, heights, widths = [], [], []
-            for data, h, w in zip(batch["rgb"], batch["height"], batch["width"]):
-                if data is None:
-                    rgb.append(None)
-                    heights.append(h)
-                    widths.append(w)
-                    continue
-                array = np.frombuffer(data, dtype=np.uint8).reshape(int(h), int(w), 3)
-                for fn in chain:
-                    array = fn(array)
-                array = np.clip(to_rgb(array), 0, 255).astype(np.uint8)
-                rgb.append(np.ascontiguousarray(array).tobytes())
-                heights.append(array.shape[0])
-                widths.append(array.shape[1])
+            results = [transformed(*row) for row in zip(batch["rgb"], batch["height"], batch["width"])]
+            values, heights, widths, channels = zip(*results) if results else ((), (), (), ())
             out = batch.copy()
-            out["rgb"] = rgb
+            out["pixels" if as_float else "rgb"] = pd.Series(values, index=out.index, dtype=object)
             out["height"] = pd.array(heights, dtype="Int32")
             out["width"] = pd.array(widths, dtype="Int32")
-            yield out
+            if as_float:
+                out["channels"] = pd.array(channels, dtype="Int32")
+            yield out[schema.names]
 
     return images.mapInPandas(apply, schema)

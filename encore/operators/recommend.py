@@ -18,8 +18,9 @@ DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 5
 DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 42
-# Upper bound on the default number of user and item blocks.
-MAX_DEFAULT_BLOCKS = 256
+# User and item blocks.  The learned factors depend on them, so the number
+# is the same on every cluster.
+DEFAULT_BLOCKS = 10
 
 
 def fit_als(
@@ -28,14 +29,13 @@ def fit_als(
     max_iter: int = DEFAULT_MAX_ITER,
     reg_param: float = DEFAULT_REG_PARAM,
     seed: int = DEFAULT_SEED,
-    num_blocks: int | None = None,
+    num_blocks: int = DEFAULT_BLOCKS,
 ) -> ALSModel:
     """Fit explicit ALS on (user_id, song_id, rating); factors may be negative.
 
-    ``num_blocks`` sets the user and item blocks.  By default it follows the
-    cluster's parallelism, so every core solves one block per half-iteration,
-    capped at ``MAX_DEFAULT_BLOCKS``: factor traffic between user and item
-    blocks grows with the square of the block count.
+    ``num_blocks`` sets the user and item blocks, and so how many tasks solve a
+    half-iteration; give a large cluster more.  Factor traffic between blocks
+    grows with the square of their number.
     """
     als = ALS(
         rank=rank,
@@ -49,8 +49,7 @@ def fit_als(
         nonnegative=False,
         coldStartStrategy="nan",
     )
-    blocks = num_blocks or min(MAX_DEFAULT_BLOCKS, max(1, train.sparkSession.sparkContext.defaultParallelism))
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     data = train.select(
         F.col("user_id").cast("int"), F.col("song_id").cast("int"), F.col("rating").cast("float")
     )

@@ -1,11 +1,10 @@
 """Upsert landed play files into a plays table keyed by delivery.
 
-A delivery is a landed file name without its '-resend' suffix.  When a file
-lands again, its clean lines replace every row of the earlier delivery of
-the same name instead of adding to them.  The table is partitioned by batch
-date (a delivery's date is in its name, so all its copies share it); a merge
-rewrites only the dates of the deliveries it replaces, through a staging
-folder and a dynamic partition overwrite, and never touches other dates.
+A delivery is a landed file name without its '-resend' suffix; of all files
+that land for it only the latest counts.  A merge appends the clean lines of
+new files and then registers every new file, those without a clean line
+included.  Readers leave out the rows of superseded files, and of merges that
+never came to register.  Nothing stored is rewritten or scanned to merge.
 """
 
 from __future__ import annotations
@@ -20,70 +19,59 @@ from encore.functions.time import batch_date_of
 from encore.operators import quality
 from encore.sources import plays as src
 
-TABLE_COLUMNS = ["delivery", "line_no", "file_name", "user_id", "song_id", "rating", "landed_at", "batch_date"]
+PLAYS_SCHEMA = (
+    "delivery STRING, line_no BIGINT, file_name STRING, user_id INT, song_id INT, rating INT, "
+    "landed_at TIMESTAMP, merge_id STRING, batch_date DATE"
+)
+FILES_SCHEMA = "delivery STRING, file_name STRING, landed_at TIMESTAMP, merge_id STRING"
+COPY = ["file_name", "landed_at"]
 
 
-def _existing(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def _landed_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """One row per registered file, or None before the first merge."""
     try:
-        return spark.read.parquet(table_dir)
+        return spark.read.schema(FILES_SCHEMA).parquet(f"{table_dir}/files")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
 
 
-def _winning_files(candidates: DataFrame) -> DataFrame:
-    """Per delivery, the file with the latest landed_at, then the greater name."""
-    return candidates.groupBy("delivery").agg(
-        F.max(F.struct("landed_at", "file_name")).alias("w")
-    ).select("delivery", F.col("w.file_name").alias("file_name"), F.col("w.landed_at").alias("landed_at"))
+def merge_deliveries(incoming: DataFrame, table_dir: str) -> None:
+    """Merge newly landed play lines into the delivery-keyed plays table at ``table_dir``.
 
-
-def merge_deliveries(incoming: DataFrame, table_dir: str, staging_root: str | None = None) -> None:
-    """Merge newly landed play lines into the delivery-keyed plays table at ``table_dir``."""
-    spark = incoming.sparkSession
-    files = quality.file_summary(incoming).withColumn("delivery", quality.delivery_name())
-    existing = _existing(spark, table_dir)
-    candidates = files.select("delivery", "file_name", "landed_at")
-    if existing is not None:
-        stored = existing.select("delivery", "file_name", "landed_at").distinct()
-        stored = stored.join(candidates.select("delivery").distinct(), "delivery", "left_semi")
-        candidates = candidates.unionByName(stored)
-    winners = _winning_files(candidates)
-    new_files = winners.join(files.select("file_name"), "file_name", "left_semi")
-    rows = (
-        src.classify_play_lines(incoming.join(new_files.select("file_name"), "file_name", "left_semi"))
-        .where(F.col("clean"))
-        .withColumn("delivery", quality.delivery_name())
-        .withColumn("batch_date", batch_date_of("file_name"))
-        .select(*TABLE_COLUMNS)
-    )
-    if existing is None:
-        rows.write.mode("overwrite").partitionBy("batch_date").parquet(table_dir)
-        return
-    replaced = new_files.select("delivery")
-    if not replaced.take(1):
-        return
-    dates = replaced.select(batch_date_of("delivery").alias("batch_date")).distinct()
-    kept = (
-        existing.join(dates, "batch_date", "left_semi")
-        .join(replaced, "delivery", "left_anti")
-        .select(*TABLE_COLUMNS)
-    )
-    staging = f"{staging_root or table_dir + '/_staging'}/{uuid.uuid4().hex}"
-    kept.unionByName(rows).write.mode("overwrite").partitionBy("batch_date").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*TABLE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date")
-        .parquet(table_dir)
+    Files that are registered already, as in a replayed batch, change nothing.
+    """
+    merge_id = uuid.uuid4().hex
+    files = quality.file_summary(incoming).select(quality.delivery_name().alias("delivery"), *COPY)
+    known = _landed_files(incoming.sparkSession, table_dir)
+    lines = incoming
+    if known is not None:
+        # Few files land twice, so the lines are only looked up in a short list.
+        lines = incoming.join(files.join(known.select(*COPY), COPY, "left_semi").select(*COPY), COPY, "left_anti")
+        files = files.join(known.select(*COPY), COPY, "left_anti")
+    rows = src.classify_play_lines(lines).where(F.col("clean")).select(
+        quality.delivery_name().alias("delivery"),
+        "line_no",
+        "file_name",
+        "user_id",
+        "song_id",
+        "rating",
+        "landed_at",
+        batch_date_of("file_name").cast("date").alias("batch_date"),
     )
+    rows.write.partitionBy("batch_date").parquet(f"{table_dir}/plays/merge_id={merge_id}")
+    files.write.parquet(f"{table_dir}/files/merge_id={merge_id}")
 
 
 def read_delivery_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The delivery-keyed plays table (delivery, line_no, file_name, user_id, song_id, rating)."""
-    return spark.read.parquet(table_dir).select(
-        "delivery", "line_no", "file_name", "user_id", "song_id", "rating"
+    """The latest clean plays of each delivery (delivery, line_no, file_name, user_id, song_id, rating)."""
+    files = spark.read.schema(FILES_SCHEMA).parquet(f"{table_dir}/files")
+    latest = files.groupBy("delivery").agg(F.max(F.struct("landed_at", "file_name")).alias("latest"))
+    superseded = files.join(latest, "delivery").where(F.struct("landed_at", "file_name") != F.col("latest"))
+    plays = spark.read.schema(PLAYS_SCHEMA).parquet(f"{table_dir}/plays")
+    return (
+        plays.join(files.select("merge_id").distinct(), "merge_id", "left_semi")
+        .join(superseded.select(*COPY), COPY, "left_anti")
+        .select("delivery", "line_no", "file_name", "user_id", "song_id", "rating")
     )

@@ -67,9 +67,8 @@ def als_user_recommendations(
     spark: SparkSession, tables_dir: str, n_users: int = 5, k: int = 10, model_path: str | None = None
 ) -> DataFrame:
     """Q5: top ten songs for the five smallest user ids among all rated plays."""
-    typed = src.typed_plays(src.read_play_lines(spark, table_path(tables_dir, "play_lines")))
-    train, _ = split_plays(spark, tables_dir)
-    users = ratings.pick_users(ratings.distinct_rated_users(typed), n_users)
+    train, test = split_plays(spark, tables_dir)
+    users = ratings.pick_users(ratings.distinct_rated_users(train.unionByName(test)), n_users)
     model = fitted_model(train, model_path)
     return conform(rec.recommend_for_users(model, users, k), RECOMMENDATION_COLUMNS)
 
@@ -80,7 +79,8 @@ def als_factors(
     """Fit the model, save it under '<out>/model', write '<out>/factors', return the factors."""
     target = output_dir(spark, "als_factors", out_dir)
     train, _ = split_plays(spark, tables_dir)
-    model = fitted_model(train, f"{target}/model")
+    model = fitted_model(train)
+    model.write().overwrite().save(f"{target}/model")
     rec.factor_table(model).write.mode("overwrite").partitionBy("kind").parquet(f"{target}/factors")
     return conform(spark.read.parquet(f"{target}/factors"), "kind STRING, id INT, features ARRAY<FLOAT>")
 

@@ -24,7 +24,7 @@ PLAY_LINE_COLUMNS = ["file_name", "line_no", "value", "landed_at"]
 PLAY_LINES_SCHEMA = "file_name STRING, line_no BIGINT, value STRING, landed_at TIMESTAMP"
 
 # A clean line: 'u,s,r', 'u,s' or 'u,s,' with optionally signed integers and nothing else.
-CLEAN_LINE_PATTERN = r"^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?$"
+CLEAN_LINE_PATTERN = r"^([+-]?[0-9]+),([+-]?[0-9]+)(,([+-]?[0-9]+)?)?\z"
 
 
 def read_play_lines(spark: SparkSession, path: str, heavy: bool = False) -> DataFrame:

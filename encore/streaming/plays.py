@@ -42,7 +42,7 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("content"),
     )
-    body = F.regexp_replace(F.col("content"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
     lines = files.where(F.col("content") != "").select(
         "file_name", "landed_at", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value")
     )

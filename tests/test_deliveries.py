@@ -67,3 +67,29 @@ def test_replaying_a_merge_changes_nothing(spark, scratch):
     after = sorted(tuple(r) for r in read_delivery_table(spark, table).collect())
     assert after == before
     assert {r[2] for r in after} == {A2, C}
+
+
+def _file(spark, name, values, landed_at):
+    return lines_df(spark, values, f"landing/plays/{name}", landed_at)
+
+
+def _ratings(spark, table):
+    return sorted((r["file_name"].split("/")[-1], r["rating"]) for r in read_delivery_table(spark, table).collect())
+
+
+def test_copy_without_clean_lines_still_replaces(spark, scratch):
+    table = f"{scratch}/table"
+    merge_deliveries(_file(spark, "dt=2026-09-01/a.csv", ["1,2,3"], "2026-09-02 01:00:00"), table)
+    merge_deliveries(_file(spark, "dt=2026-09-01/a-resend.csv", ["broken"], "2026-09-04 01:00:00"), table)
+    assert _ratings(spark, table) == []
+    # An older copy that arrives afterwards doesn't come back.
+    merge_deliveries(_file(spark, "dt=2026-09-01/a.csv", ["1,2,4"], "2026-09-03 01:00:00"), table)
+    assert _ratings(spark, table) == []
+
+
+def test_undated_files_survive_later_merges(spark, scratch):
+    table = f"{scratch}/table"
+    merge_deliveries(_file(spark, "old.csv", ["1,2,3"], "2026-09-02 01:00:00"), table)
+    new = _file(spark, "new.csv", ["1,2,4"], "2026-09-03 01:00:00")
+    merge_deliveries(new.unionByName(_file(spark, "dt=2026-09-01/b.csv", ["1,2,5"], "2026-09-03 01:00:00")), table)
+    assert _ratings(spark, table) == [("b.csv", 5), ("new.csv", 4), ("old.csv", 3)]

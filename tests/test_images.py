@@ -81,3 +81,12 @@ def test_transform_chain(spark):
     assert (out["height"], out["width"], out["label"]) == (4, 3, 1)
     source = np.repeat(pattern(1, 8, 6, 1), 3, axis=2)[[0, 2, 4, 6]][:, [0, 2, 4]][:, ::-1]
     assert out["rgb"] == source.tobytes()
+
+
+def test_transform_keeps_float_results(spark):
+    from encore.operators.images import transform_images
+
+    # Made-up raster: one red and one grey pixel.
+    images = spark.createDataFrame([(1, bytearray([255, 0, 0, 51, 51, 51]), 1, 2)], "id INT, rgb BINARY, height INT, width INT")
+    row = transform_images(images, lambda a: a / 255.0, as_float=True).first()
+    assert [round(x, 4) for x in row["pixels"]] == [1.0, 0.0, 0.0, 0.2, 0.2, 0.2] and row["channels"] == 3

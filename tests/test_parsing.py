@@ -94,3 +94,12 @@ def test_packed_and_per_field_typed_reads_agree(spark, data_dir):
     per_field = src.typed_plays(lines).select(*cols)
     packed = src.typed_plays(lines, packed=True).select(*cols)
     assert per_field.exceptAll(packed).count() == 0 and packed.exceptAll(per_field).count() == 0
+
+
+def test_trailing_line_break_is_not_part_of_a_number(spark):
+    from pyspark.sql import functions as F
+
+    from encore.functions.parsing import strict_int
+
+    rows = spark.createDataFrame([("3",), ("3\r",), ("3\n",)], "v STRING")
+    assert [r[0] for r in rows.select(strict_int(F.col("v"))).collect()] == [3, None, None]
