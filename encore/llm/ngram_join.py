@@ -33,6 +33,8 @@ from encore.plans.common import materialize
 
 #: n-grams of one block of a candidate group, on average.
 BLOCK_GRAMS = 200_000
+#: How often nodes that share too few keys are left out before candidates are grouped.
+PASSES = 3
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -82,28 +84,43 @@ def _size_classes(percent: int, largest: int) -> tuple[np.ndarray, list[tuple[np
     return np.array(bounds), ranges
 
 
-def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the ranges of a sorted set; sets that are similar but not equal share one or more."""
+def range_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Keys of the ranges of a sorted set, and how many of them it shares with all similar sets together, at least.
+
+    Similar sets that are not equal share one key or more.  The last bit of a
+    key tells even from odd size classes; the least numbers are for even and
+    odd keys.  A set that reaches neither has no similar one.
+    """
+    least = [1, 1]
     if not len(grams):
-        return np.zeros(0, dtype=np.int64)
-    largest = 1 << int(2 * len(grams)).bit_length()
+        return np.zeros(0, dtype=np.int64), least
+    size = len(grams)
+    largest = 1 << int(2 * size).bit_length()
     bounds, ranges = _size_classes(percent, largest)
-    own = int(np.searchsorted(bounds, len(grams), side="right")) - 1
+    own = int(np.searchsorted(bounds, size, side="right")) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
     found = []
     for kind in (own - 1, own):
         # The smallest similar set tells whether the class below can hold one.
-        if kind < 0 or ranges[kind][1] < 0 or -(-len(grams) * percent // 100) >= bounds[kind + 1]:
+        if kind < 0 or ranges[kind][1] < 0 or -(-size * percent // 100) >= bounds[kind + 1]:
             continue
         borders, empty = ranges[kind]
-        cuts = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
+        cuts = np.concatenate([[0], np.searchsorted(grams, borders), [size]])
         place = np.arange(len(borders) + 1, dtype=np.uint64) + np.uint64(kind << 32)
         keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(place + np.uint64(1)))
+        keys = keys >> np.uint64(1) << np.uint64(1) | np.uint64(kind % 2)
         filled = cuts[1:] > cuts[:-1]
+        unfilled = len(keys) - int(filled.sum())
+        # Each difference spoils one range; ranges that are empty in both sets may have no key.
+        smaller = min(size, int(bounds[kind + 1]) - 1)
+        differences = smaller * (100 - percent) // percent
+        if kind < own:
+            differences = min(differences, (size + smaller) * (100 - percent) // (100 + percent))
+        least[kind % 2] = max(1, len(keys) - differences - min(unfilled, empty))
         # Up to the allowed number, empty ranges can't be all that two sets
         # have in common; beyond it they count like the others.
-        found.append(keys[filled] if len(keys) - filled.sum() <= empty else keys)
-    return np.concatenate(found).astype(np.int64) if found else np.zeros(0, dtype=np.int64)
+        found.append(keys[filled] if unfilled <= empty else keys)
+    return np.concatenate(found).astype(np.int64) if found else np.zeros(0, dtype=np.int64), least
 
 
 def _similar(overlap: np.ndarray, size: np.ndarray, other: int, percent: int) -> np.ndarray:
@@ -212,25 +229,58 @@ def _join_groups(n: int, percent: int):
     return join
 
 
-def _describe(n: int, percent: int, with_keys: bool):
+def _describe(n: int, percent: int):
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            nodes, sizes, keys = [], [], []
+            rows = []
             for grams in gram_sets(batch["text"].tolist(), n):
-                nodes.append(set_identity(grams))
-                sizes.append(len(grams))
-                if with_keys:
-                    keys.append(range_keys(grams, percent))
-            if with_keys:
-                counts = [len(k) for k in keys]
-                flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-                yield pd.DataFrame({"key": flat, "node": np.repeat(np.array(nodes, dtype=np.int64), counts)})
-            else:
-                yield pd.DataFrame({"doc": batch["doc"], "node": nodes, "n_shingles": sizes})
+                rows.append((set_identity(grams), len(grams), *range_keys(grams, percent)[1]))
+            found = pd.DataFrame(rows, columns=["node", "n_shingles", "least_even", "least_odd"])
+            yield found.assign(doc=batch["doc"].to_numpy())
 
     return describe
 
 
+def _keys(n: int, percent: int):
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, found = [], [np.zeros(0, dtype=np.int64)]
+            for grams in gram_sets(batch["text"].tolist(), n):
+                found.append(range_keys(grams, percent)[0])
+                nodes.append(np.full(len(found[-1]), set_identity(grams), dtype=np.int64))
+            yield pd.DataFrame({"key": np.concatenate(found), "node": np.concatenate([found[0], *nodes])})
+
+    return keys
+
+
+def _shared(keys: DataFrame) -> DataFrame:
+    """Keys that two nodes or more have, once for each node: key, node, smallest (node of the key)."""
+    ordered = Window.partitionBy("key").orderBy("node")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = keys.select(
+        "key", "node", F.first("node").over(whole).alias("smallest"), F.last("node").over(whole).alias("largest"),
+        F.lag("node").over(ordered).alias("before"),
+    )
+    return seen.where("smallest != largest AND (before IS NULL OR before != node)").select("key", "node", "smallest")
+
+
+def _candidates(keys: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Shared keys of the nodes that can have a similar one.
+
+    Documents that only have a passage in common share a few keys, and would
+    chain into huge groups.  They go, as they share fewer keys than similar
+    ones must; those they leave alone go in the next pass.
+    """
+    shared = materialize(_shared(keys), "gram-keys")
+    for _ in range(PASSES):
+        held = shared.groupBy("node").agg(
+            F.count_if(F.col("key") % 2 == 0).alias("even"), F.count_if(F.col("key") % 2 != 0).alias("odd")
+        )
+        possible = held.join(nodes, "node").where("even >= least_even OR odd >= least_odd").select("node")
+        shared = materialize(_shared(shared.join(possible, "node").select("key", "node")), "gram-keys")
+    return shared
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Classes of documents with similar n-gram sets: key, n_shingles, n_links, component_id.
 
@@ -243,16 +293,17 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     """
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    known = narrow.mapInPandas(_describe(n, percent, False), f"doc {kind}, node BIGINT, n_shingles BIGINT")
+    schema = f"doc {kind}, node BIGINT, n_shingles BIGINT, least_even BIGINT, least_odd BIGINT"
+    known = narrow.mapInPandas(_describe(n, percent), schema)
     known = materialize(known, "gram-sets")
     nodes = known.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")
+        F.min("doc").alias("doc"), F.count("*").alias("copies"),
+        *[F.max(name).alias(name) for name in ("n_shingles", "least_even", "least_odd")],
     )
     nodes = materialize(nodes, "gram-nodes")
 
-    keys = narrow.where("text IS NOT NULL").select("text").mapInPandas(_describe(n, percent, True), "key BIGINT, node BIGINT")
-    smallest = F.first("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    ties = keys.select(F.col("node").alias("a"), smallest.alias("b")).where("a != b").distinct()
+    keys = narrow.where("text IS NOT NULL").select("text").mapInPandas(_keys(n, percent), "key BIGINT, node BIGINT")
+    ties = _candidates(keys, nodes).select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
     groups = components(ties).withColumnRenamed("component", "part")
 
     members = materialize(nodes.join(groups, "node"), "gram-members")

@@ -68,6 +68,28 @@ def test_similar_documents_equal_all_pairs(docs, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), smallest[k]) for k in sets}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sets_share_enough_range_keys(percent):
+    random = np.random.default_rng(percent)
+    linked = 0
+    for size in np.exp(random.uniform(1, 6.5, 2000)).astype(int):
+        left = np.unique(random.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        most = len(left) * (100 - percent) // percent
+        gone = int(random.integers(0, most + 1))
+        new = random.integers(0, 1 << 63, most - gone, dtype=np.uint64)
+        right = np.unique(np.concatenate([random.permutation(left)[gone:], new]))
+        overlap, union = len(np.intersect1d(left, right)), len(np.union1d(left, right))
+        if overlap == union or 100 * overlap < percent * union:
+            continue
+        linked += 1
+        (keys, least), (others, least_of_other) = (ngram_join.range_keys(x, percent) for x in (left, right))
+        shared = np.intersect1d(keys, others)
+        odd = np.count_nonzero(shared % 2)
+        for even_needed, odd_needed in (least, least_of_other):
+            assert len(shared) - odd >= even_needed or odd >= odd_needed
+    assert linked > 100
+
+
 def test_large_groups_are_joined_block_by_block(docs, monkeypatch):
     whole = ngram_join.similar_documents(docs, 3, 60).collect()
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 300)
