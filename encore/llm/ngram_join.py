@@ -23,12 +23,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
 from encore.llm.prefilter import split_by_keys
-from encore.llm.words import blocks, mix
+from encore.llm.words import blocks, mix, text_lists
 from encore.plans.common import materialize
 
 #: n-grams of one block of a candidate group, on average.
@@ -230,25 +231,30 @@ def _join_groups(n: int, percent: int):
 
 
 def _describe(n: int, percent: int):
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for grams in gram_sets(batch["text"].tolist(), n):
-                rows.append((set_identity(grams), len(grams), *range_keys(grams, percent)[1]))
-            found = pd.DataFrame(rows, columns=["node", "n_shingles", "least_even", "least_odd"])
-            yield found.assign(doc=batch["doc"].to_numpy())
+            for texts in text_lists(batch["text"]):
+                for grams in gram_sets(texts, n):
+                    rows.append((set_identity(grams), len(grams), *range_keys(grams, percent)[1]))
+            found = np.array(rows, dtype=np.int64).reshape(-1, 4).T
+            yield pa.record_batch(
+                [batch["doc"], *[pa.array(column.copy()) for column in found]],
+                names=["doc", "node", "n_shingles", "least_even", "least_odd"],
+            )
 
     return describe
 
 
 def _keys(n: int, percent: int):
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, found = [], [np.zeros(0, dtype=np.int64)]
-            for grams in gram_sets(batch["text"].tolist(), n):
-                found.append(range_keys(grams, percent)[0])
-                nodes.append(np.full(len(found[-1]), set_identity(grams), dtype=np.int64))
-            yield pd.DataFrame({"key": np.concatenate(found), "node": np.concatenate([found[0], *nodes])})
+            for texts in text_lists(batch["text"]):
+                nodes, found = [], []
+                for grams in gram_sets(texts, n):
+                    found.append(range_keys(grams, percent)[0])
+                    nodes.append(np.full(len(found[-1]), set_identity(grams), dtype=np.int64))
+                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
     return keys
 
@@ -294,7 +300,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     schema = f"doc {kind}, node BIGINT, n_shingles BIGINT, least_even BIGINT, least_odd BIGINT"
-    known = narrow.mapInPandas(_describe(n, percent), schema)
+    known = narrow.mapInArrow(_describe(n, percent), schema)
     known = materialize(known, "gram-sets")
     nodes = known.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.count("*").alias("copies"),
@@ -302,7 +308,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     )
     nodes = materialize(nodes, "gram-nodes")
 
-    keys = narrow.where("text IS NOT NULL").select("text").mapInPandas(_keys(n, percent), "key BIGINT, node BIGINT")
+    keys = narrow.where("text IS NOT NULL").select("text").mapInArrow(_keys(n, percent), "key BIGINT, node BIGINT")
     ties = _candidates(keys, nodes).select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
     groups = components(ties).withColumnRenamed("component", "part")
 

@@ -9,15 +9,16 @@ documents; a group with a third of them is combined inside the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from encore.llm.words import blocks
+from encore.llm.words import blocks, text_lists
 from encore.plans.common import materialize
 
 SEPARATORS = " \t\n\v\f\r"
@@ -53,9 +54,8 @@ def _repeated_words(hashes: np.ndarray) -> int:
     return int(np.minimum(np.diff(starts, append=starts[-1] + WINDOW), WINDOW).sum())
 
 
-@F.pandas_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
-def _counts(texts: pd.Series) -> pd.DataFrame:
-    texts, rows = [t if isinstance(t, str) else "" for t in texts], []
+def _count(texts: Sequence[str | None]) -> Iterator[tuple[int, ...]]:
+    texts = [t or "" for t in texts]
     for begin, end, words in blocks(texts):
         data, windows = words.data, words.windows(WINDOW)
         upper = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])
@@ -64,18 +64,22 @@ def _counts(texts: pd.Series) -> pd.DataFrame:
             first, last = words.first[i], words.first[i + 1]
             lines = [line for line in text.split("\n") if line.strip(SEPARATORS)]
             start, stop = words.text_start[i], words.text_start[i + 1]
-            rows.append(
-                (
-                    last - first,
-                    len(text) - sum(map(text.count, SEPARATORS)),
-                    sum(map(text.count, SYMBOLS)),
-                    len(lines) - len(set(lines)),
-                    _repeated_words(windows[first : max(first, last - WINDOW + 1)]),
-                    upper[stop] - upper[start],
-                    marks[stop] - marks[start],
-                )
+            yield (
+                last - first,
+                len(text) - sum(map(text.count, SEPARATORS)),
+                sum(map(text.count, SYMBOLS)),
+                len(lines) - len(set(lines)),
+                _repeated_words(windows[first : max(first, last - WINDOW + 1)]),
+                upper[stop] - upper[start],
+                marks[stop] - marks[start],
             )
-    return pd.DataFrame(rows, columns=COUNTS, dtype="int64")
+
+
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in COUNTS]))
+def _counts(texts: pa.Array) -> pa.Array:
+    rows = [row for part in text_lists(texts) for row in _count(part)]
+    columns = np.array(rows, dtype=np.int64).reshape(-1, len(COUNTS)).T
+    return pa.StructArray.from_arrays([pa.array(column.copy()) for column in columns], names=COUNTS)
 
 
 def text_counts(text: Column) -> Column:

@@ -10,8 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 17
+#: Texts of an Arrow batch that are Python strings at the same time.
+LIST_ROWS = 256
 
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
@@ -83,6 +86,12 @@ class Words:
         return total
 
 
+def text_lists(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of an Arrow column, a few hundred at a time."""
+    for begin in range(0, len(texts), LIST_ROWS):
+        yield texts.slice(begin, LIST_ROWS).to_pylist()
+
+
 def spans(texts: Sequence[str | None]) -> Iterator[tuple[int, int]]:
     """Cut texts into runs of about BLOCK_BYTES: (first text, end)."""
     begin, size = 0, 0
