@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.parsing import md5_bucket
+from encore.plans.common import materialize
 
 PLAY_KEY = ["file_name", "line_no"]
 
@@ -205,10 +206,10 @@ def repeated_pair_ratings(pairs: DataFrame) -> DataFrame:
 def cold_start_drop(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows whose user and whose song each occur somewhere in train.
 
-    Two left-semi joins against the distinct training users and songs; both
-    key sets are small next to the plays and are broadcast when Spark's size
-    estimate allows it, and shuffled otherwise.
+    Two left-semi joins against the distinct training users and songs, which
+    are written first: Spark then broadcasts them if their real size allows it,
+    and else can split the partition of a user or song with very many rows.
     """
-    users = train.select("user_id").distinct()
-    songs = train.select("song_id").distinct()
+    users = materialize(train.select("user_id").distinct(), "training-users")
+    songs = materialize(train.select("song_id").distinct(), "training-songs")
     return test.join(users, "user_id", "left_semi").join(songs, "song_id", "left_semi")

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from encore.plans.common import materialize
+
 # Settings of the play recommender: rank 10, 5 iterations, regularisation 0.01.
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 5
@@ -132,11 +134,12 @@ def song_mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Test rows predicted by the song's mean training rating, else the overall training mean.
 
     Adds ``prediction`` and ``fallback`` (true when the overall mean was used).
-    The overall mean is a scalar subquery; per-song means are joined by key.
+    The overall mean is a scalar subquery.  Per-song means are written before
+    they are joined, so that the rows of a very popular song can be split.
     """
     overall = train.agg(F.avg(F.col("rating").cast("double"))).scalar()
     song_means = train.groupBy("song_id").agg(F.avg(F.col("rating").cast("double")).alias("song_mean"))
-    scored = test.join(song_means, "song_id", "left")
+    scored = test.join(materialize(song_means, "song-means"), "song_id", "left")
     return scored.withColumns(
         {
             "prediction": F.coalesce(F.col("song_mean"), overall),
