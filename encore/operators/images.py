@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.png import PngError, decode_png, inspect_png
+from encore.plans.common import materialize
 from encore.sources.images import image_id_of, image_path_for
 
 DECODED_TYPE = T.StructType(
@@ -155,17 +156,18 @@ def duplicate_images(files: DataFrame) -> DataFrame:
 
     Files are first grouped by (length, SHA-256); only members of groups with
     two or more files - a small share - are then grouped again on the exact
-    bytes, so the comparison is byte for byte while the full contents of the
-    folder never cross a shuffle.
+    bytes.  Each step is written before the next join, so that a content with
+    very many copies can be split over several tasks.
     """
     nonempty = files.where(F.col("length") > 0).withColumn("digest", F.sha2(F.col("content"), 256))
     by_digest = nonempty.groupBy("length", "digest").agg(F.count(F.lit(1)).alias("n"))
-    candidates = by_digest.where(F.col("n") >= 2).select("length", "digest")
-    members = nonempty.join(candidates, ["length", "digest"], "left_semi")
+    candidates = materialize(by_digest.where(F.col("n") >= 2).select("length", "digest"), "repeated-digests")
+    members = nonempty.join(candidates, ["length", "digest"], "left_semi").select("path", "length", "digest", "content")
+    members = materialize(members, "repeated-images")
     groups = members.groupBy("length", "digest", "content").agg(
         F.min("path").alias("group_path"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") >= 2)
-    return members.join(groups, ["length", "digest", "content"]).select(
+    return members.join(materialize(groups, "image-groups"), ["length", "digest", "content"]).select(
         "path", "group_path", "group_size", "length"
     )
 

@@ -1,9 +1,9 @@
-"""One user and one song with half of all plays: their joins must be split over several tasks."""
+"""One user, song or image with half of all rows: its joins must be split over several tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import ratings
+from encore.operators import images, ratings
 from encore.operators import recommend as rec
 
 SMALL_PARTITIONS = {
@@ -46,3 +46,13 @@ def test_song_mean_baseline_splits_hot_keys(small_partitions, plays):
     scored = rec.song_mean_baseline(plays.where("song_id != 3"), plays)
     assert sum(r["fallback"] for r in scored.collect()) == 80
     assert "SortMergeJoin(skew=true)" in final_plan(scored)
+
+
+def test_duplicate_images_splits_hot_contents(small_partitions, spark):
+    # Half of the files have one content, the others come in pairs.
+    content = F.when(F.col("id") % 2 == 0, "same").otherwise(F.floor(F.col("id") / 4).cast("string")).cast("binary")
+    files = spark.range(0, 20_000, 1, 8).select(F.format_string("%06d.png", "id").alias("path"), content.alias("content"))
+    found = images.duplicate_images(files.withColumn("length", F.length("content").cast("bigint")))
+    sizes = [r["group_size"] for r in found.collect()]
+    assert (sizes.count(10_000), sizes.count(2)) == (10_000, 10_000)
+    assert "SortMergeJoin(skew=true)" in final_plan(found)
