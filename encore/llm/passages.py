@@ -2,13 +2,12 @@
 
 A sparse suffix array: of all suffixes of the texts only those are kept that
 start at a minimiser, a position chosen by its content, so that copies of a
-passage keep the same ones.  Sorting brings suffixes with the same beginning
-together; neighbours are compared, and each match is extended word by word to
-the left and right.
+passage keep the same ones.  Where several documents have a suffix with the
+same beginning, each window of LEAST_WORDS words around it is looked up in all
+documents, and windows that follow each other are put together.
 
-With the smallest hash of every STRIDE positions kept and suffixes compared
-over LEAST_WORDS - STRIDE + 1 words, no shared passage of LEAST_WORDS words or
-more is missed.
+Every window holds the beginning of the kept suffix that its own words choose,
+so no shared passage of LEAST_WORDS words or more is missed.
 """
 
 from __future__ import annotations
@@ -17,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from encore.llm.prefilter import split_by_keys
-from encore.llm.words import blocks
+from encore.llm.words import LIST_ROWS, blocks
 from encore.plans.common import materialize
 
 LEAST_WORDS = 50
@@ -32,135 +32,102 @@ SEED_WORDS = 8
 
 
 def minimisers(hashes: np.ndarray, stride: int) -> np.ndarray:
-    """Positions that hold the smallest hash of a run of ``stride``; any run has one.
-
-    Text that repeats itself has the same smallest hash again and again.  Of
-    such neighbours a few are enough, as they all start with the same words.
-    """
-    if len(hashes) <= stride:
-        return np.unique(hashes.argmin()) if len(hashes) else np.zeros(0, dtype=np.int64)
+    """For each run of ``stride`` hashes, the position of the smallest; the first of equal ones."""
     runs = np.lib.stride_tricks.sliding_window_view(hashes, stride)
-    found = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
-    again = (hashes[found[1:]] == hashes[found[:-1]]) & (np.diff(found) < stride)
-    starts = np.append(True, ~again)
-    cell = (found - found[np.flatnonzero(starts)][np.cumsum(starts) - 1]) // (stride // 2)
-    # The first of each half stride, and the last of the whole repetition.
-    return found[starts | np.append(True, np.diff(cell) != 0) | np.append(~again, True)]
+    return runs.argmin(axis=1) + np.arange(len(runs))
 
 
-def _suffixes(least_words: int):
-    compared = least_words - STRIDE + 1
+def _suffixes(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Kept suffixes of a block of texts at a time, with the windows that chose them.
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            docs = batch["doc"].to_numpy()
-            for begin, end, words in blocks(batch["text"].tolist()):
-                seeds, starts = words.windows(SEED_WORDS), words.windows(compared)
-                for_doc, at = [], []
-                for i in range(end - begin):
-                    first, last = words.first[i], words.first[i + 1]
-                    if last - first < least_words:
-                        continue
-                    kept = minimisers(seeds[first : last - SEED_WORDS + 1], STRIDE)
-                    kept = kept[kept <= last - first - compared]
-                    for_doc.append(np.full(len(kept), i))
-                    at.append(kept)
-                if at:
-                    i, position = np.concatenate(for_doc), np.concatenate(at)
-                    beginning = starts[words.first[i] + position].astype(np.int64)
-                    yield pd.DataFrame({"beginning": beginning, "doc": docs[begin + i], "position": position.astype(np.int32)})
-
-    return suffixes
-
-
-def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hashes of the words on either side of the asked spans, nearest first."""
+    For each suffix the document, the hash of its beginning and the position
+    of its first window; then the hashes of all windows, and where those of
+    each suffix start in them.
+    """
+    compared = least_words - STRIDE + 1
     for batch in batches:
-        asked = batch["asked"].tolist()
-        for begin, end, words in blocks(batch["text"].tolist()):
-            rows = []
-            for i in range(end - begin):
-                first, last = words.first[i], words.first[i + 1]
-                own = words.hash[first:last].astype(np.int64)
-                for need in asked[begin + i]:
-                    start, stop = need["start"], need["stop"]
-                    before = own[max(0, start - STRIDE) : start][::-1]
-                    rows.append((need["match"], need["copy"], before, own[stop : stop + STRIDE]))
-            yield pd.DataFrame(rows, columns=["match", "copy", "before", "after"])
+        for row in range(0, len(batch), LIST_ROWS):
+            part = batch.slice(row, LIST_ROWS)
+            docs = part["doc"].to_numpy()
+            for begin, end, words in blocks(part["text"].to_pylist()):
+                seeds, starts, windows = words.windows(SEED_WORDS), words.windows(compared), words.windows(least_words)
+                found, total = [], 0
+                for i in range(end - begin):
+                    first, count = words.first[i], words.first[i + 1] - words.first[i] - least_words + 1
+                    if count > 0:
+                        chosen = minimisers(seeds[first : first + count + STRIDE - 1], STRIDE)
+                        position = np.flatnonzero(np.diff(chosen, prepend=-1))
+                        beginning = starts[first + chosen[position]]
+                        found.append((docs[begin + i], len(position), beginning, position, windows[first : first + count], position + total))
+                        total += count
+                if found:
+                    doc, count, *arrays = zip(*found)
+                    beginning, position, hashes, offset = map(np.concatenate, arrays)
+                    yield np.repeat(doc, count), beginning.astype(np.int64), position, hashes.astype(np.int64), np.append(offset, total)
+
+
+def _beginnings(least_words: int):
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, beginning, *_ in _suffixes(batches, least_words):
+            yield pa.record_batch([pa.array(beginning), pa.array(doc)], names=["beginning", "doc"])
 
+    return beginnings
 
-def _common(a: Column, b: Column) -> Column:
-    """Number of equal leading elements of two arrays."""
-    differ = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True)
-    return F.when(differ > 0, differ - 1).otherwise(F.size(a)).cast("int")
+
+def _windows(least_words: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, beginning, position, hashes, offset in _suffixes(batches, least_words):
+            listed = pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(hashes))
+            columns = [pa.array(beginning), pa.array(doc), pa.array(position, pa.int32()), listed]
+            yield pa.record_batch(columns, names=["beginning", "doc", "first", "windows"])
+
+    return windows
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Passages that also stand in a document with a smaller key.
 
-    Columns: key, start, n_words, copied_from (the nearest such key) and
+    Columns: key, start, n_words, copied_from (the smallest such key) and
     copied_start; starts count words from 0.  Passages match word for word,
-    white space aside, and have ``least_words`` or more.  The first document
-    with a passage has no row for it, so every passage is left once if all
-    rows are cut out.
-
-    A match is extended against the nearest smaller key only.  If that
-    document shares less than the passage, a passage barely longer than
-    ``least_words`` can be missed although a third document has it whole.
+    white space aside, and have ``least_words`` or more.  Every run of
+    ``least_words`` words that a smaller key has too is in one of them; where
+    its parts stand first in different documents, passages overlap.  The first
+    document with a passage has no row for it, so every passage is left once
+    if all rows are cut out.
 
     Keys are integers; rows that repeat a key are one document, rows with a
     NULL key or text take no part.  Repeats inside one document don't count.
     ``docs`` is read twice.
     """
-    compared = least_words - STRIDE + 1
     narrow = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     narrow = narrow.where("doc IS NOT NULL AND text IS NOT NULL")
-    kept = narrow.mapInPandas(_suffixes(least_words), "beginning BIGINT, doc BIGINT, position INT")
-    earlier = Window.partitionBy("beginning").orderBy("doc").rangeBetween(Window.unboundedPreceding, -1)
-    neighbours = kept.withColumn("near", F.max(F.struct("doc", "position")).over(earlier)).where("near IS NOT NULL")
-    matches = neighbours.select(
-        "doc", "position", F.col("near.doc").alias("from_doc"), F.col("near.position").alias("from_position")
-    ).distinct()
-    # Matches of the same two texts at the same distance that touch are one.
-    shift = F.col("position") - F.col("from_position")
-    along = Window.partitionBy("doc", "from_doc", "shift").orderBy("position")
-    new = F.coalesce(F.col("position") > F.lag("position").over(along) + compared, F.lit(True)).cast("int")
-    runs = (
-        matches.withColumn("shift", shift)
-        .withColumn("new", new)
-        .withColumn("run", F.sum("new").over(along))
-        .groupBy("doc", "from_doc", "shift", "run")
-        .agg(F.min("position").alias("start"), (F.max("position") + compared).alias("stop"))
-        .withColumn("match", F.xxhash64("doc", "from_doc", "shift", "start"))
-        .drop("run")
+    # Minima are combined inside tasks, so a passage that very many documents share is no large group.
+    several = lambda rows, by, first: rows.groupBy(by).agg(first.alias("from"), F.max("doc").alias("last"))
+    beginnings = narrow.mapInArrow(_beginnings(least_words), "beginning BIGINT, doc BIGINT")
+    beginnings = several(beginnings, "beginning", F.min("doc")).where("from < last").select("beginning")
+    beginnings = materialize(beginnings, "passage-beginnings")
+    kept = narrow.mapInArrow(_windows(least_words), "beginning BIGINT, doc BIGINT, first INT, windows ARRAY<BIGINT>")
+    possible, _ = split_by_keys(kept, beginnings, "beginning")
+    possible = possible.join(beginnings, "beginning", "left_semi").select("doc", "first", "windows")
+    possible = materialize(possible, "passage-windows")
+    windows = possible.select("doc", "first", F.posexplode("windows").alias("place", "window")).select(
+        "window", "doc", (F.col("first") + F.col("place")).alias("position")
     )
-    runs = materialize(runs, "passage-runs")
-    ask = lambda doc, copy, moved: runs.select(
-        F.col(doc).alias("doc"),
-        F.struct("match", F.lit(copy).alias("copy"), (F.col("start") - moved).alias("start"), (F.col("stop") - moved).alias("stop")).alias("ask"),
+    firsts = several(windows, "window", F.min(F.struct("doc", "position"))).where("from.doc < last")
+    firsts = materialize(firsts.select("window", "from"), "passage-firsts")
+    matches = windows.join(firsts, "window").where("doc > from.doc").select(
+        "doc", "position", F.col("from.doc").alias("from_doc"), (F.col("position") - F.col("from.position")).alias("shift")
     )
-    # A kept suffix is the nearest earlier one of few others, so a document is asked about as often as it has suffixes.
-    asked = ask("doc", True, F.lit(0)).unionByName(ask("from_doc", False, F.col("shift"))).groupBy("doc")
-    asked = materialize(asked.agg(F.collect_list("ask").alias("asked")), "passage-asks")
-    matched, _ = split_by_keys(narrow, asked.select("doc"), "doc")
-    sides = matched.join(asked, "doc").select("text", "asked").mapInPandas(
-        _surroundings, "match BIGINT, copy BOOLEAN, before ARRAY<BIGINT>, after ARRAY<BIGINT>"
-    )
-    of = lambda name, copy: F.max(F.when(F.col("copy") == copy, F.col(name)))
-    longer = sides.groupBy("match").agg(
-        _common(of("before", True), of("before", False)).alias("more_before"),
-        _common(of("after", True), of("after", False)).alias("more_after"),
-    )
-    start = F.col("start") - F.col("more_before")
-    found = runs.join(longer, "match").withColumn("start_word", start).withColumn(
-        "n_words", F.col("stop") + F.col("more_after") - F.col("start_word")
-    )
-    return found.where(F.col("n_words") >= least_words).select(
+    # Windows of the same two texts at the same distance that follow each other are one passage.
+    along = Window.partitionBy("doc", "from_doc", "shift").orderBy("position")
+    runs = matches.withColumn("run", F.col("position") - F.dense_rank().over(along))
+    found = runs.groupBy("doc", "from_doc", "shift", "run").agg(F.min("position").alias("start"), F.max("position").alias("end"))
+    return found.select(
         F.col("doc").alias(key),
-        F.col("start_word").alias("start"),
-        "n_words",
+        "start",
+        (F.col("end") - F.col("start") + least_words).alias("n_words"),
         F.col("from_doc").alias("copied_from"),
-        (F.col("start_word") - F.col("shift")).alias("copied_start"),
+        (F.col("start") - F.col("shift")).alias("copied_start"),
     )
 
 

@@ -106,6 +106,25 @@ def test_shared_passages_match_word_for_word(docs):
     assert {r.doc_id for r in found} >= {i for i in range(1, 60) if i % 7 == 0}
 
 
+def test_every_repeated_run_of_words_is_reported(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    some = lambda n: [word() for _ in range(n)]
+    # Made-up texts: copies of a template with edits, a common core whose surroundings only a far document shares, self-repeating text.
+    template, core, before, after = some(200), some(40), some(30), some(30)
+    texts = [[w if rng.random() > 1 / 30 else word() for w in template] for _ in range(60)]
+    texts += [before + core + after, some(20) + core + some(20), before[-8:] + core + after[:8]]
+    texts += [some(5) + ["x", "y", "z"] * 30 + core[:20], some(9) + ["y", "z", "x"] * 25 + ["y", "z"] + core[:20], ["x"] * 300, ["x"] * 70]
+    seen, repeated = set(), set()
+    for doc, words in enumerate(texts):
+        runs = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        repeated |= {(doc, i + k) for i, run in enumerate(runs) if run in seen for k in range(50)}
+        seen.update(runs)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
+    found = passages.shared_passages(table).collect()
+    assert {(r.doc_id, r.start + k) for r in found for k in range(r.n_words)} == repeated
+
+
 def test_cut_passages_stay_once(docs):
     cut = passages.without_shared_passages(docs)
     assert cut.columns == docs.columns
