@@ -9,6 +9,7 @@ match, never a mention inside other prose.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +59,15 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 THIS SOFTWARE.""": "ISC",
 }
 
-#: A line of plain words that only says whose the copyright is.
-_COPYRIGHT_LINE = r"^(?:copyright|c)(?: (?:copyright|c|by|[0-9]{4})\b)+"
+#: A line of plain words that only says whose the copyright is, or that all rights are reserved.
+_COPYRIGHT_LINE = r"^(?:all rights reserved$|(?:copyright|c)(?: (?:copyright|c|by|[0-9]{4})\b)+)"
+
+
+def known_licences() -> dict[str, str]:
+    """KNOWN_LICENCES and the entire texts in ``licence_texts``, a folder for each licence with the wordings in use."""
+    folders = files("encore.llm").joinpath("licence_texts").iterdir()
+    texts = {text.read_text("utf-8"): folder.name for folder in folders if folder.is_dir() for text in folder.iterdir()}
+    return KNOWN_LICENCES | texts
 
 
 def _with(value: Column, build: Callable[[Column], Column]) -> Column:
@@ -104,7 +112,7 @@ def licence_scan(
     is the licence, n_lines how many of its lines are.  NULL and empty texts
     match nothing; rows that repeat a key are counted together.
     """
-    known = known_digests(docs.sparkSession, KNOWN_LICENCES if licences is None else licences)
+    known = known_digests(docs.sparkSession, known_licences() if licences is None else licences)
     units = docs.select(F.col(key).alias("key"), F.posexplode(unit_digests(F.col(text))).alias("place", "found"))
     # A digest that can't be NULL keeps the join from computing it twice.
     units = units.withColumn("digest", F.coalesce("found", F.lit("")))

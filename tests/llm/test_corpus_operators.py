@@ -308,6 +308,19 @@ def test_licences_match_entire_units_only(spark):
     assert found == {(1, "MIT", True, 1), (2, "Apache-2.0", False, 1)}
 
 
+def test_entire_licence_texts_are_found(spark):
+    texts = {name: text for text, name in licences.known_licences().items() if len(text) > 500}
+    assert set(texts) >= {
+        "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+        "CC0-1.0", "CC-BY-SA-4.0",
+    }
+    # The copyright lines are made up.
+    rows = [(name, f"Copyright (c) 2021 Some Body\nAll rights reserved.\n\n{text}") for name, text in texts.items()]
+    rows += [(f"part of {name}", text[: len(text) // 2]) for name, text in texts.items()]
+    found = licences.licence_scan(spark.createDataFrame(rows, "doc_id STRING, text STRING")).collect()
+    assert sorted((r.doc_id, r.licence, r.whole_text) for r in found) == sorted((name, name, True) for name in texts)
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     assert ngram_join.similar_documents(empty).count() == 0
     assert passages.shared_passages(empty).count() == 0
