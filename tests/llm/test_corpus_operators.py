@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from encore.llm import forest, grades, language, licences, mixing, ngram_join, outliers, packing, passages, sequences
 from encore.llm.bins import best_fit_decreasing
 
@@ -106,6 +107,14 @@ def test_shared_passages_match_word_for_word(docs):
     assert {r.doc_id for r in found} >= {i for i in range(1, 60) if i % 7 == 0}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    # Made-up deliveries: a repeated row, copies without an id, and an id with two texts of which one is a copy.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, c), (4, None), (4, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (4, None), (4, None)], key=str)
+
+
 def test_every_repeated_run_of_words_is_reported(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
