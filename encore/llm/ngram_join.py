@@ -34,6 +34,8 @@ from encore.plans.common import materialize
 
 #: n-grams of one block of a candidate group, on average.
 BLOCK_GRAMS = 200_000
+#: Sets that a task remembers, so that copies don't bring the same keys again.
+KNOWN_SETS = 1 << 17
 #: How often nodes that share too few keys are left out before candidates are grouped.
 PASSES = 3
 
@@ -247,13 +249,22 @@ def _describe(n: int, percent: int):
 
 
 def _keys(n: int, percent: int):
+    """Range keys of the sets, once in a task for equal ones: very many copies of a text would make each of its keys a hot one."""
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
         for batch in batches:
             for texts in text_lists(batch["text"]):
-                nodes, found = [], []
+                nodes, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
                 for grams in gram_sets(texts, n):
+                    node = set_identity(grams)
+                    if node in known:
+                        continue
+                    if len(known) >= KNOWN_SETS:
+                        known.clear()
+                    known.add(node)
                     found.append(range_keys(grams, percent)[0])
-                    nodes.append(np.full(len(found[-1]), set_identity(grams), dtype=np.int64))
+                    nodes.append(np.full(len(found[-1]), node, dtype=np.int64))
                 yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
     return keys

@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,13 @@ def test_similar_sets_share_enough_range_keys(percent):
     assert linked > 100
 
 
+def test_copies_bring_their_range_keys_once():
+    text, other = (" ".join(f"{name}{i}" for i in range(80)) for name in "ab")
+    batches = [pa.record_batch({"text": [text] * 400 + [other]}), pa.record_batch({"text": [other, text]})]
+    keys = lambda batches: [row for batch in ngram_join._keys(5, 80)(iter(batches)) for row in zip(*map(pa.Array.to_pylist, batch.columns))]
+    assert keys(batches) == keys([pa.record_batch({"text": [text, other]})])
+
+
 def test_large_groups_are_joined_block_by_block(docs, monkeypatch):
     whole = ngram_join.similar_documents(docs, 3, 60).collect()
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 300)
