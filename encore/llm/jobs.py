@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.alignment import align_tokens, link_support, pair_counts
+from encore.llm.benchmarks import benchmark_hits
 from encore.llm.forest import near_vectors
 from encore.llm.grades import grade_documents, learn_grades
 from encore.llm.language import identify_languages, learn_languages
@@ -20,7 +22,7 @@ from encore.llm.outliers import quality_report
 from encore.llm.packing import pack_documents
 from encore.llm.passages import shared_passages
 from encore.llm.sequences import token_sequences
-from encore.plans.common import table_path
+from encore.plans.common import materialize, table_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,7 +55,7 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
-    return shared_passages(_table(spark, tables_dir, "documents"))
+    return shared_passages(_table(spark, tables_dir, "documents")).drop("checksum")
 
 
 def near_identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +96,35 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document piece when all documents are packed into the fewest sequences of 2048 tokens."""
     return pack_documents(_table(spark, tables_dir, "documents"), capacity=2048)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in ``benchmark``, and a digest of the items it comes from."""
+    hits = benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    aligned = align_tokens(_table(spark, tables_dir, "documents"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-documents")
+    support = link_support(aligned, materialize(pair_counts(aligned), "link-counts"))
+    return aligned.join(support, "row", "left").select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        "n_links",
+        F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"),
+        "groups_sha256",
+    )

@@ -358,3 +358,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"),
     )
+
+
+def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row of each class of similar documents, and all others, unchanged.
+
+    The row with the smallest key stays, one without a key only if no other
+    is in its class.  Rows are told apart by themselves, so keys may repeat.
+    """
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    keyed = rows.select("row", F.col("doc")[key].alias("key"), F.col("doc")[text].alias("text"))
+    classes = similar_documents(keyed.select("row", "text"), n, percent, "text", "row").where("n_links > 0")
+    members = materialize(classes.select("row", "component_id").join(keyed.select("row", "key"), "row"), "near-copies")
+    first = F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"]
+    firsts = members.groupBy("component_id").agg(first.alias("row")).select("row")
+    copies = materialize(members.select("row").join(firsts, "row", "left_anti"), "near-copies")
+    # Most documents can't be among the copies, so only the others move to be looked up.
+    possible, others = split_by_keys(rows, copies, "row")
+    return others.unionByName(possible.join(copies, "row", "left_anti")).select("doc.*")

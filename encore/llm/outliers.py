@@ -82,6 +82,10 @@ def _counts(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(column.copy()) for column in columns], names=COUNTS)
 
 
+# Each text is counted once, also where several columns and a filter use the counts.
+_counts = _counts.asNondeterministic()
+
+
 def text_counts(text: Column) -> Column:
     """Counts of a whole text, as a struct with the fields COUNTS; NULL counts as an empty text.
 

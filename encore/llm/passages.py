@@ -87,8 +87,8 @@ def _windows(least_words: int):
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Passages that also stand in a document with a smaller key.
 
-    Columns: key, start, n_words, copied_from (the smallest such key) and
-    copied_start; starts count words from 0.  Passages match word for word,
+    Columns: key, start, n_words, copied_from (the smallest such key),
+    copied_start and checksum (of the passage's windows); starts count words from 0.  Passages match word for word,
     white space aside, and have ``least_words`` or more.  Every run of
     ``least_words`` words that a smaller key has too is in one of them; where
     its parts stand first in different documents, passages overlap.  The first
@@ -116,33 +116,45 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str =
     firsts = several(windows, "window", F.min(F.struct("doc", "position"))).where("from.doc < last")
     firsts = materialize(firsts.select("window", "from"), "passage-firsts")
     matches = windows.join(firsts, "window").where("doc > from.doc").select(
-        "doc", "position", F.col("from.doc").alias("from_doc"), (F.col("position") - F.col("from.position")).alias("shift")
+        "window", "doc", "position", F.col("from.doc").alias("from_doc"), (F.col("position") - F.col("from.position")).alias("shift")
     )
     # Windows of the same two texts at the same distance that follow each other are one passage.
     along = Window.partitionBy("doc", "from_doc", "shift").orderBy("position")
-    runs = matches.withColumn("run", F.col("position") - F.dense_rank().over(along))
-    found = runs.groupBy("doc", "from_doc", "shift", "run").agg(F.min("position").alias("start"), F.max("position").alias("end"))
+    again = F.coalesce(F.lag("position").over(along) == F.col("position"), F.lit(False))
+    runs = matches.select("*", (F.col("position") - F.dense_rank().over(along)).alias("run"), again.alias("again")).where("NOT again")
+    found = runs.groupBy("doc", "from_doc", "shift", "run").agg(
+        F.min("position").alias("start"), F.max("position").alias("end"), F.bit_xor("window").alias("checksum")
+    )
     return found.select(
         F.col("doc").alias(key),
         "start",
         (F.col("end") - F.col("start") + least_words).alias("n_words"),
         F.col("from_doc").alias("copied_from"),
         (F.col("start") - F.col("shift")).alias("copied_start"),
+        "checksum",
     )
 
 
 @F.pandas_udf(StringType())
-def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-    """Texts without the given word spans; unchanged where there are none."""
+def _cut(texts: pd.Series, cuts: pd.Series, least_words: pd.Series) -> pd.Series:
+    """Texts without the given word spans; unchanged where there are none.
+
+    Spans whose checksum differs are of another text with the same key.
+    """
+    size = int(least_words.iloc[0]) if len(least_words) else 0
     out = texts.tolist()
     chosen = [i for i, spans in enumerate(cuts) if spans is not None and isinstance(out[i], str)]
     for begin, end, words in blocks([out[i] for i in chosen]):
+        windows = words.windows(size).astype(np.int64)
         for i, place in enumerate(chosen[begin:end]):
             first, last = words.first[i], words.first[i + 1]
             gone = np.zeros(last - first + 1, dtype=np.int64)
             for cut in cuts.iloc[place]:
-                gone[cut["start"]] += 1
-                gone[min(cut["start"] + cut["n_words"], last - first)] -= 1
+                start, stop = cut["start"], cut["start"] + cut["n_words"]
+                inside = windows[first + start : first + stop - size + 1]
+                if stop <= last - first and np.bitwise_xor.reduce(inside) == cut["checksum"]:
+                    gone[start] += 1
+                    gone[stop] -= 1
             edges = np.flatnonzero(np.diff(np.cumsum(gone[:-1]) == 0, prepend=False, append=False))
             raw, offset = out[place].encode("utf-8", "surrogatepass"), words.text_start[i]
             kept = [
@@ -153,19 +165,25 @@ def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Each text is cut once, though a filter and the result use it.
+_cut = _cut.asNondeterministic()
+
+
 def without_shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with each shared passage left only in the document with the smallest key.
 
     What remains of a cut text is joined by line breaks; documents that were
     nothing but copies are dropped.  All other rows and columns are unchanged.
+    Rows that repeat a key may have different texts: each loses what it shares
+    with documents of smaller keys.
     """
     found = shared_passages(docs, least_words, text, key)
-    cuts = found.groupBy(F.col(key).alias("cut_doc")).agg(F.collect_list(F.struct("start", "n_words")).alias("cuts"))
+    cuts = found.groupBy(F.col(key).alias("cut_doc")).agg(F.collect_list(F.struct("start", "n_words", "checksum")).alias("cuts"))
     cuts = materialize(cuts, "passage-cuts")
     matched, others = split_by_keys(docs, cuts.select(F.col("cut_doc").cast(docs.schema[key].dataType)), key)
     rows = matched.select(F.struct("*").alias("row"), F.col(key).cast("bigint").alias("cut_doc"))
     # The new text is a field of the row, so clashing names can't arise; computed once for filter and result.
-    fresh = _cut(F.col("row")[text], F.col("cuts")).alias("fresh")
+    fresh = _cut(F.col("row")[text], F.col("cuts"), F.lit(least_words)).alias("fresh")
     joined = rows.join(cuts, "cut_doc", "left").select("row", F.col("cuts").isNotNull().alias("is_cut"), fresh)
     kept = joined.where(~F.col("is_cut") | F.coalesce(F.col("fresh") != "", F.lit(False)))
     kept = kept.select([F.col("fresh").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])

@@ -353,3 +353,18 @@ def test_empty_tables_give_no_rows(spark, empty):
     assert grades.grade_documents(empty, model, 1).count() == 0
     vectors = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
     assert forest.near_vectors(vectors).count() == 0
+
+
+def test_passage_cuts_keep_to_their_own_text_where_ids_repeat(spark):
+    random.seed(8)
+    words = lambda count: " ".join(str(random.random()) for _ in range(count))
+    shared, own = words(80), words(80)
+    rows = [(1, shared), (2, shared), (2, own), (3, f"{words(5)} {own} {words(5)}")]
+    kept = passages.without_shared_passages(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert sorted((r.doc_id, len(r.text.split())) for r in kept) == [(1, 80), (2, 80), (3, 10)]
+
+
+def test_near_copies_leave_all_columns_unchanged(spark):
+    rows = [(700, "a b c d e f g", 5), (701, "a b c d e f g", 6), (701, "quite another text", 7), (None, None, 8)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "row_id BIGINT, text STRING, doc_id INT"), "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[3]]))
