@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.mixing import mix_documents
-from encore.llm.ngram_join import similar_documents
+from encore.llm.ngram_join import without_near_copies
 from encore.llm.outliers import sound_documents
 from encore.llm.packing import pack_documents
 from encore.llm.passages import without_shared_passages
-from encore.llm.prefilter import split_by_keys
 from encore.plans.common import materialize, table_path
 
 
@@ -25,19 +24,8 @@ def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, leave the one with the smallest id.
-
-    Ids may repeat or be NULL: one row of a group stays, one with an id if there is any.
-    """
-    rows = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
-    classes = similar_documents(rows, n=5, percent=80, key="row_id").where("n_links > 0").select("row_id", "component_id")
-    members = materialize(classes.join(rows.select("row_id", "doc_id"), "row_id"), "near-copies")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
-    firsts = members.groupBy("component_id").agg(first.alias("row_id")).select("row_id")
-    copies = materialize(members.select("row_id").join(firsts, "row_id", "left_anti"), "near-copies")
-    # Most documents can't be among the copies, so only the others move to be looked up.
-    possible, others = split_by_keys(rows, copies, "row_id")
-    return others.unionByName(possible.join(copies, "row_id", "left_anti")).select(docs.columns)
+    """Of documents that share four fifths of their five-word shingles, leave the one with the smallest id."""
+    return without_near_copies(docs, n=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
