@@ -9,7 +9,7 @@ be saved and reloaded, so scoring and recommendation jobs reuse it.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -32,9 +32,12 @@ def fit_als(
     reg_param: float = DEFAULT_REG_PARAM,
     seed: int = DEFAULT_SEED,
     num_blocks: int = DEFAULT_BLOCKS,
-) -> ALSModel:
+) -> ALSModel | None:
     """Fit explicit ALS on (user_id, song_id, rating); factors may be negative.
 
+    Without any row there is no model: the result is None, which the functions
+    below take as a model that knows no user and no song.
+
     ``num_blocks`` sets the user and item blocks, and so how many tasks solve a
     half-iteration; give a large cluster more.  Factor traffic between blocks
     grows with the square of their number.
@@ -55,15 +58,15 @@ def fit_als(
     data = train.select(
         F.col("user_id").cast("int"), F.col("song_id").cast("int"), F.col("rating").cast("float")
     )
-    return als.fit(data)
+    return None if data.isEmpty() else als.fit(data)
 
 
-def fit_or_load_als(train: DataFrame, model_path: str | None = None, **params) -> ALSModel:
+def fit_or_load_als(train: DataFrame, model_path: str | None = None, **params) -> ALSModel | None:
     """Load the model saved at ``model_path`` if there is one, else fit it and save it there."""
     if model_path is not None and _saved_model_exists(train.sparkSession, model_path):
         return ALSModel.load(model_path)
     model = fit_als(train, **params)
-    if model_path is not None:
+    if model_path is not None and model is not None:
         model.write().overwrite().save(model_path)
     return model
 
@@ -76,8 +79,10 @@ def _saved_model_exists(spark, model_path: str) -> bool:
     return True
 
 
-def factor_table(model: ALSModel) -> DataFrame:
+def factor_table(model: ALSModel | None) -> DataFrame:
     """User and song factors as (kind, id, features)."""
+    if model is None:
+        return SparkSession.active().createDataFrame([], "kind STRING, id INT, features ARRAY<FLOAT>")
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int"), "features")
     songs = model.itemFactors.select(F.lit("song").alias("kind"), F.col("id").cast("int"), "features")
     return users.unionByName(songs).select(
@@ -85,7 +90,7 @@ def factor_table(model: ALSModel) -> DataFrame:
     )
 
 
-def predict_ratings(model: ALSModel, pairs: DataFrame, cold_start: str = "nan") -> DataFrame:
+def predict_ratings(model: ALSModel | None, pairs: DataFrame, cold_start: str = "nan") -> DataFrame:
     """Adds ``prediction``, the factor dot product (not clipped).
 
     ``cold_start="nan"`` gives NaN when the user or song has no factors;
@@ -93,6 +98,8 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, cold_start: str = "nan")
     """
     if cold_start not in ("nan", "drop"):
         raise ValueError("cold_start must be 'nan' or 'drop'")
+    if model is None:
+        return pairs.where(F.lit(cold_start == "nan")).withColumn("prediction", F.lit(float("nan")).cast("float"))
     scorer = model.copy()
     scorer.setColdStartStrategy(cold_start)
     return scorer.transform(pairs)
@@ -104,18 +111,24 @@ def rmse(predictions: DataFrame, label: str = "rating", prediction: str = "predi
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def recommend_for_users(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
+def recommend_for_users(model: ALSModel | None, users: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` songs for each requested user known to the model, as flat ranked rows.
 
     Songs the user already rated are included; unknown users give no rows.
     """
+    if model is None:
+        return _no_recommendations()
     recs = model.recommendForUserSubset(users.select(F.col("user_id").cast("int")), k)
     return _flatten(recs)
 
 
-def recommend_for_all_users(model: ALSModel, k: int = 10) -> DataFrame:
+def recommend_for_all_users(model: ALSModel | None, k: int = 10) -> DataFrame:
     """Top ``k`` songs for every user with factors, as flat ranked rows."""
-    return _flatten(model.recommendForAllUsers(k))
+    return _no_recommendations() if model is None else _flatten(model.recommendForAllUsers(k))
+
+
+def _no_recommendations() -> DataFrame:
+    return SparkSession.active().createDataFrame([], "user_id INT, rank INT, song_id INT, score FLOAT")
 
 
 def _flatten(recs: DataFrame) -> DataFrame:
@@ -146,3 +159,25 @@ def song_mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
             "fallback": F.col("song_mean").isNull(),
         }
     )
+
+
+def most_rated_songs(train: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` songs with the most ratings, the smaller id first where they are equal: song_id."""
+    counts = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("plays"))
+    return counts.orderBy(F.desc("plays"), "song_id").limit(k).select("song_id")
+
+
+def list_hits(train: DataFrame, test: DataFrame, recommended: DataFrame, k: int = 10) -> DataFrame:
+    """Per user on both sides, how many held-out songs two lists contain.
+
+    Columns: user_id, test_songs, model_hits (in the user's own list, given as
+    user_id and song_id) and popular_hits (in the ``k`` most rated songs).
+    """
+    known = materialize(train.select("user_id").distinct(), "training-users")
+    pairs = test.select("user_id", "song_id").distinct().join(known, "user_id", "left_semi")
+    own = recommended.select("user_id", "song_id", F.lit(1).alias("own"))
+    popular = F.broadcast(most_rated_songs(train, k).withColumn("popular", F.lit(1)))
+    marked = pairs.join(own, ["user_id", "song_id"], "left").join(popular, "song_id", "left")
+    return marked.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("test_songs"), F.count("own").alias("model_hits"), F.count("popular").alias("popular_hits")
+    )

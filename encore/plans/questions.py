@@ -48,7 +48,7 @@ def plays_questions(lines: DataFrame, seed: int = 42) -> DataFrame:
     train, test = sides.where(F.col("side") == "train"), sides.where(F.col("side") == "test")
     model = fitted_model(train)
     scored = rec.predict_ratings(model, test, cold_start="drop")
-    users = ratings.pick_users(ratings.distinct_rated_users(typed))
+    users = ratings.pick_users(ratings.distinct_rated_users(sides))
     recs = rec.recommend_for_users(model, users)
     counts = ratings.song_play_counts(typed)
     parts = [
