@@ -162,11 +162,21 @@ def inspect_png(data: bytes | None) -> tuple[str, int | None, int | None, int |
     try:
         width, height, depth, color, _, stream = _parse(data)
         _decompress(stream, height, width, depth, color)
+        if color == 3:
+            decode_png(data)  # only the raster shows an index outside the palette
     except PngError as err:
         return err.reason, None, None, None
     return "ok", height, width, _source_channels(color)
 
 
+def is_whole_png(data: bytes) -> bool:
+    """Whether all chunks of a PNG are there and undamaged, whatever its image data holds."""
+    try:
+        return data.startswith(SIGNATURE) and [kind for kind, _ in _chunks(data)][-1:] == [b"IEND"]
+    except PngError:
+        return False
+
+
 def _source_channels(color: int) -> int:
     return {0: 1, 2: 3, 3: 3, 4: 1, 6: 4}[color]
 

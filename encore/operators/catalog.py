@@ -42,6 +42,25 @@ def validate_catalog(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"valid": F.coalesce(valid, F.lit(False)), "reason": reason})
 
 
+def validate_parsed(rows: DataFrame) -> DataFrame:
+    """Rows of ``parse_split_lines`` with typed ids and ``reason``, NULL for valid ones.
+
+    A valid row has as many fields as its header, plain decimal ids (the
+    category's may be NULL) and a label of its split.
+    """
+    whole = lambda c: F.col(c).rlike("^[0-9]+$")
+    typed = {"image_id": "bigint", "article_type_id": "int", "category_id": "int"}
+    numbers = {c: F.when(whole(c), F.col(c).try_cast(kind)) for c, kind in typed.items()}
+    broken = (
+        F.when(F.col("n_fields") != F.col("n_columns"), "wrong_field_count")
+        .when(numbers["image_id"].isNull(), "bad_image_id")
+        .when(numbers["article_type_id"].isNull(), "bad_label")
+        .when(F.col("category_id").isNotNull() & numbers["category_id"].isNull(), "bad_category")
+    )
+    checked = validate_catalog(rows.withColumn("broken", broken).withColumns(numbers))
+    return checked.withColumn("reason", F.coalesce("broken", "reason")).drop("broken", "valid", "n_fields", "n_columns")
+
+
 def with_label(rows: DataFrame, label_col: str = "article_type_id") -> DataFrame:
     """Adds ``label``: the article type, or another column such as ``category_id``."""
     return rows.withColumn("label", F.col(label_col))

@@ -215,7 +215,8 @@ def attach_images(
     if on_missing not in ("drop", "fail"):
         raise ValueError("on_missing must be 'drop' or 'fail'")
     images = decoded.select(
-        F.col("path").alias("image_path"), "status", "height", "width", "source_channels", "rgb"
+        F.col("path").alias("image_path"), "status", "height", "width", "source_channels", "rgb",
+        *[c for c in ("format",) if c in decoded.columns],
     )
     keyed = rows.withColumn("image_path", image_path_for("image_id", img_dir))
     if on_missing == "drop":
@@ -232,8 +233,9 @@ def labelled_examples(
     """(image, label) examples: catalog rows with their RGB raster and chosen label."""
     examples = attach_images(rows.withColumn("label", F.col(label_col)), decoded, on_missing)
     extra = [c for c in ("source_split",) if c in rows.columns]
+    kind = [c for c in ("format",) if c in decoded.columns]
     return examples.select(
-        "split", *extra, "file_name", "row_no", "image_id", "label", "height", "width", "rgb"
+        "split", *extra, "file_name", "row_no", "image_id", "label", *kind, "height", "width", "rgb"
     )
 
 

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import catalog as cat
-from encore.plans.common import conform, output_dir, table_path
-from encore.sources.catalog import read_catalog_rows, read_catalog_splits
+from encore.plans.common import conform, materialize, output_dir, table_path
+from encore.sources.catalog import (
+    CATALOG_COLUMNS,
+    parse_split_lines,
+    read_catalog_rows,
+    read_catalog_splits,
+    read_split_lines,
+)
 
 CATALOG_TABLE_COLUMNS = (
     "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, article_type_id INT, "
@@ -42,7 +48,7 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Validate labels against their split, write the catalog table and quarantine, return the table."""
     target = output_dir(spark, "catalog_ingest", out_dir)
     catalog_path, _ = write_catalog(catalog_rows(spark, tables_dir), target)
-    return conform(spark.read.parquet(catalog_path), CATALOG_TABLE_COLUMNS)
+    return conform(spark.read.schema(CATALOG_TABLE_COLUMNS).parquet(catalog_path), CATALOG_TABLE_COLUMNS)
 
 
 def catalog_ingest_files(spark: SparkSession, split_paths: dict[str, str], out_dir: str) -> DataFrame:
@@ -53,7 +59,25 @@ def catalog_ingest_files(spark: SparkSession, split_paths: dict[str, str], out_d
     written table exactly as on stored catalog rows.
     """
     catalog_path, _ = write_catalog(read_catalog_splits(spark, split_paths), out_dir.rstrip("/"))
-    return conform(spark.read.parquet(catalog_path), CATALOG_TABLE_COLUMNS)
+    return conform(spark.read.schema(CATALOG_TABLE_COLUMNS).parquet(catalog_path), CATALOG_TABLE_COLUMNS)
+
+
+def catalog_split_files_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the catalog from the raw lines of split files; write and return its valid rows.
+
+    Each file's own header says where its columns are.  Rejected rows go to
+    '<out>/quarantine' with a reason.
+    """
+    target = output_dir(spark, "catalog_split_files_ingest", out_dir)
+    rows = parse_split_lines(read_split_lines(spark, table_path(tables_dir, "catalog_lines")))
+    checked = materialize(cat.validate_parsed(rows), "parsed-lines", f"{target}/lines")
+    checked.where("reason IS NULL").select(*CATALOG_COLUMNS).write.mode("overwrite").partitionBy("split").parquet(
+        f"{target}/catalog"
+    )
+    quarantine = checked.where("reason IS NOT NULL").select("split", "file_name", "row_no", "value", "reason")
+    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    written = spark.read.schema(CATALOG_TABLE_COLUMNS).parquet(f"{target}/catalog")
+    return conform(written, CATALOG_TABLE_COLUMNS)
 
 
 def valid_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +97,7 @@ def merged_splits(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     target = output_dir(spark, "merged_splits", out_dir)
     merged = cat.merged_splits(catalog_rows(spark, tables_dir))
     merged.write.mode("overwrite").partitionBy("split").parquet(f"{target}/splits")
-    return conform(spark.read.parquet(f"{target}/splits"), MERGED_COLUMNS)
+    return conform(spark.read.schema(MERGED_COLUMNS).parquet(f"{target}/splits"), MERGED_COLUMNS)
 
 
 def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

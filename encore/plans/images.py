@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from encore.operators import catalog as cat
 from encore.operators import images as img
-from encore.plans.common import conform, output_dir, table_path
+from encore.operators.features import files_of
+from encore.operators.photos import decode_photos
+from encore.plans.common import conform, materialize, output_dir, table_path
 from encore.sources.catalog import read_catalog_rows
 from encore.sources.images import read_image_files
 
@@ -24,6 +26,7 @@ DECODED_COLUMNS = "image_id BIGINT, height INT, width INT, source_channels INT,
 EXAMPLE_COLUMNS = (
     "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, label INT, height INT, width INT, rgb BINARY"
 )
+PHOTO_COLUMNS = EXAMPLE_COLUMNS.replace("height INT", "format STRING, height INT")
 MERGED_EXAMPLE_COLUMNS = (
     "split STRING, source_split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, "
     "label INT, height INT, width INT, rgb BINARY"
@@ -125,7 +128,9 @@ def usable_examples_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _examples(spark: SparkSession, tables_dir: str, rows: DataFrame, label_col: str, strict: bool) -> DataFrame:
     on_missing = "fail" if strict else "drop"
-    return img.labelled_examples(rows, decoded(spark, tables_dir), label_col, on_missing)
+    # Only files that some row needs are decoded.
+    files = files_of(image_files(spark, tables_dir), rows)
+    return img.labelled_examples(rows, img.decode_images(files), label_col, on_missing)
 
 
 def catalog_labelled_examples_table(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -147,7 +152,26 @@ def catalog_labelled_examples(
     examples = _examples(spark, tables_dir, rows, "article_type_id", strict)
     examples.write.mode("overwrite").partitionBy("split").parquet(f"{target}/examples")
     img.missing_images(rows, checked(spark, tables_dir)).write.mode("overwrite").parquet(f"{target}/missing")
-    return conform(spark.read.parquet(f"{target}/examples"), EXAMPLE_COLUMNS)
+    return conform(spark.read.schema(EXAMPLE_COLUMNS).parquet(f"{target}/examples"), EXAMPLE_COLUMNS)
+
+
+def photo_folder_examples(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Catalog rows with their photo, JPEG or PNG, as labelled RGB examples.
+
+    Writes '<out>/examples' and '<out>/missing', the rows without a usable
+    photo and why; every row is in one of them.  With ``strict`` the job fails
+    on the first row whose photo is missing or undecodable.
+    """
+    target = output_dir(spark, "photo_folder_examples", out_dir)
+    rows = catalog_rows(spark, tables_dir)
+    photos = decode_photos(files_of(image_files(spark, tables_dir), rows), f"{target}/coded")
+    photos = materialize(photos, "photos", f"{target}/photos")
+    examples = img.labelled_examples(rows, photos, "article_type_id", "fail" if strict else "drop")
+    examples.write.mode("overwrite").partitionBy("split").parquet(f"{target}/examples")
+    img.missing_images(rows, photos).write.mode("overwrite").parquet(f"{target}/missing")
+    return conform(spark.read.schema(PHOTO_COLUMNS).parquet(f"{target}/examples"), PHOTO_COLUMNS)
 
 
 def category_labelled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def ingest_play_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     routed = f"{out_dir}/lines"
     classified.write.mode("overwrite").partitionBy("outcome", "batch_date").parquet(routed)
     spark = lines.sparkSession
-    written = spark.read.parquet(routed).count()
+    written = spark.read.schema("line_no BIGINT").parquet(routed).count()
     expected = lines.count()
     if written != expected:
         raise RuntimeError(f"ingest lost lines: {expected} in, {written} written")
@@ -100,8 +100,10 @@ def ingest_play_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
 def plays_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate landed lines; write the clean plays table and the quarantine; return the plays table."""
     target = output_dir(spark, "plays_ingest", out_dir)
-    plays_path, _ = ingest_play_lines(_lines(spark, tables_dir, heavy=True), target)
-    return conform(spark.read.option("basePath", plays_path).parquet(plays_path), PLAYS_TABLE_COLUMNS)
+    ingest_play_lines(_lines(spark, tables_dir, heavy=True), target)
+    # Read from the folder of both outcomes, as a log without a clean line leaves none of plays.
+    lines = spark.read.schema(f"{PLAYS_TABLE_COLUMNS}, outcome STRING").parquet(f"{target}/lines")
+    return conform(lines.where("outcome = 'plays'"), PLAYS_TABLE_COLUMNS)
 
 
 def clean_plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ without any global sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.sources.layout import number_rows_in_files
+from encore.sources.layout import number_lines, number_rows_in_files
 
 CATALOG_COLUMNS = [
     "split",
@@ -66,3 +66,48 @@ def read_catalog_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     for more in parts[1:]:
         rows = rows.unionByName(more)
     return rows.select(*CATALOG_COLUMNS)
+
+
+SPLIT_LINES_SCHEMA = "file_name STRING, line_no BIGINT, value STRING"
+#: A field after its comma: quoted with doubled quotes inside, or up to the next comma.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+
+
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of split files stored as a table, one row per physical line."""
+    return spark.read.schema(SPLIT_LINES_SCHEMA).parquet(path)
+
+
+def csv_fields(line: Column) -> Column:
+    """Fields of a CSV line without their quotes; an empty field is NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    quoted = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.nullif(F.when(f.rlike('^".*"$'), quoted(f)).otherwise(f), F.lit("")))
+
+
+def parse_split_lines(lines: DataFrame) -> DataFrame:
+    """Catalog rows as text from raw split-file lines, by each file's own header.
+
+    A file's lowest line is its header; columns are found by name, others are
+    ignored.  Blank lines are skipped and the rest numbered from 1 (``row_no``).
+    The split is the folder that holds the file.  ``n_fields`` and ``n_columns``
+    count the fields of row and header.
+    """
+    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "value")).alias("header"))
+    headers = headers.select("file_name", F.col("header.line_no").alias("header_no"), csv_fields(F.col("header.value")).alias("columns"))
+    data = lines.join(headers, "file_name").where((F.col("line_no") > F.col("header_no")) & F.col("value").rlike(r"\S"))
+    rows = number_lines(data).withColumn("fields", csv_fields(F.col("value")))
+    # A name that the header lacks has place 0, and no field.
+    named = lambda name: F.get("fields", F.array_position("columns", name).cast("int") - 1)
+    return rows.select(
+        F.regexp_extract("file_name", "([^/]+)/[^/]+$", 1).alias("split"),
+        "file_name",
+        "row_no",
+        named("imageId").alias("image_id"),
+        named("articleTypeId").alias("article_type_id"),
+        named("articleTypeName").alias("article_type_name"),
+        named("categoryId").alias("category_id"),
+        "value",
+        F.size("fields").alias("n_fields"),
+        F.size("columns").alias("n_columns"),
+    )

@@ -41,3 +41,18 @@ def number_rows_in_files(rows: DataFrame, name: str = "row_no") -> DataFrame:
     numbered = rows.join(offsets.drop("_n"), ["_file", "_block"])
     position = F.col("_offset") + (F.col("_scan_id") - F.col("_first")) + 1
     return numbered.withColumn(name, position.cast("bigint")).drop("_offset", "_first")
+
+
+def number_lines(lines: DataFrame, name: str = "row_no", block: int = 100_000) -> DataFrame:
+    """Add each row's 1-based place within its file by ``line_no``, whatever lines are missing.
+
+    Rows are numbered in blocks of line numbers, each starting where the
+    file's earlier blocks end, so a long file is spread over many tasks.
+    """
+    placed = lines.withColumn("_block", F.floor(F.col("line_no") / block))
+    sizes = placed.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file_name", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("file_name", "_block").orderBy("line_no", "value")
+    numbered = placed.withColumn("_place", F.row_number().over(inside)).join(starts, ["file_name", "_block"])
+    return numbered.withColumn(name, (F.col("_start") + F.col("_place")).cast("bigint")).drop("_block", "_start", "_place")
