@@ -9,8 +9,6 @@ ones in wide cells, and no pair further apart is ever formed.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,21 +40,23 @@ def nearest_points(queries: DataFrame, candidates: DataFrame, axes: list[str], k
     asked = materialize(queries.where(placed).select("id", *axes).distinct(), "query-points")
     places = materialize(asked.select(*axes).distinct(), "query-places")
 
-    cell = lambda width: [F.floor(F.col(axis) / width) for axis in axes]
-    named = lambda level, cells: F.struct(F.lit(level).alias("level"), *[c.alias(f"cell_{a}") for c, a in zip(cells, axes)])
+    # ``shift`` 1 gives the cells that are twice as wide as the level's own.
     key = ["level", *[f"cell_{axis}" for axis in axes]]
-    at_levels = lambda shift: F.inline(F.array(*[named(n, cell(EXTENT / 2 ** (n - shift))) for n in LEVELS]))
+    width = lambda shift: F.lit(EXTENT * 2**shift) / F.pow(F.lit(2.0), "level")
+    cells = lambda shift: {f"cell_{axis}": F.floor(F.col(axis) / width(shift)) for axis in axes}
+    at_levels = lambda rows, shift: rows.withColumn("level", F.explode(F.lit(list(LEVELS)))).withColumns(cells(shift))
 
-    counts = points.select(F.size("ids").alias("n"), at_levels(0)).groupBy(*key).agg(F.sum("n").alias("n"))
+    counts = at_levels(points, 0).groupBy(*key).agg(F.sum(F.size("ids")).alias("n"))
     full = materialize(counts.where(F.col("n") >= k).select(*key), "full-cells")
-    finest = places.select(*axes, at_levels(0)).join(full, key).groupBy(*axes).agg(F.max("level").alias("level"))
+    finest = at_levels(places, 0).join(full, key).groupBy(*axes).agg(F.max("level").alias("level"))
     finest = places.join(finest, axes, "left").select(*axes, F.coalesce("level", F.lit(0)).alias("level"))
 
-    # Twice as wide as the full cell: its diagonal is shorter than the next cell but one is far.
-    width = EXTENT / F.pow(F.lit(2.0), F.col("level") - 1)
-    around = [[(c + step).alias(f"cell_{a}") for c, a, step in zip(cell(width), axes, steps)] for steps in product((-1, 0, 1), repeat=len(axes))]
-    looked = finest.select("level", *[F.col(a).alias(f"query_{a}") for a in axes], F.inline(F.array(*[F.struct(*cells) for cells in around])))
-    stored = materialize(points.select("ids", *axes, at_levels(1)), "candidate-cells")
+    # Twice as wide as the full cell: its diagonal is shorter than the way past the next cell.
+    looked = finest.withColumns(cells(1))
+    for axis in axes:
+        looked = looked.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn(f"cell_{axis}", F.col(f"cell_{axis}") + F.col("step"))
+    looked = looked.select(*key, *[F.col(axis).alias(f"query_{axis}") for axis in axes])
+    stored = materialize(at_levels(points, 1), "candidate-cells")
     distance = euclidean([F.col(f"query_{a}") for a in axes], [F.col(a) for a in axes])
     pairs = looked.join(stored, key).select(*[F.col(f"query_{a}").alias(a) for a in axes], distance.alias("distance"), F.explode("ids").alias("match_id"))
     best = Window.partitionBy(*axes).orderBy("distance", "match_id")
