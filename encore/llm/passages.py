@@ -2,9 +2,11 @@
 
 A sparse suffix array: of all suffixes of the texts only those are kept that
 start at a minimiser, a position chosen by its content, so that copies of a
-passage keep the same ones.  Where several documents have a suffix with the
-same beginning, each window of LEAST_WORDS words around it is looked up in all
-documents, and windows that follow each other are put together.
+passage keep the same ones.  The kept suffixes are sorted, and each is compared
+with its neighbour of the document before it: where both begin alike, the match
+is extended to the left and to the right.  Windows of LEAST_WORDS words that no
+extension covers, because only a document further off has them, are looked up
+by hash.
 
 Every window holds the beginning of the kept suffix that its own words choose,
 so no shared passage of LEAST_WORDS words or more is missed.
@@ -40,9 +42,9 @@ def minimisers(hashes: np.ndarray, stride: int) -> np.ndarray:
 def _suffixes(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Kept suffixes of a block of texts at a time, with the windows that chose them.
 
-    For each suffix the document, the hash of its beginning and the position
-    of its first window; then the hashes of all windows, and where those of
-    each suffix start in them.
+    For each suffix the document, the hash of its beginning, the position of
+    its first window and how many words later the suffix starts; then the hashes
+    of all windows, and where those of each suffix start in them.
     """
     compared = least_words - STRIDE + 1
     for batch in batches:
@@ -58,12 +60,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[t
                         chosen = minimisers(seeds[first : first + count + STRIDE - 1], STRIDE)
                         position = np.flatnonzero(np.diff(chosen, prepend=-1))
                         beginning = starts[first + chosen[position]]
-                        found.append((docs[begin + i], len(position), beginning, position, windows[first : first + count], position + total))
+                        anchor = chosen[position] - position
+                        found.append((docs[begin + i], len(position), beginning, position, anchor, windows[first : first + count], position + total))
                         total += count
                 if found:
                     doc, count, *arrays = zip(*found)
-                    beginning, position, hashes, offset = map(np.concatenate, arrays)
-                    yield np.repeat(doc, count), beginning.astype(np.int64), position, hashes.astype(np.int64), np.append(offset, total)
+                    beginning, position, anchor, hashes, offset = map(np.concatenate, arrays)
+                    yield np.repeat(doc, count), beginning.astype(np.int64), position, anchor, hashes.astype(np.int64), np.append(offset, total)
 
 
 def _beginnings(least_words: int):
@@ -76,22 +79,67 @@ def _beginnings(least_words: int):
 
 def _windows(least_words: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, beginning, position, hashes, offset in _suffixes(batches, least_words):
+        for doc, beginning, position, anchor, hashes, offset in _suffixes(batches, least_words):
             listed = pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(hashes))
-            columns = [pa.array(beginning), pa.array(doc), pa.array(position, pa.int32()), listed]
-            yield pa.record_batch(columns, names=["beginning", "doc", "first", "windows"])
+            places = [pa.array(place, pa.int32()) for place in (position, anchor)]
+            yield pa.record_batch([pa.array(beginning), pa.array(doc), *places, listed], names=["beginning", "doc", "first", "anchor", "windows"])
 
     return windows
 
 
+_EXTENDED = (
+    "doc BIGINT, start INT, end INT, from_doc BIGINT, shift INT, checksum BIGINT, places ARRAY<INT>, loose ARRAY<BIGINT>"
+)
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extend the match of each sorted suffix with its neighbour of the document before.
+
+    For each suffix the run of its windows (start to end) that the neighbour
+    has too, and ``loose``, those it hasn't.  The first suffixes of a batch have
+    no neighbour at hand, so their windows are loose.
+    """
+    for batch in batches:
+        beginning, doc, first, anchor = (batch[c].to_numpy() for c in ("beginning", "doc", "first", "anchor"))
+        size, windows = batch["windows"].value_lengths().to_numpy(), batch["windows"].flatten().to_numpy()
+        begin, count = np.cumsum(size) - size, len(doc)
+        fresh = np.append(True, (beginning[1:] != beginning[:-1]) | (doc[1:] != doc[:-1]))
+        near = np.maximum.accumulate(np.where(fresh, np.arange(count), 0)) - 1
+        has_near = (near >= 0) & (beginning[near] == beginning)
+        # Windows at the same distance from where both suffixes start.
+        row = np.repeat(np.arange(count), size)
+        place = np.arange(len(windows)) - begin[row]
+        other = place - anchor[row] + anchor[near[row]]
+        inside = has_near[row] & (other >= 0) & (other < size[near[row]])
+        same = inside & (windows[np.where(inside, begin[near[row]] + other, 0)] == windows)
+        matched = np.add.reduceat(same.astype(np.int64), begin)
+        start = first + np.minimum.reduceat(np.where(same, place, len(windows)), begin)
+        found = matched > 0
+        ends = np.append(0, np.cumsum(size - matched))
+        null = lambda values, kind: pa.array(np.where(found, values, 0), kind, mask=~found)
+        lists = [pa.array((first[row] + place)[~same], pa.int32()), pa.array(windows[~same])]
+        yield pa.record_batch(
+            [
+                pa.array(doc),
+                null(start, pa.int32()),
+                null(start + matched - 1, pa.int32()),
+                null(doc[near], pa.int64()),
+                null(first + anchor - first[near] - anchor[near], pa.int32()),
+                null(np.bitwise_xor.reduceat(np.where(same, windows, 0), begin), pa.int64()),
+                *[pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values) for values in lists],
+            ],
+            names=["doc", "start", "end", "from_doc", "shift", "checksum", "places", "loose"],
+        )
+
+
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Passages that also stand in a document with a smaller key.
 
-    Columns: key, start, n_words, copied_from (the smallest such key),
+    Columns: key, start, n_words, copied_from (one of those keys),
     copied_start and checksum (of the passage's windows); starts count words from 0.  Passages match word for word,
     white space aside, and have ``least_words`` or more.  Every run of
     ``least_words`` words that a smaller key has too is in one of them; where
-    its parts stand first in different documents, passages overlap.  The first
+    its parts were found in different documents, passages overlap.  The first
     document with a passage has no row for it, so every passage is left once
     if all rows are cut out.
 
@@ -106,24 +154,33 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, text: str =
     beginnings = narrow.mapInArrow(_beginnings(least_words), "beginning BIGINT, doc BIGINT")
     beginnings = several(beginnings, "beginning", F.min("doc")).where("from < last").select("beginning")
     beginnings = materialize(beginnings, "passage-beginnings")
-    kept = narrow.mapInArrow(_windows(least_words), "beginning BIGINT, doc BIGINT, first INT, windows ARRAY<BIGINT>")
+    schema = "beginning BIGINT, doc BIGINT, first INT, anchor INT, windows ARRAY<BIGINT>"
+    kept = narrow.mapInArrow(_windows(least_words), schema)
     possible, _ = split_by_keys(kept, beginnings, "beginning")
-    possible = possible.join(beginnings, "beginning", "left_semi").select("doc", "first", "windows")
-    possible = materialize(possible, "passage-windows")
-    windows = possible.select("doc", "first", F.posexplode("windows").alias("place", "window")).select(
-        "window", "doc", (F.col("first") + F.col("place")).alias("position")
-    )
-    firsts = several(windows, "window", F.min(F.struct("doc", "position"))).where("from.doc < last")
+    order = ["beginning", "doc", "first"]
+    suffixes = possible.join(beginnings, "beginning", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+    suffixes = materialize(suffixes.select("beginning", "doc", "first", "anchor", "windows").mapInArrow(_extend, _EXTENDED), "passage-suffixes")
+
+    loose = suffixes.select("doc", F.inline(F.arrays_zip("places", "loose"))).toDF("doc", "position", "window")
+    firsts = several(loose, "window", F.min(F.struct("doc", "position"))).where("from.doc < last")
     firsts = materialize(firsts.select("window", "from"), "passage-firsts")
-    matches = windows.join(firsts, "window").where("doc > from.doc").select(
-        "window", "doc", "position", F.col("from.doc").alias("from_doc"), (F.col("position") - F.col("from.position")).alias("shift")
+    looked_up = loose.join(firsts, "window").where("doc > from.doc").select(
+        "doc",
+        F.col("from.doc").alias("from_doc"),
+        (F.col("position") - F.col("from.position")).alias("shift"),
+        F.col("position").alias("start"),
+        F.col("position").alias("end"),
+        F.col("window").alias("checksum"),
     )
-    # Windows of the same two texts at the same distance that follow each other are one passage.
-    along = Window.partitionBy("doc", "from_doc", "shift").orderBy("position")
-    again = F.coalesce(F.lag("position").over(along) == F.col("position"), F.lit(False))
-    runs = matches.select("*", (F.col("position") - F.dense_rank().over(along)).alias("run"), again.alias("again")).where("NOT again")
+    matches = looked_up.unionByName(suffixes.where("from_doc IS NOT NULL").select(looked_up.columns))
+    # Runs of the same two texts at the same distance that follow each other are one passage.
+    along = Window.partitionBy("doc", "from_doc", "shift").orderBy("start", "end")
+    before = F.lag("end").over(along)
+    again = F.coalesce((F.lag("start").over(along) == F.col("start")) & (before == F.col("end")), F.lit(False))
+    opens = F.coalesce(F.col("start") > before + 1, F.lit(True)).cast("int")
+    runs = matches.select("*", again.alias("again"), opens.alias("opens")).withColumn("run", F.sum("opens").over(along)).where("NOT again")
     found = runs.groupBy("doc", "from_doc", "shift", "run").agg(
-        F.min("position").alias("start"), F.max("position").alias("end"), F.bit_xor("window").alias("checksum")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.bit_xor("checksum").alias("checksum")
     )
     return found.select(
         F.col("doc").alias(key),
