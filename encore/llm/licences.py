@@ -59,8 +59,16 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 THIS SOFTWARE.""": "ISC",
 }
 
-#: A line of plain words that only says whose the copyright is, or that all rights are reserved.
-_COPYRIGHT_LINE = r"^(?:all rights reserved$|(?:copyright|c)(?: (?:copyright|c|by|[0-9]{4})\b)+)"
+#: What follows "copyright" in the sentences of licences; anything else there names a holder.
+_SENTENCE_WORDS = (
+    "act|also|and|are|disclaimer|doctrines|holders?|if|in|including|interests?|is|laws?|licenses?|like|line|more|notices?|of|on|or|"
+    "owners?|ownership|patent|permission|protection|resulting|statements?|the (?:library|program|software|work)|then|those|to|treaty"
+)
+#: The beginning of a line of plain words that says whose the copyright is.
+_HOLDER = rf"(?:portions )?(?:(?:copyright|c)(?: (?:copyright|c|by|[0-9]{{4}})\b)+|copyright (?!(?:{_SENTENCE_WORDS})\b)\w)"
+_COPYRIGHT_LINE = rf"^(?:all rights reserved$|{_HOLDER})"
+#: A copyright line with the lines up to the next empty one, over which a long list of holders runs.
+_COPYRIGHT_PARAGRAPH = rf"(?m)^ ?{_HOLDER}[^\n]*+(?:\n ?[^\n ][^\n]*+)*+"
 
 
 def known_licences() -> dict[str, str]:
@@ -75,31 +83,48 @@ def _with(value: Column, build: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), build), 1)
 
 
-def _one_spelling(words: Column) -> Column:
+def _one_spelling(words: Column, spellings: Mapping[str, str]) -> Column:
     """Plain words with equivalent spellings replaced; few texts hold one, the others only get searched."""
     same, any_word = words, F.lit(False)
-    for word, plain in EQUIVALENT_WORDS.items():
+    for word, plain in spellings.items():
         same = F.regexp_replace(same, rf"\b{word}\b", plain)
         any_word = any_word | words.contains(word)
     return F.when(any_word, same).otherwise(words)
 
 
+def _own_lines(words: Column) -> Column:
+    """The lines of plain words that have a word and aren't copyright lines."""
+    lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(_COPYRIGHT_LINE))
+
+
 def unit_digests(text: Column) -> Column:
-    """Digests of a text's canonical forms: of the whole text, then of each of its lines.
+    """Digests of a text's canonical forms, as (whole, digest): of the whole text, then of each of its lines.
 
-    Lines without a word and copyright lines are left out.
+    Lines without a word and copyright lines are left out.  As holders may run
+    over several lines, a text with a copyright line has a second whole form,
+    without the paragraphs that begin with one.
     """
     plain = F.regexp_replace(F.lower(F.replace(text, F.lit("©"), F.lit(" c "))), r"[^\p{L}\p{N}\n]+", " ")
-    lines = F.transform(F.split(_with(plain, _one_spelling), "\n"), lambda line: F.trim(line))
-    kept = F.filter(lines, lambda line: (line != "") & ~line.rlike(_COPYRIGHT_LINE))
-    return _with(kept, lambda own: F.transform(F.concat(F.array(F.array_join(own, " ")), own), lambda words: F.sha2(words, 256)))
+    unit = lambda whole, words: F.struct(F.lit(whole).alias("whole"), F.sha2(words, 256).alias("digest"))
+    # Two words that a line break kept apart stand together now.
+    pairs = {word: plain for word, plain in EQUIVALENT_WORDS.items() if " " in word}
+    joined = lambda lines: _with(F.array_join(lines, " "), lambda words: _one_spelling(words, pairs))
+    whole = lambda lines: F.array(unit(True, joined(lines)))
+
+    def digests(words: Column) -> Column:
+        units = _with(_own_lines(words), lambda own: F.concat(whole(own), F.transform(own, lambda line: unit(False, line))))
+        without_holders = F.regexp_replace(words, _COPYRIGHT_PARAGRAPH, "")
+        return F.when(words.rlike(rf"(?m)^ ?{_HOLDER}"), F.concat(units, whole(_own_lines(without_holders)))).otherwise(units)
+
+    return _with(_with(plain, lambda words: _one_spelling(words, EQUIVALENT_WORDS)), digests)
 
 
 def known_digests(spark: SparkSession, licences: Mapping[str, str]) -> DataFrame:
     """One row per distinct digest of the given licence texts: digest, licence."""
     rows = [F.struct(F.lit(text).alias("text"), F.lit(name).alias("licence")) for text, name in licences.items()]
     table = spark.range(1).select(F.explode(F.array(*rows)).alias("known")).select("known.*")
-    whole = F.element_at(unit_digests(F.col("text")), 1)
+    whole = F.element_at(unit_digests(F.col("text")), 1)["digest"]
     return table.groupBy(whole.alias("digest")).agg(F.min("licence").alias("licence"))
 
 
@@ -113,10 +138,10 @@ def licence_scan(
     match nothing; rows that repeat a key are counted together.
     """
     known = known_digests(docs.sparkSession, known_licences() if licences is None else licences)
-    units = docs.select(F.col(key).alias("key"), F.posexplode(unit_digests(F.col(text))).alias("place", "found"))
+    units = docs.select(F.col(key).alias("key"), F.explode(unit_digests(F.col(text))).alias("unit"))
     # A digest that can't be NULL keeps the join from computing it twice.
-    units = units.withColumn("digest", F.coalesce("found", F.lit("")))
+    units = units.select("key", "unit.whole", F.coalesce("unit.digest", F.lit("")).alias("digest"))
     found = units.join(known, "digest").groupBy("key", "licence")
     return found.agg(
-        F.max(F.col("place") == 0).alias("whole_text"), F.count(F.when(F.col("place") > 0, 1)).alias("n_lines")
+        F.max("whole").alias("whole_text"), F.count(F.when(~F.col("whole"), 1)).alias("n_lines")
     ).withColumnRenamed("key", key)
