@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 ORDER = 4
 #: Training texts per language, at most.
 SAMPLE_TEXTS = 250
-BLOCK_BYTES = 2 << 20
+#: Characters scored together, and bytes whose contexts are looked up at once: a text of any length takes bounded memory.
+BATCH_CHARS = 2 << 20
+BLOCK_BYTES = 1 << 18
 UNKNOWN = "und"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,35 +78,49 @@ class LanguageModel:
     escapes: list[tuple[GramTable, np.ndarray]]
 
 
-def _bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased texts behind ORDER blanks each, and where each begins."""
-    encoded = [b" " * ORDER + t.lower().encode("utf-8", "surrogatepass") for t in texts]
-    starts = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int64)
-    return np.frombuffer(b"".join(encoded), dtype=np.uint8), starts
+def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the lower-cased texts with its ORDER predecessors, as one number, and the place of its text.
 
-
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The byte at each position with its ORDER predecessors, as one number."""
-    gram = np.zeros(len(data), dtype=np.uint64)
-    for back in range(ORDER, -1, -1):
-        gram[ORDER:] = (gram[ORDER:] << np.uint64(8)) | data[ORDER - back : len(data) - back]
-    return gram
-
-
-def fit_languages(texts: dict[str, list[str]]) -> LanguageModel:
-    """Count contexts of every length up to ORDER in each language's texts."""
-    languages = sorted(texts)
+    Texts have ORDER blanks before them.  They come in blocks of BLOCK_BYTES.
+    """
+    joined, begins = bytearray(), []
+    for text in texts:
+        begins.append(len(joined))
+        joined += b" " * ORDER
+        joined += text.lower().encode("utf-8", "surrogatepass")
+    data, begins = np.frombuffer(joined, dtype=np.uint8), np.array(begins, dtype=np.int64)
+    for begin in range(ORDER, len(data), BLOCK_BYTES):
+        end = min(begin + BLOCK_BYTES, len(data))
+        gram = np.zeros(end - begin, dtype=np.uint64)
+        for back in range(ORDER, -1, -1):
+            gram = (gram << np.uint64(8)) | data[begin - back : end - back]
+        place = np.arange(begin, end)
+        owner = np.searchsorted(begins, place, side="right") - 1
+        own = place - begins[owner] >= ORDER
+        yield gram[own], owner[own]
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of their times."""
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place, weights=times, minlength=len(found))
+
+
+def count_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of some texts and how often each occurs."""
+    blocks = [np.unique(gram, return_counts=True) for gram, _ in _grams(texts)]
+    if not blocks:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    return _summed(*map(np.concatenate, zip(*blocks)))
+
+
+def fit_languages(grams: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModel:
+    """The model of each language's ``count_grams``, for contexts of every length up to ORDER."""
+    languages = sorted(grams)
     if not languages:
         return LanguageModel([], [], [])
-    counts: list[list[tuple[np.ndarray, np.ndarray]]] = []
-    for language in languages:
-        data, starts = _bytes(texts[language])
-        own = np.ones(len(data), dtype=bool)
-        for k in range(ORDER):
-            own[np.minimum(starts[:-1] + k, len(data) - 1)] = False
-        full = _grams(data)[own] if len(data) else np.zeros(0, np.uint64)
-        by_order = [np.unique(full & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(ORDER + 1)]
-        counts.append(by_order)
+    last = lambda full, k: full & np.uint64((1 << 8 * (k + 1)) - 1)
+    counts = [[_summed(last(full, k), times) for k in range(ORDER + 1)] for full, times in map(grams.get, languages)]
     codes: list[tuple[GramTable, np.ndarray]] = []
     escapes: list[tuple[GramTable, np.ndarray]] = []
     for k in range(ORDER + 1):
@@ -130,24 +146,30 @@ def fit_languages(texts: dict[str, list[str]]) -> LanguageModel:
 
 def code_lengths(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Bits that each text takes in each language; one row per text."""
-    data, starts = _bytes(texts)
-    gram, total = _grams(data), np.zeros((len(data), len(model.languages)), dtype=np.float32)
-    left = np.ones(len(data), dtype=bool)
-    for k in range(ORDER):
-        left[starts[:-1] + k] = False
-    left = np.flatnonzero(left)
+    total = np.zeros((len(texts), len(model.languages)))
+    for gram, owner in _grams(texts):
+        if len(gram):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            total[owner[first]] += np.add.reduceat(_byte_costs(gram, model), first, axis=0, dtype=np.float64)
+    return total
+
+
+def _byte_costs(gram: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Bits of each byte in each language, after the ORDER bytes before it."""
+    cost = np.zeros((len(gram), len(model.languages)), dtype=np.float32)
+    left = np.arange(len(gram))
     for k in range(ORDER, -1, -1):
         own = gram[left] & np.uint64((1 << 8 * (k + 1)) - 1)
         table, bits = model.codes[k]
         row = table.rows(own)
         known = row >= 0
-        total[left[known]] += bits[row[known]]
+        cost[left[known]] += bits[row[known]]
         left, own = left[~known], own[~known]
         table, bits = model.escapes[k]
         row = table.rows(own >> np.uint64(8))
-        total[left[row >= 0]] += bits[row[row >= 0]]
-    total[left] += 8.0
-    return np.add.reduceat(total, starts[:-1], axis=0, dtype=np.float64)
+        cost[left[row >= 0]] += bits[row[row >= 0]]
+    cost[left] += 8.0
+    return cost
 
 
 def learn_languages(
@@ -155,21 +177,26 @@ def learn_languages(
 ) -> LanguageModel:
     """Learn from at most ``sample_texts`` documents per language, those with the smallest hashed keys.
 
-    Rows with a NULL text or language teach nothing.
+    Rows with a NULL text or language teach nothing.  The texts are counted
+    where they are; only the counts are gathered.
     """
     order = Window.partitionBy("lang").orderBy("draw", "key")
-    named = docs.select(
-        F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.xxhash64(F.lit(5), F.col(key)).alias("draw")
-    )
-    chosen = named.where("lang IS NOT NULL").withColumn("place", F.row_number().over(order))
+    rows = docs.select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
+    rows = rows.where("lang IS NOT NULL AND text IS NOT NULL")
+    named = rows.select("key", "lang", F.xxhash64(F.lit(5), F.col("key")).alias("draw"))
     # At most sample_texts keys per language, so small enough to broadcast.
-    chosen = chosen.where(F.col("place") <= sample_texts).select("key").distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-    rows = texts.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "key", "left_semi")
-    found: dict[str, list[str]] = {}
-    for row in rows.select("lang", "text").toLocalIterator():
-        found.setdefault(row["lang"], []).append(row["text"])
-    return fit_languages(found)
+    chosen = named.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts).select("key").distinct()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for language, texts in batch.groupby("lang")["text"]:
+                found, times = count_grams(texts.tolist())
+                yield pd.DataFrame({"lang": language, "gram": found.astype(np.int64), "times": times.astype(np.int64)})
+
+    counted = rows.join(F.broadcast(chosen), "key", "left_semi").select("lang", "text")
+    counted = counted.mapInPandas(count, "lang STRING, gram BIGINT, times BIGINT").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    by_language = counted.toArrow().to_pandas().groupby("lang")
+    return fit_languages({name: (own["gram"].to_numpy(np.uint64), own["times"].to_numpy(float)) for name, own in by_language})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", keep: dict[str, str] | None = None) -> DataFrame:
@@ -194,7 +221,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             begin, size = 0, 0
             for n, i in enumerate(usable, 1):
                 size += len(texts[i])
-                if known.languages and (size >= BLOCK_BYTES or n == len(usable)):
+                if known.languages and (size >= BATCH_CHARS or n == len(usable)):
                     some = usable[begin:n]
                     bits = code_lengths([texts[j] for j in some], known)
                     best = bits.argmin(axis=1)

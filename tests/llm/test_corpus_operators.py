@@ -293,7 +293,7 @@ def test_languages_are_told_apart(spark):
 
 def test_code_lengths_sum_to_probabilities():
     """All continuations of a context together are at most as probable as a sure event."""
-    model = language.fit_languages({"x": ["abab abba", "aabb"]})
+    model = language.fit_languages({"x": language.count_grams(["abab abba", "aabb"])})
     base = language.code_lengths(["ab"], model)[0, 0]
     longer = [language.code_lengths(["ab" + chr(c)], model)[0, 0] - base for c in range(32, 127) if not chr(c).isupper()]
     assert sum(2.0**-bits for bits in longer) <= 1 + 1e-6
