@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.time import batch_date_of
+from encore.functions.time import MICROS_PER_DAY, batch_date_of
 from encore.operators import quality
 from encore.sources import plays as src
 
@@ -43,7 +43,8 @@ def merge_deliveries(incoming: DataFrame, table_dir: str) -> None:
     Files that are registered already, as in a replayed batch, change nothing.
     """
     merge_id = uuid.uuid4().hex
-    files = quality.file_summary(incoming).select(quality.delivery_name().alias("delivery"), *COPY)
+    # By name and time, as one name may land more than once.
+    files = incoming.select(quality.delivery_name().alias("delivery"), *COPY).distinct()
     known = _landed_files(incoming.sparkSession, table_dir)
     lines = incoming
     if known is not None:
@@ -64,8 +65,24 @@ def merge_deliveries(incoming: DataFrame, table_dir: str) -> None:
     files.write.parquet(f"{table_dir}/files/merge_id={merge_id}")
 
 
-def read_delivery_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest clean plays of each delivery (delivery, line_no, file_name, user_id, song_id, rating)."""
+def merge_by_arrival(landed: DataFrame, table_dir: str, staging_dir: str) -> None:
+    """Merge landed play lines one UTC day of arrival at a time, oldest first, as a daily job would.
+
+    The lines are staged in one folder per day first, so each merge reads only its own.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / MICROS_PER_DAY).cast("int"))
+    landed.withColumn("day", day).write.partitionBy("day").parquet(staging_dir)
+    staged = landed.sparkSession.read.schema(f"{src.PLAY_LINES_SCHEMA}, day DATE").parquet(staging_dir)
+    days = [row["day"] for row in staged.select("day").distinct().orderBy("day").collect()]
+    for wave in [staged.where(F.col("day") == day) for day in days] or [staged]:
+        merge_deliveries(wave.drop("day"), table_dir)
+
+
+def read_delivery_table(spark: SparkSession, table_dir: str, *more: str) -> DataFrame:
+    """The latest clean plays of each delivery: delivery, line_no, file_name, user_id, song_id, rating.
+
+    ``more`` names further stored columns; a filter on ``batch_date`` then reads only those dates.
+    """
     files = spark.read.schema(FILES_SCHEMA).parquet(f"{table_dir}/files")
     latest = files.groupBy("delivery").agg(F.max(F.struct("landed_at", "file_name")).alias("latest"))
     superseded = files.join(latest, "delivery").where(F.struct("landed_at", "file_name") != F.col("latest"))
@@ -73,5 +90,5 @@ def read_delivery_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return (
         plays.join(files.select("merge_id").distinct(), "merge_id", "left_semi")
         .join(superseded.select(*COPY), COPY, "left_anti")
-        .select("delivery", "line_no", "file_name", "user_id", "song_id", "rating")
+        .select("delivery", "line_no", "file_name", "user_id", "song_id", "rating", *more)
     )

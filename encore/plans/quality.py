@@ -141,12 +141,11 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     an anti join on the superseded files only, a list as small as the number
     of resends, so the lines themselves are not shuffled to find them.
     """
-    files = quality.file_summary(lines).withColumn("delivery", quality.delivery_name())
-    winners = files.groupBy("delivery").agg(
-        F.max(F.struct("landed_at", "file_name")).getField("file_name").alias("winner")
-    )
-    superseded = files.join(winners, "delivery").where(F.col("file_name") != F.col("winner")).select("file_name")
-    kept = lines.join(superseded, "file_name", "left_anti")
+    copy = ["landed_at", "file_name"]
+    files = lines.select(quality.delivery_name().alias("delivery"), *copy).distinct()
+    winners = files.groupBy("delivery").agg(F.max(F.struct(*copy)).alias("winner"))
+    superseded = files.join(winners, "delivery").where(F.struct(*copy) != F.col("winner")).select(*copy)
+    kept = lines.join(superseded, copy, "left_anti")
     classified = src.classify_play_lines(kept).where(F.col("clean"))
     return classified.withColumn("delivery", quality.delivery_name())
 
@@ -165,6 +164,18 @@ def plays_resend_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
     return conform(read_delivery_table(spark, f"{target}/plays"), RESEND_MERGE_COLUMNS)
 
 
+def plays_delivery_upsert_state(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The delivery-keyed plays table after merging the landed files one day of arrival at a time.
+
+    It equals the table that ``plays_resend_merge`` builds in one go.
+    """
+    from encore.plans.deliveries import merge_by_arrival, read_delivery_table
+
+    target = output_dir(spark, "plays_delivery_upsert_state", out_dir)
+    merge_by_arrival(_lines(spark, tables_dir, heavy=True), f"{target}/plays", f"{target}/landed")
+    return conform(read_delivery_table(spark, f"{target}/plays"), RESEND_MERGE_COLUMNS)
+
+
 def latest_delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows ``plays_resend_merge`` keeps, computed without writing."""
     return conform(latest_deliveries(_lines(spark, tables_dir)), RESEND_MERGE_COLUMNS)
@@ -239,10 +250,10 @@ WHERE NOT ((parsed AND csv_user IS NOT DISTINCT FROM user_id AND csv_rating IS N
 """
 
 PLAYS_RESEND_MERGE_SQL = f"""
-WITH files AS (SELECT file_name, max(landed_at) AS landed_at,
-                      regexp_replace(file_name, '-resend(\\.csv)$', '\\1') AS delivery
-               FROM play_lines GROUP BY file_name),
-     winners AS (SELECT delivery, arg_max(file_name, (landed_at, file_name)) AS file_name FROM files GROUP BY delivery)
+WITH files AS (SELECT DISTINCT file_name, landed_at, regexp_replace(file_name, '-resend(\\.csv)$', '\\1') AS delivery
+               FROM play_lines),
+     winners AS (SELECT delivery, max({{'landed_at': landed_at, 'file_name': file_name}}) AS latest FROM files GROUP BY delivery)
 SELECT w.delivery, c.line_no, c.file_name, c.user_id, c.song_id, c.rating
-FROM ({src.CLEAN_PLAYS_SQL}) c JOIN winners w ON c.file_name = w.file_name
+FROM ({src.CLEAN_PLAYS_SQL}) c
+JOIN winners w ON c.file_name = w.latest.file_name AND c.landed_at = w.latest.landed_at
 """

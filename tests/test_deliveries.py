@@ -1,7 +1,7 @@
 """Delivery upserts: later copies replace earlier ones, batch after batch."""
 
 from conftest import lines_df
-from encore.plans.deliveries import merge_deliveries, read_delivery_table
+from encore.plans.deliveries import merge_by_arrival, merge_deliveries, read_delivery_table
 from encore.plans.quality import latest_deliveries
 
 A = "landing/plays/dt=2026-09-01/plays-w000-00001.csv"
@@ -93,3 +93,22 @@ def test_undated_files_survive_later_merges(spark, scratch):
     new = _file(spark, "new.csv", ["1,2,4"], "2026-09-03 01:00:00")
     merge_deliveries(new.unionByName(_file(spark, "dt=2026-09-01/b.csv", ["1,2,5"], "2026-09-03 01:00:00")), table)
     assert _ratings(spark, table) == [("b.csv", 5), ("new.csv", 4), ("old.csv", 3)]
+
+
+def test_one_name_landing_twice_in_a_merge_counts_once(spark, scratch):
+    first = _file(spark, "dt=2026-09-01/a.csv", ["1,2,3", "1,2,4"], "2026-09-02 01:00:00")
+    both = first.unionByName(_file(spark, "dt=2026-09-01/a.csv", ["1,2,5"], "2026-09-03 01:00:00"))
+    merge_deliveries(both, f"{scratch}/table")
+    assert _ratings(spark, f"{scratch}/table") == [("a.csv", 5)]
+    assert [r["rating"] for r in latest_deliveries(both).collect()] == [5]
+
+
+def test_merging_by_day_of_arrival_equals_one_merge(spark, scratch):
+    landed = _file(spark, "dt=2026-09-01/a.csv", ["1,2,3"], "2026-09-02 23:59:59")
+    for name, value, at in [("a-resend.csv", "1,2,4", "2026-09-03 00:00:00"), ("b.csv", "bad", "2026-09-05 00:00:00")]:
+        landed = landed.unionByName(_file(spark, f"dt=2026-09-01/{name}", [value], at))
+    merge_by_arrival(landed, f"{scratch}/table", f"{scratch}/landed")
+    assert _ratings(spark, f"{scratch}/table") == [("a-resend.csv", 4)]
+    assert spark.read.parquet(f"{scratch}/landed").select("day").distinct().count() == 3
+    merge_by_arrival(landed.limit(0), f"{scratch}/empty", f"{scratch}/none-landed")
+    assert read_delivery_table(spark, f"{scratch}/empty").count() == 0

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from encore.plans import catalog, images, plays, quality, recommend, text
+from encore.plans import catalog, charts, images, plays, quality, recommend, text
 
 CASES = [
     (plays.plays_load_counts, plays.PLAYS_LOAD_COUNTS_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (quality.clean_plays, quality.PLAYS_INGEST_SQL),
     (quality.plays_ingest, quality.PLAYS_INGEST_SQL),
     (quality.plays_resend_merge, quality.PLAYS_RESEND_MERGE_SQL),
+    (quality.plays_delivery_upsert_state, quality.PLAYS_RESEND_MERGE_SQL),
+    (charts.weekly_song_chart, charts.WEEKLY_SONG_CHART_SQL),
     (quality.latest_delivery_rows, quality.PLAYS_RESEND_MERGE_SQL),
     (recommend.song_mean_baseline_rmse, recommend.SONG_MEAN_BASELINE_RMSE_SQL),
     (catalog.catalog_ingest, catalog.CATALOG_INGEST_SQL),
