@@ -1,5 +1,5 @@
 """Jobs that compare product images: look-alike search, classification against a
-support set, and standardised model input.
+support set, standardised model input, and a train split without test photos.
 
 Every file that a job needs is decoded once into a few numbers per image; all
 comparing is done on those.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import features
 from encore.operators import images as img
+from encore.operators.near_photos import near_copies
 from encore.operators.nearest import nearest_points
 from encore.plans.common import conform, materialize, output_dir
 from encore.plans.images import catalog_rows, image_files
@@ -91,3 +92,28 @@ def standardised_examples(spark: SparkSession, tables_dir: str, out_dir: str | N
         img.transform_images(examples, features.standardiser(statistics), as_float=True),
         "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, label INT, height INT, width INT, pixels ARRAY<FLOAT>",
     )
+
+
+def train_without_leaks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The train split without photos that another split holds, under the same id or as a near copy.
+
+    Writes '<out>/train', the rows that stay, and '<out>/removed', the others
+    with the reason (same_image or near_copy) and a photo that they match;
+    returns the rows that stay.
+    """
+    target = output_dir(spark, "train_without_leaks", out_dir)
+    rows = catalog_rows(spark, tables_dir)
+    in_train = F.col("split") == "train"
+    held_out = rows.where(~in_train).select("image_id").distinct()
+    own = rows.where(in_train).select("image_id").distinct().join(held_out, "image_id", "left_anti")
+    photos = lambda ids: img.decoded_images(img.decode_images(features.files_of(image_files(spark, tables_dir), ids)))
+    same = held_out.select("image_id", F.col("image_id").alias("match_id"), F.lit("same_image").alias("reason"))
+    near = near_copies(photos(own), photos(held_out)).withColumn("reason", F.lit("near_copy"))
+    leaks = materialize(same.unionByName(near), "leaked-photos")
+    train = rows.where(in_train)
+    train.join(leaks, "image_id").write.mode("overwrite").parquet(f"{target}/removed")
+    train.join(leaks, "image_id", "left_anti").write.mode("overwrite").parquet(f"{target}/train")
+    return conform(
+        spark.read.schema(train.schema).parquet(f"{target}/train"),
+        "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, article_type_id INT, article_type_name STRING, category_id INT",
+    )
