@@ -1,5 +1,6 @@
 """Jobs that compare product images: look-alike search, classification against a
-support set, standardised model input, and a train split without test photos.
+support set or by a trained model, standardised model input, and a train split
+without test photos.
 
 Every file that a job needs is decoded once into a few numbers per image; all
 comparing is done on those.
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import features
+from encore.operators import classifier, features
 from encore.operators import images as img
 from encore.operators.near_photos import near_copies
 from encore.operators.nearest import nearest_points
@@ -94,6 +95,34 @@ def standardised_examples(spark: SparkSession, tables_dir: str, out_dir: str | N
     )
 
 
+def article_type_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a model that tells article types from photos and classify the main test split with it.
+
+    Writes '<out>/model', '<out>/predictions' and '<out>/accuracy', the share
+    of correct predictions per label and, where label is NULL, over all.
+    Returns the predictions.
+    """
+    target = output_dir(spark, "article_type_classifier", out_dir)
+    rows = catalog_rows(spark, tables_dir).where(F.col("split").isin("train", "main_test"))
+    rows = rows.select("split", "file_name", "row_no", "image_id", F.col("article_type_id").alias("label"))
+    photos = img.decoded_images(img.decode_images(features.files_of(image_files(spark, tables_dir), rows)))
+    colours = photos.select("image_id", classifier.quarter_colours_udf("rgb", "height", "width").alias("features"))
+    examples = materialize(rows.join(colours, "image_id"), "photo-colours")
+
+    classifier.fit_classes(examples.where(F.col("split") == "train")).write.mode("overwrite").parquet(f"{target}/model")
+    model = spark.read.schema(classifier.MODEL_COLUMNS).parquet(f"{target}/model")
+    predictions = conform(
+        classifier.classify(examples.where(F.col("split") == "main_test"), model),
+        "file_name STRING, row_no BIGINT, image_id BIGINT, label INT, predicted INT, probability DOUBLE",
+    )
+    predictions.write.mode("overwrite").parquet(f"{target}/predictions")
+    written = spark.read.schema(predictions.schema).parquet(f"{target}/predictions")
+    correct = F.avg(F.coalesce(F.col("predicted") == F.col("label"), F.lit(False)).cast("double"))
+    accuracy = written.where(F.col("label").isNotNull()).rollup("label")
+    accuracy.agg(F.count(F.lit(1)).alias("rows"), correct.alias("correct_share")).write.mode("overwrite").parquet(f"{target}/accuracy")
+    return written
+
+
 def train_without_leaks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The train split without photos that another split holds, under the same id or as a near copy.
 

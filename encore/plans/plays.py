@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators import approx, ratings
+from encore.operators import approx, ratings, similar
 from encore.operators.quality import daily_plays_by_batch_date as daily_by_batch
 from encore.plans.common import conform, table_path
 from encore.sources import plays as src
@@ -174,6 +174,14 @@ def repeated_pair_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def similar_songs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For every song the ``k`` songs that most share its raters, to suggest what else to play."""
+    return conform(
+        similar.similar_songs(rating_split_assignment(spark, tables_dir), k),
+        "song_id INT, rank INT, similar_id INT, common_raters BIGINT, similarity DOUBLE",
+    )
+
+
 def cold_start_drop(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Test plays whose user and song both occur in the training part.
 
@@ -316,6 +324,19 @@ SELECT user_id, song_id, CAST(count(*) AS BIGINT) AS ratings,
 FROM ({src.SPLIT_PLAYS_SQL}) GROUP BY user_id, song_id HAVING count(*) >= 2
 """
 
+SIMILAR_SONGS_SQL = f"""
+WITH rated AS (SELECT DISTINCT user_id, song_id FROM ({src.SPLIT_PLAYS_SQL})),
+     raters AS (SELECT song_id, count(*) AS n FROM rated GROUP BY song_id),
+     pairs AS (SELECT a.song_id, b.song_id AS similar_id, count(*) AS common_raters
+               FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.song_id <> b.song_id
+               GROUP BY a.song_id, b.song_id HAVING count(*) >= 2),
+     scored AS (SELECT p.*, CAST(common_raters AS DOUBLE) / (x.n + y.n - common_raters) AS similarity
+                FROM pairs p JOIN raters x ON x.song_id = p.song_id JOIN raters y ON y.song_id = p.similar_id)
+SELECT song_id, CAST(rank AS INT) AS rank, similar_id, common_raters, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY similarity DESC, similar_id) AS rank FROM scored)
+WHERE rank <= 10
+"""
+
 COLD_START_DROP_SQL = f"""
 WITH sides AS ({src.SPLIT_PLAYS_SQL})
 SELECT file_name, line_no, user_id, song_id, rating FROM sides t

@@ -31,6 +31,7 @@ CASES = [
     (plays.top_users_by_plays, plays.TOP_USERS_BY_PLAYS_SQL),
     (plays.rating_split_assignment, plays.RATING_SPLIT_ASSIGNMENT_SQL),
     (plays.repeated_pair_ratings, plays.REPEATED_PAIR_RATINGS_SQL),
+    (plays.similar_songs, plays.SIMILAR_SONGS_SQL),
     (plays.cold_start_drop, plays.COLD_START_DROP_SQL),
     (plays.heavy_hitter_songs, plays.HEAVY_HITTER_SONGS_SQL),
     (plays.daily_plays_by_batch_date, plays.DAILY_PLAYS_BY_BATCH_DATE_SQL),
