@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.images import decode_images, decoded_images
+from encore.operators.images import decoded_images
 from encore.operators.nearest import euclidean
+from encore.operators.photos import decode_photos
 from encore.sources.images import image_path_for
 
 CHANNELS = ["red", "green", "blue"]
@@ -50,7 +51,7 @@ def files_of(files: DataFrame, rows: DataFrame, img_dir: str = "images") -> Data
 
 def channel_totals(files: DataFrame) -> DataFrame:
     """Per decodable file: image_id, pixels, and each channel's sum and sum of squares, as whole numbers."""
-    images = decoded_images(decode_images(files))
+    images = decoded_images(decode_photos(files))
     return images.select("image_id", _channel_totals("rgb").alias("t")).select("image_id", "t.*")
 
 

@@ -8,6 +8,8 @@ know JPEG and interlacing.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql.types import BooleanType
 from encore.functions.png import is_whole_png
 from encore.operators.image_source import bgr_to_rgb_udf
 from encore.operators.images import DECODED_TYPE, decode_images
+from encore.plans.common import output_dir
 from encore.sources.images import image_id_of
 
 JPEG_START, PNG_START = "FFD8FF", "89504E470D0A1A0A"
@@ -45,41 +48,56 @@ def photo_format(content="content"):
     return F.when(start.startswith(JPEG_START), "jpeg").when(start == PNG_START, "png")
 
 
-def decode_photos(files: DataFrame, folder: str) -> DataFrame:
-    """Each file's path, image_id, format, status, size and RGB samples.
+def decode_photos(
+    files: DataFrame, folder: str | None = None, plain: Callable[[DataFrame], DataFrame] = decode_images
+) -> DataFrame:
+    """Each file's path, length, format, image_id and decoded fields, whatever kind of photo it is.
 
     ``status`` is 'ok', 'empty' or 'undecodable'; cut-off photos are
-    undecodable.  Sizes are as stored, orientation marks are ignored.
-    ``folder`` is a new one on shared storage for the photos that need a codec.
+    undecodable.  Sizes are as stored, orientation marks are ignored.  Photos
+    that need a codec are written to a new folder inside ``folder`` (by default
+    the session's shared folder); without such photos nothing is written.
+    ``plain`` handles all other files: ``check_images`` leaves out the samples.
     """
-    kind = photo_format()
+    spark, kind = files.sparkSession, photo_format()
     # The 29th byte of a PNG tells whether it is interlaced.
     interlaced = (kind == "png") & (F.hex(F.substring("content", 29, 1)) == "01")
     coded = F.coalesce((kind == "jpeg") | interlaced, F.lit(False))
-    columns = ["path", "image_id", "format", *[f for f in DECODED_TYPE.names if f != "detail"]]
-    own = decode_images(files.where(~coded).withColumn("format", kind)).select(*columns)
-
-    photos = files.where(coded).select("path", kind.alias("format"), _is_whole("content").alias("whole"), "content")
-    photos.where("whole").select(
-        F.concat_ws(":", "format", "path").alias("photo"), F.col("content").cast("string").alias("value")
-    ).write.partitionBy("photo").text(folder)  # the line break at the end of each file does no harm
-    cut = files.where(coded).where(~_is_whole("content")).select("path", kind.alias("format"))
-    cut = cut.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in DECODED_TYPE.fields if f.name not in ("status", "detail")])
-    cut = cut.withColumns({"image_id": image_id_of("path"), "status": F.lit("undecodable")}).select(*columns)
-    everything = own.unionByName(cut)
-    spark = files.sparkSession
-    if spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").isEmpty():
+    own = plain(files.where(~coded).withColumn("format", kind))
+    fields = [f for f in DECODED_TYPE.fields if f.name in own.columns]
+    columns = ["path", "length", "image_id", "format", *[f.name for f in fields]]
+    own, photos = own.select(*columns), files.where(coded)
+    if photos.isEmpty():
+        return own
+
+    photos = photos.select("path", "length", image_id_of("path").alias("image_id"), kind.alias("format"), "content")
+    target = f"{folder or output_dir(spark, 'coded-photos')}/{uuid.uuid4().hex}"
+    name = F.concat_ws(":", "format", "length", "path").alias("photo")
+    # The line break at the end of each file does no harm.
+    whole = photos.where(_is_whole("content")).select(name, F.col("content").cast("string").alias("value"))
+    whole.write.partitionBy("photo").text(target)
+    known = {"status": F.lit("undecodable"), "detail": F.lit("cut off")}
+    values = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+    everything = own.unionByName(photos.where(~_is_whole("content")).select(*columns[:4], *values))
+    if spark.read.format("binaryFile").option("recursiveFileLookup", True).load(target).select("path").isEmpty():
         return everything  # an empty folder doesn't name its column
-    read = spark.read.format("image").option("dropInvalid", False).load(folder)
-    path, ok = F.regexp_replace("photo", "^[a-z]+:", ""), F.col("image.height") > 0
+
+    read = spark.read.format("image").option("dropInvalid", False).load(target)
+    path, ok = F.regexp_replace("photo", "^[a-z]+:[0-9]*:", ""), F.col("image.height") > 0
+    known = {
+        "status": F.when(ok, "ok").otherwise("undecodable"),
+        "detail": F.when(~ok, "no codec can read it"),
+        "height": F.when(ok, F.col("image.height")),
+        "width": F.when(ok, F.col("image.width")),
+        "source_channels": F.when(ok, F.col("image.nChannels")),
+        "rgb": F.when(ok, bgr_to_rgb_udf("image.data", "image.nChannels")),
+    }
+    part = lambda n: F.split_part("photo", F.lit(":"), F.lit(n))
     decoded = read.select(
         path.alias("path"),
+        part(2).cast("bigint").alias("length"),
         image_id_of(path).alias("image_id"),
-        F.split_part("photo", F.lit(":"), F.lit(1)).alias("format"),
-        F.when(ok, "ok").otherwise("undecodable").alias("status"),
-        F.when(ok, F.col("image.height")).alias("height"),
-        F.when(ok, F.col("image.width")).alias("width"),
-        F.when(ok, F.col("image.nChannels")).alias("source_channels"),
-        F.when(ok, bgr_to_rgb_udf("image.data", "image.nChannels")).alias("rgb"),
+        part(1).alias("format"),
+        *[known[f.name].alias(f.name) for f in fields],
     )
     return everything.unionByName(decoded)

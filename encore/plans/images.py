@@ -42,11 +42,11 @@ def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return img.decode_images(image_files(spark, tables_dir))
+    return decode_photos(image_files(spark, tables_dir))
 
 
 def checked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return img.check_images(image_files(spark, tables_dir))
+    return decode_photos(image_files(spark, tables_dir), plain=img.check_images)
 
 
 def write_decoded_images(files: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -56,7 +56,7 @@ def write_decoded_images(files: DataFrame, out_dir: str) -> tuple[str, str]:
     though two tables are written from it.
     """
     staging = f"{out_dir}/_decoded"
-    img.decode_images(files).write.mode("overwrite").parquet(staging)
+    decode_photos(files, f"{out_dir}/_coded").write.mode("overwrite").parquet(staging)
     spark = files.sparkSession
     staged = spark.read.parquet(staging)
     images_path = f"{out_dir}/images"
@@ -74,7 +74,7 @@ def image_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def decoded_image_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The image table of ``image_ingest`` computed without writing."""
+    """The image table of ``image_ingest`` without writing it."""
     return conform(img.decoded_images(decoded(spark, tables_dir)), DECODED_COLUMNS)
 
 
@@ -130,7 +130,7 @@ def _examples(spark: SparkSession, tables_dir: str, rows: DataFrame, label_col:
     on_missing = "fail" if strict else "drop"
     # Only files that some row needs are decoded.
     files = files_of(image_files(spark, tables_dir), rows)
-    return img.labelled_examples(rows, img.decode_images(files), label_col, on_missing)
+    return img.labelled_examples(rows, decode_photos(files), label_col, on_missing)
 
 
 def catalog_labelled_examples_table(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:

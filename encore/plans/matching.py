@@ -15,6 +15,7 @@ from encore.operators import classifier, features
 from encore.operators import images as img
 from encore.operators.near_photos import near_copies
 from encore.operators.nearest import nearest_points
+from encore.operators.photos import decode_photos
 from encore.plans.common import conform, materialize, output_dir
 from encore.plans.images import catalog_rows, image_files
 
@@ -88,7 +89,7 @@ def standardised_examples(spark: SparkSession, tables_dir: str, out_dir: str | N
     statistics = features.channel_statistics(train.join(totals, "image_id"))
     statistics.write.mode("overwrite").parquet(f"{target}/channel_statistics")
     statistics = spark.read.schema(statistics.schema).parquet(f"{target}/channel_statistics")
-    examples = img.labelled_examples(rows, img.decode_images(features.files_of(files, rows)))
+    examples = img.labelled_examples(rows, decode_photos(features.files_of(files, rows)))
     return conform(
         img.transform_images(examples, features.standardiser(statistics), as_float=True),
         "split STRING, file_name STRING, row_no BIGINT, image_id BIGINT, label INT, height INT, width INT, pixels ARRAY<FLOAT>",
@@ -105,7 +106,7 @@ def article_type_classifier(spark: SparkSession, tables_dir: str, out_dir: str |
     target = output_dir(spark, "article_type_classifier", out_dir)
     rows = catalog_rows(spark, tables_dir).where(F.col("split").isin("train", "main_test"))
     rows = rows.select("split", "file_name", "row_no", "image_id", F.col("article_type_id").alias("label"))
-    photos = img.decoded_images(img.decode_images(features.files_of(image_files(spark, tables_dir), rows)))
+    photos = img.decoded_images(decode_photos(features.files_of(image_files(spark, tables_dir), rows)))
     colours = photos.select("image_id", classifier.quarter_colours_udf("rgb", "height", "width").alias("features"))
     examples = materialize(rows.join(colours, "image_id"), "photo-colours")
 
@@ -135,7 +136,7 @@ def train_without_leaks(spark: SparkSession, tables_dir: str, out_dir: str | Non
     in_train = F.col("split") == "train"
     held_out = rows.where(~in_train).select("image_id").distinct()
     own = rows.where(in_train).select("image_id").distinct().join(held_out, "image_id", "left_anti")
-    photos = lambda ids: img.decoded_images(img.decode_images(features.files_of(image_files(spark, tables_dir), ids)))
+    photos = lambda ids: img.decoded_images(decode_photos(features.files_of(image_files(spark, tables_dir), ids)))
     same = held_out.select("image_id", F.col("image_id").alias("match_id"), F.lit("same_image").alias("reason"))
     near = near_copies(photos(own), photos(held_out)).withColumn("reason", F.lit("near_copy"))
     leaks = materialize(same.unionByName(near), "leaked-photos")

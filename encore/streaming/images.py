@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import images as img
+from encore.operators.photos import decode_photos
 from encore.streaming.sinks import read_batches, run_until_caught_up, write_batch
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -31,7 +32,7 @@ def ingest_image_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str):
     """Decode each batch of new files; append images and quarantine undecodable files."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = img.decode_images(batch).persist()
+        staged = decode_photos(batch, f"{out_dir}/coded").persist()
         try:
             write_batch(img.decoded_images(staged), f"{out_dir}/images", batch_id)
             write_batch(img.image_quarantine(staged), f"{out_dir}/quarantine", batch_id)

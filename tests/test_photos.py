@@ -67,6 +67,21 @@ def test_every_row_is_an_example_or_reported(spark, folder, scratch):
     assert missing == dict.fromkeys((11, 12, 13, 15, 16), "undecodable") | {14: "empty", 99: "missing"}
 
 
+def test_every_image_job_reads_them(spark, folder, scratch):
+    path, rows, photos = folder
+    table = {r.image_id: r for r in images.image_ingest(spark, path, scratch).collect()}
+    assert {i: (r.height, r.width) for i, r in table.items()} == {i: p.shape[:2] for i, (_, _, p) in photos.items()}
+    assert table[3].source_channels == 1 and table[4].rgb == photos[4][2].tobytes()
+    quarantine = {r.image_id: r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert quarantine == dict.fromkeys((11, 12, 13, 15, 16), "undecodable") | {14: "empty"}
+    counts = images.image_format_counts(spark, path).collect()
+    sizes = sum(r.length for r in images.image_files(spark, path).collect())
+    assert (sum(r.files for r in counts if r.status == "ok"), sum(r.bytes for r in counts)) == (len(photos), sizes)
+    missing = {r.image_id: r.reason for r in images.missing_images(spark, path).collect()}
+    assert missing == quarantine | {99: "missing"}
+    assert images.catalog_labelled_examples(spark, path, f"{scratch}/examples").count() == len(photos) + 1
+
+
 def test_strict_mode_fails(spark, folder, scratch):
     with pytest.raises(PySparkException):
         images.photo_folder_examples(spark, folder[0], scratch, strict=True)
