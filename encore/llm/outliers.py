@@ -33,6 +33,10 @@ WINDOW = 5
 STATISTICS = {"word_length": 0.1, "symbol_rate": 0.2, "repeat_share": 0.05, "upper_share": 0.05, "mark_rate": 0.1}
 #: Share of a group's documents that the estimates rest on.
 SUPPORT = 0.75
+#: Normal data's covariance over that of its nearest 75%: SUPPORT divided by
+#: P(X <= q), where X is chi-square with two more degrees of freedom than there
+#: are statistics and q is the SUPPORT quantile with as many as there are.
+WIDENING = 1.412
 STEPS = 3
 #: Groups below this size are judged together with the language's other small ones.
 MIN_GROUP = 100
@@ -130,7 +134,7 @@ def _estimates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             center = np.array(sums) / n
             spread = np.array(products).reshape(size, size) / n - np.outer(center, center)
             centers.append(center)
-            inverses.append(np.linalg.inv(spread + floor).ravel())
+            inverses.append(np.linalg.inv(WIDENING * spread + floor).ravel())
         yield pd.DataFrame({"group": batch["group"], "center": centers, "inverse": inverses})
 
 
