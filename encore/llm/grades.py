@@ -24,7 +24,11 @@ SAMPLE_ROWS = 12_000
 LEAST_DOCUMENTS = 8
 EPOCHS = 12
 BATCH = 64
+#: Step size of the first epoch.
+RATE = 0.5
 PENALTY = 1e-4
+#: Slope that a feature's weight must overcome, so that only telling features get one.
+SPARSITY = 1e-3
 
 
 def text_features(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -84,7 +88,7 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, seed: int = 7) ->
     rng = np.random.default_rng(seed)
     sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -50, 50)))
     for epoch in range(EPOCHS):
-        order, rate = rng.permutation(len(rows)), 0.1 / (1 + epoch / 4)
+        order, rate = rng.permutation(len(rows)), RATE / (1 + epoch / 4)
         for begin in range(0, len(order), BATCH):
             some = order[begin : begin + BATCH]
             counts = np.array([len(rows[i]) for i in some])
@@ -101,7 +105,9 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, seed: int = 7) ->
             slope = np.bincount(index, weights=by_score[owner], minlength=len(weights)) / len(some)
             slope += PENALTY * weights
             sums += slope**2
-            weights -= rate * slope / np.sqrt(sums)
+            step = rate / np.sqrt(sums)
+            weights -= step * slope
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
             gap = np.maximum(f_high - f_low, 1e-9)
             by_threshold = np.zeros(len(thresholds))
             np.add.at(by_threshold, np.minimum(target[some], len(thresholds) - 1), np.where(np.isinf(high), 0, -f_high * (1 - f_high) / gap))

@@ -65,7 +65,7 @@ def near_identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grade of every document: 0 junk, 1 readable but toxic, 2 good; selected if it is probably good.
+    """Grade of every document: 0 junk, 1 readable but toxic, 2 good; selected if good with a probability of 0.7 or more.
 
     Learned from the quality and toxicity marks in ``labels``.
     """
@@ -73,7 +73,7 @@ def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     grade = F.greatest(F.lit(0), 2 * F.col("quality") - F.col("toxic"))
     marks = _table(spark, tables_dir, "labels").where("quality IS NOT NULL AND toxic IS NOT NULL")
     model = learn_grades(docs, marks.withColumn("grade", grade))
-    return grade_documents(docs, model, least_grade=2)
+    return grade_documents(docs, model, least_grade=2, least_probability=0.7)
 
 
 def near_identical_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
