@@ -12,8 +12,11 @@ such link counts, none is estimated.
    overlap of a path with all sets at once, shared by everything below it, and
    leaves subtrees out whose remaining length can't reach the threshold.
 
-A group that is too large for one task is cut into blocks, and each pair of
-blocks is a task of its own.
+Passages that many texts quote can chain sets into a group that grows with the
+corpus.  A group that is too large for one task is therefore formed anew from
+the rarest n-grams of its sets: similar sets have one of those in common too,
+texts with a common passage hardly ever.  What is still too large is cut into
+blocks, and each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
@@ -298,6 +301,60 @@ def _candidates(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     return shared
 
 
+def _whole_sets(n: int):
+    """All n-grams of texts that are known to belong to a node: node, grams."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, place = batch["node"].to_numpy(), 0
+            for texts in text_lists(batch["text"]):
+                sets = list(gram_sets(texts, n))
+                right = [k for k, grams in enumerate(sets) if set_identity(grams) == nodes[place + k]]
+                values = pa.array([sets[k].astype(np.int64) for k in right], type=pa.list_(pa.int64()))
+                yield pa.record_batch([pa.array(nodes[place : place + len(sets)][right]), values], names=["node", "grams"])
+                place += len(sets)
+
+    return whole
+
+
+def _rare_ties(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that tie each group together by its rare n-grams: a, b.  ``sets`` has part, node and grams.
+
+    A set shares at least ``percent`` of its n-grams with a similar one.  With
+    all n-grams in one order, the rarest first, the two therefore have one in
+    common among the first of each, the rest and one more.
+    """
+    grams = sets.select("part", "node", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    counts = materialize(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "gram-counts")
+    own = Window.partitionBy("node")
+    shared = grams.join(counts, "gram").withColumns(
+        {"place": F.row_number().over(own.orderBy("n", "gram")), "alone": F.col("size") - F.count("*").over(own)}
+    )
+    first = F.floor(F.col("size") * (100 - percent) / 100) + 1
+    rare = shared.where(F.col("alone") + F.col("place") <= first).select(F.xxhash64("part", "gram").alias("key"), "node")
+    return _shared(rare).select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
+
+
+def _group_sizes(members: DataFrame) -> DataFrame:
+    """Each group's number of blocks: part, blocks."""
+    sizes = members.groupBy("part").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks"))
+    return materialize(sizes, "gram-parts")
+
+
+def _divided(members: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The members with groups of more than one block formed anew by rare n-grams; those left alone go."""
+    large = materialize(members.join(sizes.where("blocks > 1").select("part"), "part"), "gram-large-groups")
+    if large.isEmpty():
+        return members
+    possible, _ = split_by_keys(texts, large.select("doc"), "doc")
+    sets = possible.join(large.select("doc", "node"), "doc").select("node", "text")
+    sets = sets.mapInArrow(_whole_sets(n), "node BIGINT, grams ARRAY<BIGINT>").dropDuplicates(["node"])
+    sets = materialize(sets.join(large.select("node", "part"), "node"), "gram-whole-sets")
+    groups = components(_rare_ties(sets, percent)).withColumnRenamed("component", "part")
+    small = members.join(sizes.where("blocks = 1").select("part"), "part")
+    return materialize(small.unionByName(large.drop("part").join(groups, "node")), "gram-members")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Classes of documents with similar n-gram sets: key, n_shingles, n_links, component_id.
 
@@ -306,7 +363,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     links reach.  Documents without words, or with a NULL text, have no
     n-grams and link with nothing.  Rows that repeat a key and text count as
     copies; a NULL key only joins documents with an equal set.
-    ``docs`` is read three times.
+    ``docs`` is read three times, and once more if there are large groups.
     """
     kind = docs.schema[key].dataType.simpleString()
     narrow = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -324,8 +381,8 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     groups = components(ties).withColumnRenamed("component", "part")
 
     members = materialize(nodes.join(groups, "node"), "gram-members")
-    sizes = members.groupBy("part").agg(F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks"))
-    sizes = materialize(sizes, "gram-parts")
+    members = _divided(members, _group_sizes(members), narrow, n, percent)
+    sizes = _group_sizes(members)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = members.join(sizes, "part").withColumn("block", block).withColumn("other", others).select(

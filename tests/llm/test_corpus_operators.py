@@ -368,3 +368,22 @@ def test_near_copies_leave_all_columns_unchanged(spark):
     rows = [(700, "a b c d e f g", 5), (701, "a b c d e f g", 6), (701, "quite another text", 7), (None, None, 8)]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "row_id BIGINT, text STRING, doc_id INT"), "")
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], rows[3]]))
+
+
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    """A quoted passage ties many texts together, but only real copies are paired."""
+    quoted = " ".join(f"quoted{i}" for i in range(50))
+    rows = [(i, quoted + " " + " ".join(f"own{i}x{j}" for j in range(50))) for i in range(60)]
+    rows.append((60, rows[0][1] + " more"))
+    counts, write = {}, ngram_join.materialize
+
+    def counted(df, name):
+        written = write(df, name)
+        counts[name] = written.count()
+        return written
+
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 1000)
+    monkeypatch.setattr(ngram_join, "materialize", counted)
+    found = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), 5, 80)
+    assert {r["doc_id"]: r["component_id"] for r in found.where("n_links > 0").collect()} == {0: 0, 60: 0}
+    assert counts["gram-tasks"] == 2
