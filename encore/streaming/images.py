@@ -7,19 +7,28 @@ from pyspark.sql import functions as F
 
 from encore.operators import images as img
 from encore.operators.photos import decode_photos
+from encore.sources.images import IMAGE_FILES_SCHEMA
 from encore.streaming.sinks import read_batches, run_until_caught_up, write_batch
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 DECODED_SCHEMA = "image_id BIGINT, height INT, width INT, source_channels INT, rgb BINARY"
 
 
-def image_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of (path, modification_time, length, content) for files landing in ``folder``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("latestFirst", False)
-    reader = reader.option("recursiveFileLookup", True)
+def image_file_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, packed: bool = False
+) -> DataFrame:
+    """A stream of (path, modification_time, length, content) for image files landing in ``folder``.
+
+    With ``packed`` they land as parquet files with these columns, many images
+    in each: millions of small files would take far longer to list and open
+    than to decode.
+    """
+    reader = spark.readStream.option("latestFirst", False).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder)
+    if packed:
+        return reader.schema(IMAGE_FILES_SCHEMA).parquet(folder)
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(folder)
     return files.select(
         F.col("path"),
         F.col("modificationTime").alias("modification_time"),
