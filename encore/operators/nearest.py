@@ -1,10 +1,10 @@
 """Exact nearest neighbours between two sets of points, as equi-joins of cells.
 
 Space is cut into cells at several widths.  Each query looks at the finest
-width at which its own cell holds enough candidates: its matches then lie
-within the cell's diagonal, so cells twice as wide and their neighbours hold
-all of them, ties included.  Dense regions are compared in small cells, empty
-ones in wide cells, and no pair further apart is ever formed.
+width at which its own cell holds enough candidates.  The distance of the last
+match found there is a radius that holds all true matches, ties included, so
+only cells within it are searched and only pairs within it are sorted.  Dense
+regions are compared in small cells, empty ones in wide cells.
 """
 
 from __future__ import annotations
@@ -40,25 +40,36 @@ def nearest_points(queries: DataFrame, candidates: DataFrame, axes: list[str], k
     asked = materialize(queries.where(placed).select("id", *axes).distinct(), "query-points")
     places = materialize(asked.select(*axes).distinct(), "query-places")
 
-    # ``shift`` 1 gives the cells that are twice as wide as the level's own.
     key = ["level", *[f"cell_{axis}" for axis in axes]]
-    width = lambda shift: F.lit(EXTENT * 2**shift) / F.pow(F.lit(2.0), "level")
-    cells = lambda shift: {f"cell_{axis}": F.floor(F.col(axis) / width(shift)) for axis in axes}
-    at_levels = lambda rows, shift: rows.withColumn("level", F.explode(F.lit(list(LEVELS)))).withColumns(cells(shift))
+    width = F.lit(EXTENT) / F.pow(F.lit(2.0), "level")
+    cells = {f"cell_{axis}": F.floor(F.col(axis) / width) for axis in axes}
+    at_levels = lambda rows: rows.withColumn("level", F.explode(F.lit(list(LEVELS)))).withColumns(cells)
 
-    counts = at_levels(points, 0).groupBy(*key).agg(F.sum(F.size("ids")).alias("n"))
-    full = materialize(counts.where(F.col("n") >= k).select(*key), "full-cells")
-    finest = at_levels(places, 0).join(full, key).groupBy(*axes).agg(F.max("level").alias("level"))
+    stored = materialize(at_levels(points), "candidate-cells")
+    full = stored.groupBy(*key).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") >= k).select(*key)
+    finest = at_levels(places).join(materialize(full, "full-cells"), key).groupBy(*axes).agg(F.max("level").alias("level"))
     finest = places.join(finest, axes, "left").select(*axes, F.coalesce("level", F.lit(0)).alias("level"))
+    finest = materialize(finest, "query-levels")
 
-    # Twice as wide as the full cell: its diagonal is shorter than the way past the next cell.
-    looked = finest.withColumns(cells(1))
+    def nearest(looked: DataFrame) -> DataFrame:
+        """The best of the candidates in the cells looked at that are within ``radius``."""
+        asked_at = [F.col(axis).alias(f"query_{axis}") for axis in axes]
+        distance = euclidean([F.col(f"query_{a}") for a in axes], [F.col(a) for a in axes])
+        pairs = looked.select(*key, "radius", *asked_at).join(stored, key).withColumn("distance", distance)
+        pairs = pairs.where(F.col("distance") <= F.col("radius"))
+        pairs = pairs.select(*[F.col(f"query_{a}").alias(a) for a in axes], "distance", F.explode("ids").alias("match_id"))
+        best = Window.partitionBy(*axes).orderBy("distance", "match_id")
+        return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    everywhere = F.lit(EXTENT * len(axes))
+    own = nearest(finest.withColumns(cells).withColumn("radius", everywhere))
+    radius = materialize(own.where(F.col("rank") == k).select(*axes, F.col("distance").alias("radius")), "query-radii")
+    # With fewer than k candidates the one cell of level 0 holds them all.
+    around = finest.join(radius, axes, "left").withColumn("radius", F.coalesce("radius", everywhere))
+    # A little further, so that rounding leaves no tie out.
+    reach, last = F.col("radius") * (1 + 1e-9) + 1e-9, F.pow(F.lit(2.0), "level") - 1
     for axis in axes:
-        looked = looked.withColumn("step", F.explode(F.lit([-1, 0, 1]))).withColumn(f"cell_{axis}", F.col(f"cell_{axis}") + F.col("step"))
-    looked = looked.select(*key, *[F.col(axis).alias(f"query_{axis}") for axis in axes])
-    stored = materialize(at_levels(points, 1), "candidate-cells")
-    distance = euclidean([F.col(f"query_{a}") for a in axes], [F.col(a) for a in axes])
-    pairs = looked.join(stored, key).select(*[F.col(f"query_{a}").alias(a) for a in axes], distance.alias("distance"), F.explode("ids").alias("match_id"))
-    best = Window.partitionBy(*axes).orderBy("distance", "match_id")
-    found = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return asked.join(materialize(found, "nearest-points"), axes).select("id", "rank", "match_id", "distance")
+        first_cell = F.greatest(F.floor((F.col(axis) - reach) / width), F.lit(0))
+        last_cell = F.least(F.floor((F.col(axis) + reach) / width), last.cast("bigint"))
+        around = around.withColumn(f"cell_{axis}", F.explode(F.sequence(first_cell, last_cell)))
+    return asked.join(materialize(nearest(around), "nearest-points"), axes).select("id", "rank", "match_id", "distance")
