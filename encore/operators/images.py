@@ -1,7 +1,7 @@
 """Image operators: decode, pair with catalog rows, fingerprint and audit.
 
 Decoding is the one step Spark has no built-in for when the bytes sit in a
-column, so it runs in Arrow-batched pandas UDFs (``encore.functions.png``).
+column, so it runs on Arrow batches in Python (``encore.functions.png``).
 Everything around it - keying files by id, joining to catalog rows,
 counting and grouping - is plain DataFrame work.  Files are decoded once per
 file, before any join, so an image listed by several catalog rows is not
@@ -10,18 +10,23 @@ decoded again; the decoded side is never broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from encore.functions.png import PngError, decode_png, inspect_png
 from encore.plans.common import materialize
 from encore.sources.images import image_id_of, image_path_for
 
+#: Images that a task has decoded in memory at the same time.
+IMAGE_ROWS = 128
+
 DECODED_TYPE = T.StructType(
     [
         T.StructField("status", T.StringType()),
@@ -49,26 +54,27 @@ SUMS_TYPE = T.StructType(
 )
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_png_udf(content: pd.Series) -> pd.DataFrame:
-    """Decode each file's bytes to RGB, or give status 'empty' / 'undecodable'."""
-    out = {k: [] for k in ("status", "detail", "height", "width", "source_channels", "rgb")}
-    for data in content:
-        try:
-            h, w, ch, rgb = decode_png(data)
-            values = ("ok", None, h, w, ch, rgb)
-        except PngError as err:
-            values = (err.reason, err.detail, None, None, None, None)
-        for key, value in zip(out, values):
-            out[key].append(value)
-    frame = pd.DataFrame(out)
-    for key in ("height", "width", "source_channels"):
-        frame[key] = frame[key].astype("Int32")
-    return frame
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in pieces of IMAGE_ROWS, so that few rasters are in memory at a time."""
+    for batch in batches:
+        for begin in range(0, len(batch), IMAGE_ROWS):
+            yield batch.slice(begin, IMAGE_ROWS)
 
 
-# A filter on the result would otherwise be pushed below it and decode every file twice.
-decode_png_udf = decode_png_udf.asNondeterministic()
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's decoded fields in place of its bytes, or status 'empty' / 'undecodable'."""
+    names = [f.name for f in DECODED_TYPE.fields]
+    types = [to_arrow_type(f.dataType) for f in DECODED_TYPE.fields]
+    for batch in in_slices(batches):
+        rows = []
+        for data in batch["content"]:
+            try:
+                rows.append(("ok", None, *decode_png(data.as_py())))
+            except PngError as err:
+                rows.append((err.reason, err.detail, None, None, None, None))
+        kept = [name for name in batch.schema.names if name != "content"]
+        fields = [pa.array(values, type=kind) for values, kind in zip(zip(*rows), types)]
+        yield pa.record_batch([*[batch[name] for name in kept], *fields], names=[*kept, *names])
 
 
 @F.pandas_udf(CHECKED_TYPE)
@@ -96,14 +102,8 @@ def rgb_channel_sums_udf(rgb: pd.Series) -> pd.DataFrame:
 
 def decode_images(files: DataFrame) -> DataFrame:
     """Adds image_id and the decoded fields (status, detail, height, width, source_channels, rgb)."""
-    decoded = files.withColumn("image_id", image_id_of("path")).withColumn(
-        "d", decode_png_udf(F.col("content"))
-    )
-    return decoded.select(
-        *[c for c in files.columns if c != "content"],
-        "image_id",
-        *[F.col(f"d.{f.name}").alias(f.name) for f in DECODED_TYPE.fields],
-    )
+    kept = files.select(*[c for c in files.columns if c != "content"], image_id_of("path").alias("image_id"), "content")
+    return kept.mapInArrow(_decoded, T.StructType([*kept.schema.fields[:-1], *DECODED_TYPE.fields]))
 
 
 def check_images(files: DataFrame) -> DataFrame:
@@ -258,8 +258,8 @@ def transform_images(
     change the size; its result is stored back as RGB bytes with the new
     height and width.  With ``as_float`` the result is kept as it is, in place
     of ``rgb``: ``pixels`` holds its values row by row and ``channels`` how many
-    belong to a pixel.  Runs batch by batch with ``mapInPandas``; an empty
-    chain without ``as_float`` returns the input unchanged.
+    belong to a pixel.  Runs on a few images at a time; an empty chain without
+    ``as_float`` returns the input unchanged.
     """
     if not fns and not as_float:
         return images
@@ -283,16 +283,13 @@ def transform_images(
         array = np.clip(to_rgb(array), 0, 255).astype(np.uint8)
         return np.ascontiguousarray(array).tobytes(), array.shape[0], array.shape[1], 3
 
+    made = ["pixels" if as_float else "rgb", "height", "width", *(["channels"] if as_float else [])]
+    types = {name: to_arrow_type(schema[name].dataType) for name in made}
+
     def apply(batches):
-        for batch in batches:
-            results = [transformed(*row) for row in zip(batch["rgb"], batch["height"], batch["width"])]
-            values, heights, widths, channels = zip(*results) if results else ((), (), (), ())
-            out = batch.copy()
-            out["pixels" if as_float else "rgb"] = pd.Series(values, index=out.index, dtype=object)
-            out["height"] = pd.array(heights, dtype="Int32")
-            out["width"] = pd.array(widths, dtype="Int32")
-            if as_float:
-                out["channels"] = pd.array(channels, dtype="Int32")
-            yield out[schema.names]
-
-    return images.mapInPandas(apply, schema)
+        for batch in in_slices(batches):
+            results = [transformed(*row) for row in zip(*[batch[c].to_pylist() for c in ("rgb", "height", "width")])]
+            new = {name: pa.array(values, type=types[name]) for name, values in zip(made, zip(*results))}
+            yield pa.record_batch([new[name] if name in new else batch[name] for name in schema.names], names=schema.names)
+
+    return images.mapInArrow(apply, schema)
