@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.images import decoded_images
+from encore.operators.images import decoded_images, in_slices
 from encore.operators.nearest import euclidean
 from encore.operators.photos import decode_photos
 from encore.sources.images import image_path_for
@@ -27,20 +27,17 @@ _TOTALS = T.StructType(
 )
 
 
-@F.pandas_udf(_TOTALS)
-def _channel_totals(rgb: pd.Series) -> pd.DataFrame:
-    rows = []
-    for raster in rgb:
-        # A sample's square sums follow from how often each of the 256 values occurs.
-        samples = np.frombuffer(raster, dtype=np.uint8).reshape(-1, 3)
-        counts = [np.bincount(samples[:, c], minlength=256) for c in range(3)]
-        values = np.arange(256)
-        rows.append((len(samples), *[int(n @ values) for n in counts], *[int(n @ values**2) for n in counts]))
-    return pd.DataFrame(rows, columns=_TOTALS.names).astype("int64")
-
-
-# Each image is read once, however many columns use its totals.
-_channel_totals = _channel_totals.asNondeterministic()
+def _channel_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values = np.arange(256)
+    for batch in in_slices(batches):
+        rows = []
+        for raster in batch["rgb"]:
+            # A sample's square sums follow from how often each of the 256 values occurs.
+            samples = np.frombuffer(raster.as_py(), dtype=np.uint8).reshape(-1, 3)
+            counts = [np.bincount(samples[:, c], minlength=256) for c in range(3)]
+            rows.append((len(samples), *[int(n @ values) for n in counts], *[int(n @ values**2) for n in counts]))
+        totals = [pa.array(column, type=pa.int64()) for column in zip(*rows)]
+        yield pa.record_batch([batch["image_id"], *totals], names=["image_id", *_TOTALS.names])
 
 
 def files_of(files: DataFrame, rows: DataFrame, img_dir: str = "images") -> DataFrame:
@@ -52,7 +49,8 @@ def files_of(files: DataFrame, rows: DataFrame, img_dir: str = "images") -> Data
 def channel_totals(files: DataFrame) -> DataFrame:
     """Per decodable file: image_id, pixels, and each channel's sum and sum of squares, as whole numbers."""
     images = decoded_images(decode_photos(files))
-    return images.select("image_id", _channel_totals("rgb").alias("t")).select("image_id", "t.*")
+    schema = T.StructType([images.schema["image_id"], *_TOTALS.fields])
+    return images.select("image_id", "rgb").mapInArrow(_channel_totals, schema)
 
 
 def mean_colours(totals: DataFrame) -> DataFrame:
