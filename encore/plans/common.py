@@ -68,3 +68,13 @@ def materialize(df: DataFrame, name: str, out_dir: str | None = None) -> DataFra
     path = output_dir(spark, f"tables/{name}", out_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def by_folder(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` dealt out for a write with ``partitionBy(*columns)``.
+
+    Such a write sorts all rows of a task in memory.  Scans of well compressed
+    tables give tasks of very many rows; here each gets a bounded share, a
+    large folder is split over several, and small folders have few files.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import MICROS_PER_DAY, batch_date_of
 from encore.operators import quality
+from encore.plans.common import by_folder
 from encore.sources import plays as src
 
 PLAYS_SCHEMA = (
@@ -61,7 +62,7 @@ def merge_deliveries(incoming: DataFrame, table_dir: str) -> None:
         "landed_at",
         batch_date_of("file_name").cast("date").alias("batch_date"),
     )
-    rows.write.partitionBy("batch_date").parquet(f"{table_dir}/plays/merge_id={merge_id}")
+    by_folder(rows, "batch_date").write.partitionBy("batch_date").parquet(f"{table_dir}/plays/merge_id={merge_id}")
     files.write.parquet(f"{table_dir}/files/merge_id={merge_id}")
 
 
@@ -71,7 +72,7 @@ def merge_by_arrival(landed: DataFrame, table_dir: str, staging_dir: str) -> Non
     The lines are staged in one folder per day first, so each merge reads only its own.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / MICROS_PER_DAY).cast("int"))
-    landed.withColumn("day", day).write.partitionBy("day").parquet(staging_dir)
+    by_folder(landed.withColumn("day", day), "day").write.partitionBy("day").parquet(staging_dir)
     staged = landed.sparkSession.read.schema(f"{src.PLAY_LINES_SCHEMA}, day DATE").parquet(staging_dir)
     days = [row["day"] for row in staged.select("day").distinct().orderBy("day").collect()]
     for wave in [staged.where(F.col("day") == day) for day in days] or [staged]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import batch_date_of
 from encore.operators import quality
-from encore.plans.common import conform, output_dir, table_path
+from encore.plans.common import by_folder, conform, output_dir, table_path
 from encore.sources import plays as src
 
 PLAYS_TABLE_COLUMNS = "file_name STRING, line_no BIGINT, user_id INT, song_id INT, rating INT"
@@ -88,7 +88,8 @@ def ingest_play_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
         "reason",
     )
     routed = f"{out_dir}/lines"
-    classified.write.mode("overwrite").partitionBy("outcome", "batch_date").parquet(routed)
+    folders = ["outcome", "batch_date"]
+    by_folder(classified, *folders).write.mode("overwrite").partitionBy(*folders).parquet(routed)
     spark = lines.sparkSession
     written = spark.read.schema("line_no BIGINT").parquet(routed).count()
     expected = lines.count()
