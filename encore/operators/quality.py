@@ -33,9 +33,16 @@ def line_quality_by_file(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines_in_file(lines: DataFrame) -> DataFrame:
-    """Non-empty values occurring at least twice within the same file, compared exactly."""
+    """Non-empty values occurring at least twice within the same file, compared exactly.
+
+    Nearly every value is a group of its own, so the lines are dealt out first:
+    each task then counts a bounded number, and a very frequent value is
+    counted in many tasks before its counts meet.
+    """
     return (
         lines.where(F.col("value") != "")
+        .select("file_name", "value", "line_no")
+        .hint("rebalance", F.col("file_name"), F.col("line_no"))
         .groupBy("file_name", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line_no"))
         .where(F.col("occurrences") >= 2)
