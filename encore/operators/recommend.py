@@ -1,19 +1,25 @@
 """Explicit-feedback matrix factorisation with MLlib's ALS.
 
-MLlib fits the factors with blocked, shuffled least squares, scores pairs by
-joining both factor tables, and computes top-k lists per block of users;
-nothing here collects data to the driver.  The model is fitted once and can
-be saved and reloaded, so scoring and recommendation jobs reuse it.
+MLlib fits the factors with blocked, shuffled least squares and scores pairs by
+joining both factor tables.  Lists for all users are found among the songs with
+the longest factors, a bounded number that goes through the driver; nothing
+else does.  The model is fitted once and can be saved and reloaded, so scoring
+and recommendation jobs reuse it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from encore.plans.common import materialize
+from encore.sources.layout import spread
 
 # Settings of the play recommender: rank 10, 5 iterations, regularisation 0.01.
 DEFAULT_RANK = 10
@@ -23,6 +29,8 @@ DEFAULT_SEED = 42
 # User and item blocks.  The learned factors depend on them, so the number
 # is the same on every cluster.
 DEFAULT_BLOCKS = 10
+# Songs with the longest factors, which every task holds: the best songs of nearly all users are among them.
+LONGEST_SONGS = 50_000
 
 
 def fit_als(
@@ -123,8 +131,75 @@ def recommend_for_users(model: ALSModel | None, users: DataFrame, k: int = 10) -
 
 
 def recommend_for_all_users(model: ALSModel | None, k: int = 10) -> DataFrame:
-    """Top ``k`` songs for every user with factors, as flat ranked rows."""
-    return _no_recommendations() if model is None else _flatten(model.recommendForAllUsers(k))
+    """Top ``k`` songs for every user with factors, as flat ranked rows.
+
+    A score is at most the length of the user's factors times that of the
+    song's.  So the songs are tried from the longest factors down, until no
+    other can reach the user's ``k`` best.  Users for whom the LONGEST_SONGS
+    don't settle this are scored against every song.
+    """
+    if model is None:
+        return _no_recommendations()
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    songs = model.itemFactors.select("id", "features", F.sqrt(length).alias("length"))
+    longest = songs.orderBy(F.desc("length"), "id").limit(LONGEST_SONGS + 1).toPandas()
+    found = spread(model.userFactors.select("id", "features"), ["id"]).mapInArrow(
+        _best_of_longest(longest, k), "user_id INT, rank INT, song_id INT, score FLOAT"
+    )
+    found = materialize(found, "recommended-songs")
+    unsettled = found.where("rank IS NULL").select("user_id")
+    lists = found.where("rank IS NOT NULL")
+    return lists if unsettled.isEmpty() else lists.unionByName(recommend_for_users(model, unsettled, k))
+
+
+def _best_of_longest(longest, k: int, songs: int = 1000, users: int = 250) -> Callable:
+    """Ranked rows of the users whose best songs are among the ``longest``; one without a rank for each other user.
+
+    ``longest`` has one song more than is tried if there are others.
+    """
+    ids = longest["id"].to_numpy(dtype=np.int32)[:LONGEST_SONGS]
+    factors = np.array(longest["features"].tolist(), dtype=np.float32)[:LONGEST_SONGS].T.copy()
+    # A little more than the length, as scores are rounded.
+    reach = longest["length"].to_numpy() * 1.00001
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), users):
+                part = batch.slice(begin, users)
+                own = part["features"].flatten().to_numpy().reshape(len(part), -1)
+                length = np.sqrt((own.astype(np.float64) ** 2).sum(axis=1))
+                scores = np.full((len(part), k), -np.inf, dtype=np.float32)
+                names = np.zeros((len(part), k), dtype=np.int32)
+                left = np.arange(len(part))
+                for first in range(0, len(ids), songs):
+                    block = factors[:, first : first + songs]
+                    new = np.zeros((len(left), block.shape[1]), dtype=np.float32)
+                    for user, song in zip(own[left].T, block):
+                        new += user[:, None] * song
+                    new = np.hstack([scores[left], new])
+                    named = np.hstack([names[left], np.broadcast_to(ids[first : first + songs], (len(left), block.shape[1]))])
+                    top = np.argpartition(-new, k - 1, axis=1)[:, :k]
+                    scores[left], names[left] = np.take_along_axis(new, top, 1), np.take_along_axis(named, top, 1)
+                    after = first + block.shape[1]
+                    if after == len(reach):
+                        left = left[:0]
+                    else:
+                        left = left[~(scores[left].min(axis=1) >= length[left] * reach[after])]
+                    if not len(left):
+                        break
+                settled = np.setdiff1d(np.arange(len(part)), left)
+                order = np.argsort(-scores[settled], axis=1, kind="stable")[:, : min(k, len(ids))]
+                ranks = np.tile(np.arange(1, order.shape[1] + 1, dtype=np.int32), len(settled))
+                user_ids, none = part["id"].to_numpy(), [None] * len(left)
+                columns = {
+                    "user_id": np.concatenate([np.repeat(user_ids[settled], order.shape[1]), user_ids[left]]),
+                    "rank": pa.array([*ranks.tolist(), *none], pa.int32()),
+                    "song_id": pa.array([*np.take_along_axis(names[settled], order, 1).ravel().tolist(), *none], pa.int32()),
+                    "score": pa.array([*np.take_along_axis(scores[settled], order, 1).ravel().tolist(), *none], pa.float32()),
+                }
+                yield pa.record_batch(columns)
+
+    return best
 
 
 def _no_recommendations() -> DataFrame:

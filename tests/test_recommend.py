@@ -2,6 +2,8 @@
 
 import math
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,32 @@ def test_recommendation_laws(planted, spark):
         assert len({m[2] for m in mine}) == 10
 
 
+@pytest.mark.parametrize("tried", [12, 50_000])
+def test_lists_for_all_users_equal_a_full_scan(planted, monkeypatch, tried):
+    """Whether the songs with the longest factors settle a user's list or not."""
+    model = planted[2]
+    monkeypatch.setattr(rec, "LONGEST_SONGS", tried)
+    mine, full = ({(r.user_id, r["rank"]): r for r in df.collect()} for df in (
+        rec.recommend_for_all_users(model, 7), rec._flatten(model.recommendForAllUsers(7))
+    ))
+    assert mine.keys() == full.keys() and len(full) == 1400
+    assert all(abs(mine[key].score - full[key].score) < 1e-5 for key in full)
+    assert len({(r.user_id, r.song_id) for r in mine.values()}) == 1400
+
+
+def test_users_are_not_scored_against_songs_out_of_reach():
+    """Made-up factors: one song is so long that it alone is the best of user 1, but not of user 2."""
+    songs = pd.DataFrame({"id": [5, 6, 7], "features": [[9.0, 0.0], [0.0, 1.0], [0.5, 0.5]], "length": [9.0, 1.0, 0.7]})
+    users = pa.record_batch({"id": pa.array([1, 2], pa.int32()), "features": pa.array([[1.0, 0.0], [0.0, 1.0]], pa.list_(pa.float32()))})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rec, "LONGEST_SONGS", 1)
+        found = [row for batch in rec._best_of_longest(songs, 1)([users]) for row in batch.to_pylist()]
+    assert found == [
+        {"user_id": 1, "rank": 1, "song_id": 5, "score": 9.0},
+        {"user_id": 2, "rank": None, "song_id": None, "score": None},
+    ]
+
+
 def test_song_mean_baseline(spark):
     train = spark.createDataFrame([(1, 1, 4), (2, 1, 2), (1, 2, 5)], "user_id INT, song_id INT, rating INT")
     test = spark.createDataFrame([(3, 1, 3), (3, 9, 1)], "user_id INT, song_id INT, rating INT")
