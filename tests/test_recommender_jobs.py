@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from conftest import lines_df
@@ -72,6 +73,12 @@ def test_hits_equal_a_plain_count(spark, plays, scratch):
     assert shares.users == len(found) and 0 <= shares.model_share <= 1
 
 
+def test_hits_need_no_scan_of_all_pairs(spark, plays, scratch, monkeypatch):
+    for scan in ("recommendForAllUsers", "recommendForUserSubset"):
+        monkeypatch.delattr(ALSModel, scan)
+    assert recommend.recommendation_hit_rate(spark, plays, scratch).count() > 0
+
+
 def test_logs_without_a_rating_have_no_model(spark, scratch):
     folder = log(spark, scratch, ["1,2", "", "a,b,c"])
     assert recommend.als_holdout_rmse(spark, folder).first()[:] == (0, 0, 0, None)
