@@ -39,8 +39,10 @@ from encore.plans.common import materialize
 BLOCK_GRAMS = 200_000
 #: Sets that a task remembers, so that copies don't bring the same keys again.
 KNOWN_SETS = 1 << 17
-#: How often nodes that share too few keys are left out before candidates are grouped.
+#: How often nodes that share too few keys are left out before candidates are grouped, at most.
 PASSES = 3
+#: Bits of a range key, at least.  Keys are most of what the join shuffles, so they are no longer than needed.
+KEY_BITS = 40
 
 
 def gram_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -129,6 +131,17 @@ def range_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, dtype=np.int64), least
 
 
+def short_keys(grams: np.ndarray, percent: int, bits: int) -> tuple[np.ndarray, list[int]]:
+    """The last ``bits`` of the range keys, and how many different ones similar sets share, at least.
+
+    Keys of a set that become equal count once, so the least numbers go down by them.
+    """
+    keys, least = range_keys(grams, percent)
+    keys = keys & np.int64((1 << bits) - 1)
+    equal = len(keys) - len(np.unique(keys))
+    return keys, [max(1, number - equal) for number in least]
+
+
 def _similar(overlap: np.ndarray, size: np.ndarray, other: int, percent: int) -> np.ndarray:
     return 100 * overlap >= percent * (size + other - overlap)
 
@@ -241,7 +254,7 @@ def _describe(n: int, percent: int):
             rows = []
             for texts in text_lists(batch["text"]):
                 for grams in gram_sets(texts, n):
-                    rows.append((set_identity(grams), len(grams), *range_keys(grams, percent)[1]))
+                    rows.append((set_identity(grams), len(grams), *short_keys(grams, percent, KEY_BITS)[1]))
             found = np.array(rows, dtype=np.int64).reshape(-1, 4).T
             yield pa.record_batch(
                 [batch["doc"], *[pa.array(column.copy()) for column in found]],
@@ -251,7 +264,7 @@ def _describe(n: int, percent: int):
     return describe
 
 
-def _keys(n: int, percent: int):
+def _keys(n: int, percent: int, bits: int = KEY_BITS):
     """Range keys of the sets, once in a task for equal ones: very many copies of a text would make each of its keys a hot one."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,7 +279,7 @@ def _keys(n: int, percent: int):
                     if len(known) >= KNOWN_SETS:
                         known.clear()
                     known.add(node)
-                    found.append(range_keys(grams, percent)[0])
+                    found.append(short_keys(grams, percent, bits)[0])
                     nodes.append(np.full(len(found[-1]), node, dtype=np.int64))
                 yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
@@ -284,20 +297,33 @@ def _shared(keys: DataFrame) -> DataFrame:
     return seen.where("smallest != largest AND (before IS NULL OR before != node)").select("key", "node", "smallest")
 
 
+def _of_nodes(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Keys of the given nodes, and of about one in 250 others: two bitmaps tell them, so that no key moves for it."""
+    for turn in (1, 2):
+        turned = F.col("node").bitwiseXOR(F.lit(turn)).alias("turned")
+        shared, _ = split_by_keys(shared.select("key", "node", turned), nodes.select(turned), "turned")
+    return shared.select("key", "node")
+
+
 def _candidates(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """Shared keys of the nodes that can have a similar one.
 
     Documents that only have a passage in common share a few keys, and would
     chain into huge groups.  They go, as they share fewer keys than similar
-    ones must; those they leave alone go in the next pass.
+    ones must; those they leave alone go in the next pass, if they are many.
     """
     shared = materialize(_shared(keys), "gram-keys")
+    before = shared.count()
     for _ in range(PASSES):
         held = shared.groupBy("node").agg(
             F.count_if(F.col("key") % 2 == 0).alias("even"), F.count_if(F.col("key") % 2 != 0).alias("odd")
         )
         possible = held.join(nodes, "node").where("even >= least_even OR odd >= least_odd").select("node")
-        shared = materialize(_shared(shared.join(possible, "node").select("key", "node")), "gram-keys")
+        shared = materialize(_shared(_of_nodes(shared, materialize(possible, "gram-possible"))), "gram-keys")
+        left = shared.count()
+        if left > 0.95 * before:
+            break
+        before = left
     return shared
 
 
@@ -376,7 +402,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
     )
     nodes = materialize(nodes, "gram-nodes")
 
-    keys = narrow.where("text IS NOT NULL").select("text").mapInArrow(_keys(n, percent), "key BIGINT, node BIGINT")
+    # With 8 bits more than the number of n-grams takes, hardly any keys are equal by chance.
+    bits = max(KEY_BITS, 8 + int(nodes.agg(F.sum("n_shingles")).first()[0] or 0).bit_length())
+    keys = narrow.where("text IS NOT NULL").select("text").mapInArrow(_keys(n, percent, bits), "key BIGINT, node BIGINT")
     ties = _candidates(keys, nodes).select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
     groups = components(ties).withColumnRenamed("component", "part")
 

@@ -99,6 +99,21 @@ def test_copies_bring_their_range_keys_once():
     assert keys(batches) == keys([pa.record_batch({"text": [text, other]})])
 
 
+def test_range_keys_are_short_and_equal_ones_lose_no_link():
+    batch = pa.record_batch({"text": made_up_texts()})
+    assert max(max(found["key"].to_pylist()) for found in ngram_join._keys(3, 60)(iter([batch]))) < 1 << 40
+    random = np.random.default_rng(3)
+    for size in range(20, 400, 5):
+        left = np.unique(random.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2))
+        right = np.delete(left, random.choice(size, size // 5, replace=False))
+        # With 8 bits many keys of a set are equal.
+        (keys, least), (others, least_of_other) = (ngram_join.short_keys(x, 80, 8) for x in (left, right))
+        shared = np.intersect1d(keys, others)
+        odd = np.count_nonzero(shared % 2)
+        for even_needed, odd_needed in (least, least_of_other):
+            assert len(shared) - odd >= even_needed or odd >= odd_needed
+
+
 def test_large_groups_are_joined_block_by_block(docs, monkeypatch):
     whole = ngram_join.similar_documents(docs, 3, 60).collect()
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 300)
