@@ -1,9 +1,13 @@
 """Songs that share their raters, exactly, however many songs one user rated.
 
-Counting common raters joins the ratings with themselves by user, so a user
-with n songs gives n^2 / 2 pairs.  The few users with the most songs are
-therefore left out of that join.  Which of them rated a song is kept as bits of
-one number instead, and two songs' common bits are added to their count.
+A user with n songs gives n^2 / 2 pairs of songs.  They are not shuffled one by
+one: each song gets, from each of its raters, the list of that user's songs with
+more raters, and the pairs are made and counted where the lists arrive.  So the
+songs with the most raters have the shortest lists.
+
+The few users with the most songs are left out of that.  Which of them rated a
+song is kept as bits of one number instead, and two songs' common bits are added
+to their count.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 from encore.plans.common import materialize
 
+#: Pairs that one task makes and counts, on average.
+TASK_PAIRS = 1_000_000
+
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     """The ``k`` most similar partners of each song; equal ones by the smaller id."""
@@ -26,6 +33,24 @@ def _common(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseAND(F.col(b))).cast("bigint")
 
 
+def _counted(rated: DataFrame, songs: DataFrame) -> DataFrame:
+    """Pairs of songs with a common rater: the columns of ``songs``, once more as other_*, and n, the common raters."""
+    song = F.struct("raters", "song_id", "busy")
+    lists = rated.join(songs, "song_id").groupBy("user_id").agg(F.sort_array(F.collect_list(song)).alias("songs"))
+    lists = materialize(lists.select("songs", F.size("songs").cast("bigint").alias("n")).where("n > 1"), "songs-of-users")
+    pairs = lists.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    each = lists.select("songs", "n", F.posexplode("songs").alias("place", "song")).where("place < n - 1")
+    rest = F.slice("songs", F.col("place") + 2, F.col("n").cast("int"))
+    # One array for each column takes a fraction of the bytes of an array of structs.
+    others = each.select("song.*", rest.alias("rest")).select(
+        *songs.columns, *[F.col("rest")[c].alias(f"other_{c}") for c in songs.columns]
+    )
+    others = others.repartition(1 + int(pairs) // TASK_PAIRS, "song_id")
+    names = [f"other_{c}" for c in songs.columns]
+    both = others.select(*songs.columns, F.inline(F.arrays_zip(*names)).alias(*names))
+    return both.groupBy(*songs.columns, *names).agg(F.count(F.lit(1)).alias("n"))
+
+
 def similar_songs(plays: DataFrame, k: int = 10, least_common: int = 2, busiest: int = 8) -> DataFrame:
     """For every song the ``k`` songs with the largest share of common raters.
 
@@ -43,12 +68,9 @@ def similar_songs(plays: DataFrame, k: int = 10, least_common: int = 2, busiest:
     for place, user in enumerate(busy):
         bit = F.when(F.col("user_id") == user, 1 << place).otherwise(bit)
     songs = rated.groupBy("song_id").agg(F.count(F.lit(1)).alias("raters"), F.sum(bit).cast("int").alias("busy"))
-    songs = materialize(songs, "rated-songs")
+    songs = materialize(songs.where(F.col("raters") >= least_common), "rated-songs")
 
-    one = materialize(rated.where(~F.col("user_id").isin(busy)).join(songs, "song_id"), "ratings-of-others")
-    other = one.select("user_id", *[F.col(c).alias(f"other_{c}") for c in songs.columns])
-    both = one.join(other, "user_id").where(F.col("song_id") < F.col("other_song_id"))
-    counts = both.groupBy(*songs.columns, *[c for c in other.columns if c != "user_id"]).agg(F.count(F.lit(1)).alias("n"))
+    counts = _counted(rated.where(~F.col("user_id").isin(busy)), songs)
     counts = counts.withColumn("common_raters", F.col("n") + _common("busy", "other_busy"))
     seen_from = lambda own, far: F.struct(
         F.col(f"{own}song_id").alias("song_id"),

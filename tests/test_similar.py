@@ -4,7 +4,9 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.operators import similar
 from encore.operators.similar import similar_songs
 
 
@@ -37,3 +39,14 @@ def test_nothing_in_common(spark):
     schema = "user_id INT, song_id INT"
     assert similar_songs(spark.createDataFrame([], schema)).count() == 0
     assert similar_songs(spark.createDataFrame([(1, 1), (1, 2), (2, 3)], schema)).count() == 0
+
+
+def test_pairs_are_counted_where_they_are_made(spark):
+    rated = spark.createDataFrame([(u, s) for u in range(20) for s in range(u % 7 + 2)], "user_id INT, song_id INT")
+    songs = rated.groupBy("song_id").agg(F.count("*").alias("raters"), F.lit(0).alias("busy"))
+    counts = similar._counted(rated, songs)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan and "Exchange" not in plan.split("Generate inline")[0]
+    users = lambda song: {u for u in range(20) if song < u % 7 + 2}
+    found = {frozenset((r.song_id, r.other_song_id)): r.n for r in counts.collect()}
+    assert found == {frozenset((a, b)): len(users(a) & users(b)) for a in range(8) for b in range(a)}
