@@ -265,7 +265,11 @@ def _describe(n: int, percent: int):
 
 
 def _keys(n: int, percent: int, bits: int = KEY_BITS):
-    """Range keys of the sets, once in a task for equal ones: very many copies of a text would make each of its keys a hot one."""
+    """Range keys of the sets, once in a task for equal ones: very many copies of a text would make each of its keys a hot one.
+
+    The node comes first, as rows are then equal but for the few bytes of the
+    key in one run, and shuffled rows compress better.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
@@ -281,28 +285,28 @@ def _keys(n: int, percent: int, bits: int = KEY_BITS):
                     known.add(node)
                     found.append(short_keys(grams, percent, bits)[0])
                     nodes.append(np.full(len(found[-1]), node, dtype=np.int64))
-                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(np.concatenate(nodes))], names=["key", "node"])
+                yield pa.record_batch([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(found))], names=["node", "key"])
 
     return keys
 
 
 def _shared(keys: DataFrame) -> DataFrame:
-    """Keys that two nodes or more have, once for each node: key, node, smallest (node of the key)."""
+    """Keys that two nodes or more have, once for each node: node, key, smallest (node of the key)."""
     ordered = Window.partitionBy("key").orderBy("node")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     seen = keys.select(
-        "key", "node", F.first("node").over(whole).alias("smallest"), F.last("node").over(whole).alias("largest"),
+        "node", "key", F.first("node").over(whole).alias("smallest"), F.last("node").over(whole).alias("largest"),
         F.lag("node").over(ordered).alias("before"),
     )
-    return seen.where("smallest != largest AND (before IS NULL OR before != node)").select("key", "node", "smallest")
+    return seen.where("smallest != largest AND (before IS NULL OR before != node)").select("node", "key", "smallest")
 
 
 def _of_nodes(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Keys of the given nodes, and of about one in 250 others: two bitmaps tell them, so that no key moves for it."""
     for turn in (1, 2):
         turned = F.col("node").bitwiseXOR(F.lit(turn)).alias("turned")
-        shared, _ = split_by_keys(shared.select("key", "node", turned), nodes.select(turned), "turned")
-    return shared.select("key", "node")
+        shared, _ = split_by_keys(shared.select("node", "key", turned), nodes.select(turned), "turned")
+    return shared.select("node", "key")
 
 
 def _candidates(keys: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -404,7 +408,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, text: str
 
     # With 8 bits more than the number of n-grams takes, hardly any keys are equal by chance.
     bits = max(KEY_BITS, 8 + int(nodes.agg(F.sum("n_shingles")).first()[0] or 0).bit_length())
-    keys = narrow.where("text IS NOT NULL").select("text").mapInArrow(_keys(n, percent, bits), "key BIGINT, node BIGINT")
+    keys = narrow.where("text IS NOT NULL").select("text").mapInArrow(_keys(n, percent, bits), "node BIGINT, key BIGINT")
     ties = _candidates(keys, nodes).select(F.col("node").alias("a"), F.col("smallest").alias("b")).where("a != b").distinct()
     groups = components(ties).withColumnRenamed("component", "part")
 
@@ -449,15 +453,25 @@ def without_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, text: st
     """One row of each class of similar documents, and all others, unchanged.
 
     The row with the smallest key stays, one without a key only if no other
-    is in its class.  Rows are told apart by themselves, so keys may repeat.
+    is in its class.  Rows are told apart by a hash of key and text, so keys
+    may repeat and no copy of the documents is written.  ``docs`` is read
+    several times and must give the same rows each time.
     """
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
-    keyed = rows.select("row", F.col("doc")[key].alias("key"), F.col("doc")[text].alias("text"))
+    identity = F.xxhash64(F.col(key).isNull(), key, text)
+    keyed = docs.select(identity.alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     classes = similar_documents(keyed.select("row", "text"), n, percent, "text", "row").where("n_links > 0")
-    members = materialize(classes.select("row", "component_id").join(keyed.select("row", "key"), "row"), "near-copies")
+    classes = classes.groupBy("row", "component_id").agg(F.count("*").alias("times"))
+    members = materialize(classes.join(keyed.select("row", "key").distinct(), "row"), "near-copies")
     first = F.min(F.struct(F.col("key").isNull(), "key", "row"))["row"]
-    firsts = members.groupBy("component_id").agg(first.alias("row")).select("row")
-    copies = materialize(members.select("row").join(firsts, "row", "left_anti"), "near-copies")
+    firsts = materialize(members.groupBy("component_id").agg(first.alias("row")).select("row"), "near-copies")
+    copies = members.select("row").join(firsts, "row", "left_anti")
+    # Rows that stay, but once only.
+    repeated = materialize(members.where("times > 1").select("row").join(firsts, "row", "left_semi"), "near-copies")
+    looked_up = materialize(copies.unionByName(repeated), "near-copies")
     # Most documents can't be among the copies, so only the others move to be looked up.
-    possible, others = split_by_keys(rows, copies, "row")
-    return others.unionByName(possible.join(copies, "row", "left_anti")).select("doc.*")
+    rows = docs.select(identity.alias("row"), F.struct("*").alias("doc"))
+    possible, others = split_by_keys(rows, looked_up, "row")
+    kept = others.unionByName(possible.join(looked_up, "row", "left_anti"))
+    if not repeated.isEmpty():
+        kept = kept.unionByName(possible.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("doc.*")

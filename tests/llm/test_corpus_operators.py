@@ -114,6 +114,17 @@ def test_range_keys_are_short_and_equal_ones_lose_no_link():
             assert len(shared) - odd >= even_needed or odd >= odd_needed
 
 
+def test_near_copies_go_without_a_written_copy_of_the_documents(spark, monkeypatch):
+    # Made-up texts: 1, 2 and 3 are alike, and 3 and 4 are there twice.
+    text, other = (" ".join(f"{name}{i}" for i in range(80)) for name in "ab")
+    rows = [(2, text), (1, f"{text} end"), (3, text), (3, text), (4, other), (4, other), (5, None), (5, None), (None, other), (6, "c")]
+    written, write = [], ngram_join.materialize
+    monkeypatch.setattr(ngram_join, "materialize", lambda df, *names: written.extend(df.dtypes) or write(df, *names))
+    kept = ngram_join.without_near_copies(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, f"{text} end"), (4, other), (5, None), (5, None), (6, "c")]
+    assert written and not [kind for _, kind in written if "string" in kind]
+
+
 def test_large_groups_are_joined_block_by_block(docs, monkeypatch):
     whole = ngram_join.similar_documents(docs, 3, 60).collect()
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 300)
