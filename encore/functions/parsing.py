@@ -55,8 +55,12 @@ def csv_fields(value: Column | str) -> tuple[Column, Column, Column]:
     removed; fields past the third are ignored; a missing field is NULL; a
     field that is not a plain optionally signed 32-bit integer is NULL.
     """
-    parts = F.split(_col(value), ",", -1)
-    user, song, rating = (strict_int(unquote(F.get(parts, i))) for i in range(3))
+    return split_csv_fields(F.split(_col(value), ",", -1))
+
+
+def split_csv_fields(parts: Column | str) -> tuple[Column, Column, Column]:
+    """The same for a line that is already split on commas."""
+    user, song, rating = (strict_int(unquote(F.get(_col(parts), F.lit(i)))) for i in range(3))
     return user, song, rating
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.parsing import csv_fields, hand_fields, strict_int, unquote
+from encore.functions.parsing import csv_fields, hand_fields, split_csv_fields
 from encore.sources.layout import spread
 
 PLAY_LINE_COLUMNS = ["file_name", "line_no", "value", "landed_at"]
@@ -47,23 +47,20 @@ def typed_plays(lines: DataFrame, packed: bool = False) -> DataFrame:
 
     Catalyst pushes later filters below this projection and inlines the
     parsing into them, so a pipeline that filters on several fields would
-    parse each field several times per row.  ``packed=True`` parses the three
-    fields together in one array expression that filters and projections
-    share; it pays off when several fields are filtered on (the keyed split),
-    while the default lets column pruning skip fields a job never reads.
+    parse each field several times per row.  ``packed=True`` generates the
+    three fields as one row, which filters stay above, so a line is split
+    and parsed once; it pays off when several fields are filtered on (the
+    keyed split), while the default lets column pruning skip fields a job
+    never reads.
     """
     nonempty = lines.where(F.col("value") != "")
     if not packed:
         user, song, rating = csv_fields("value")
         return nonempty.withColumns({"user_id": user, "song_id": song, "rating": rating})
-    parts = F.split(F.col("value"), ",", -1)
-    fields = F.array(*[F.get(parts, i) for i in range(3)])
-    parsed = F.transform(fields, lambda f: strict_int(unquote(f)))
-    return (
-        nonempty.withColumn("_fields", parsed)
-        .withColumns({"user_id": F.col("_fields")[0], "song_id": F.col("_fields")[1], "rating": F.col("_fields")[2]})
-        .drop("_fields")
-    )
+    user, song, rating = split_csv_fields("_parts")
+    fields = F.struct(user.alias("user_id"), song.alias("song_id"), rating.alias("rating"))
+    split = nonempty.withColumn("_parts", F.split("value", ",", -1))
+    return split.select("*", F.inline(F.array(fields))).drop("_parts")
 
 
 def hand_parsed_lines(lines: DataFrame) -> DataFrame:

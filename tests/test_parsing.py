@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from encore.functions.parsing import md5_bucket
+from encore.operators import ratings
 from encore.sources import plays as src
 
 # Made-up dirty lines, each with its typed-read (user, song, rating) and its hand-parser
@@ -96,6 +97,13 @@ def test_packed_and_per_field_typed_reads_agree(spark, data_dir):
     assert per_field.exceptAll(packed).count() == 0 and packed.exceptAll(per_field).count() == 0
 
 
+def test_packed_read_splits_a_line_once_however_many_fields_are_filtered(spark, data_dir):
+    lines = src.read_play_lines(spark, f"{data_dir}/odd/play_lines.parquet")
+    sides = ratings.rating_split_assignment(src.typed_plays(lines, packed=True))
+    plan = sides._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
+
+
 def test_trailing_line_break_is_not_part_of_a_number(spark):
     from pyspark.sql import functions as F
 
